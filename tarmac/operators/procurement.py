@@ -320,3 +320,35 @@ def load_scenarios(existing: DataFrame | None, params: DataFrame, parts: DataFra
     first = c.groupBy("scenario_name").agg(F.min("scenario_id").alias("scenario_id"))
     named = c.filter(F.col("scenario_name").isNotNull()).join(first, ["scenario_name", "scenario_id"], "left_semi")
     return named.unionByName(c.filter(F.col("scenario_name").isNull())).select(*params.columns)
+
+
+# -- interruptions and purchase orders ---------------------------------------------
+
+def annual_interruptions(interruptions: DataFrame) -> DataFrame:
+    """Events, delay minutes and cancellations per part and calendar year.
+
+    `interruptions` has (part_id, event_date, delay_minutes, cancellation).
+    """
+    return interruptions.groupBy("part_id", F.year("event_date").alias("year")).agg(
+        F.count("*").alias("events"),
+        F.sum(F.col("delay_minutes").cast("double")).alias("delay_minutes"),
+        F.count_if(F.coalesce(F.col("cancellation"), F.lit(False))).alias("cancellations"),
+    )
+
+
+def supplier_performance(lines: DataFrame) -> DataFrame:
+    """Spend and on-time delivery rate per supplier and currency.
+
+    `lines` has (supplier_id, currency, line_value, promised_date,
+    delivered_date); undelivered lines have a NULL delivered_date.
+    """
+    delivered = F.col("delivered_date").isNotNull()
+    on_time = delivered & (F.col("delivered_date") <= F.col("promised_date"))
+    agg = lines.groupBy("supplier_id", "currency").agg(
+        F.count("*").alias("lines"),
+        F.sum(F.col("line_value").cast("double")).alias("spend"),
+        F.count_if(on_time).alias("_on_time"),
+        F.count_if(delivered).alias("_delivered"),
+    )
+    return agg.select("supplier_id", "currency", "lines", "spend",
+                      F.when(F.col("_delivered") > 0, F.col("_on_time") / F.col("_delivered")).alias("on_time_rate"))

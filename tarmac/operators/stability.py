@@ -118,3 +118,19 @@ def most_changed_flights(metrics: DataFrame, n: int = 100) -> DataFrame:
         w.cast("long").alias("position"), "flight_id", "flight_number", "op_date",
         F.col("etd_change_count").cast("long"), "total_etd_shift_min",
     )
+
+
+def shift_quantiles(metrics: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and 90th percentile of per-flight ETD spread per airline."""
+    m = metrics.filter(F.col("total_etd_shift_min").isNotNull())
+    q = F.percentile_approx("total_etd_shift_min", [0.5, 0.9], accuracy)
+    return (m.groupBy("airline_code").agg(F.count("*").alias("flights"), q.alias("_q"))
+            .select("airline_code", "flights", F.col("_q")[0].alias("p50_shift_min"),
+                    F.col("_q")[1].alias("p90_shift_min")))
+
+
+def distinct_flights_by_day(changes: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Exact distinct changes and approximate distinct flights per operating date and airline."""
+    return changes.groupBy("op_date", "airline_code").agg(
+        F.count_distinct("seq").alias("changes"),
+        F.approx_count_distinct("flight_id", rsd).alias("approx_flights"))

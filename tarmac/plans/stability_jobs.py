@@ -183,3 +183,11 @@ def status_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
         "_min", minutes_between("valid_from", "valid_to"))
     return d.groupBy("status_code").agg(
         F.count("*").alias("versions"), F.sum("_min").alias("total_min"), F.avg("_min").alias("avg_min"))
+
+
+def etd_shift_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.shift_quantiles(_metrics(spark, data_dir))
+
+
+def distinct_flights_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.distinct_flights_by_day(read_table(spark, data_dir, "flight_changes"))

@@ -22,6 +22,7 @@ every executor sees the same files and a lost executor loses nothing.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import time
 import uuid
 
@@ -38,6 +39,11 @@ def shared_dir(spark: SparkSession) -> str:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             value = current.rstrip("/").rsplit("/", 1)[0]
+    if not value and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no other executors: a private folder is shared enough.
+        value = tempfile.mkdtemp(prefix="tarmac-shared-")
+        spark.sparkContext.setCheckpointDir(f"{value}/rdd-checkpoints")
+        value = spark.sparkContext.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; the mart needs a shared folder for its tables")
     return value.rstrip("/")
