@@ -137,7 +137,7 @@ def price_period_conflicts(prices: DataFrame) -> DataFrame:
         "_m", F.explode(F.when(cap >= F.col("effective_from"),
                                F.sequence(month_index("effective_from"), month_index(cap)))))
     a = p.select(*[F.col(c).alias(f"a_{c}") for c in p.columns])
-    b = p.select(*[F.col(c).alias(f"b_{c}") for c in p.columns])
+    b = p.select(*[F.col(c).alias(f"b_{c}") for c in p.columns]).hint("merge")
     start = F.greatest("a_effective_from", "b_effective_from")
     far = F.lit("9999-12-31").cast("date")
     end = F.least(F.coalesce("a_effective_to", far), F.coalesce("b_effective_to", far))
@@ -183,7 +183,8 @@ def effective_price(lines: DataFrame, prices: DataFrame) -> DataFrame:
         & (pr["effective_from"] <= ln["po_date"])
         & (pr["effective_to"].isNull() | (ln["po_date"] <= pr["effective_to"]))
     )
-    j = ln.join(pr, cond, "left")
+    # The exploded side has no size bound, so it is never broadcast on a planning estimate.
+    j = ln.join(pr.hint("merge"), cond, "left")
     return j.groupBy("_line", "_m", *keep).agg(
         F.max_by("unit_price", "effective_from").alias("contract_price")).select(*keep, "contract_price")
 
