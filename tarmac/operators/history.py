@@ -48,29 +48,30 @@ def flight_versions(changes: DataFrame, chunk_hours: int = DEFAULT_CHUNK_HOURS)
 
     Adds `_prev` (struct of the previous version's tracked columns, NULL for a
     flight's first version) and `valid_to` (next version's change_ts, NULL for
-    the open version).  One shuffle on (flight_id, chunk) serves the replay
-    removal, the window and the join with the chunk summary.
+    the open version).  The rows are shuffled once, on (flight_id, chunk),
+    for replay removal, the window and the join that stitches chunks together.
+    The chunk summary (first change time and last tracked values per flight
+    and chunk) is aggregated map-side from the input before its own small
+    shuffle, so it moves about one row per flight, chunk and task; replays do
+    not change a minimum or maximum.
     """
     tracked = F.struct(*[F.col(c) for c in TRACKED_COLUMNS])
-    c = (
-        changes.withColumn("_chunk", _chunk(F.col("change_ts"), chunk_hours))
-        .repartition("flight_id", "_chunk")
-        .dropDuplicates(["flight_id", "_chunk", "seq"])
-    )
+    keyed = changes.filter(F.col("flight_id").isNotNull()).withColumn(
+        "_chunk", F.coalesce(_chunk(F.col("change_ts"), chunk_hours), F.lit(-1).cast("long")))
+    c = keyed.repartition("flight_id", "_chunk").dropDuplicates(["flight_id", "_chunk", "seq"])
     w = Window.partitionBy("flight_id", "_chunk").orderBy("change_ts", "seq")
     c = c.withColumn("_prev_in", F.lag(tracked).over(w)).withColumn("_next_in", F.lead("change_ts").over(w))
 
-    summary = c.groupBy("flight_id", "_chunk").agg(
-        F.min(F.struct("change_ts", "seq")).alias("_first"),
+    summary = keyed.groupBy("flight_id", "_chunk").agg(
+        F.min("change_ts").alias("_first_ts"),
         F.max(F.struct("change_ts", "seq", *TRACKED_COLUMNS)).alias("_last"),
     )
     ws = Window.partitionBy("flight_id").orderBy("_chunk")
     last_tracked = F.struct(*[F.col(f"_last.{c}").alias(c) for c in TRACKED_COLUMNS])
     summary = summary.select(
-        "flight_id",
-        "_chunk",
+        "flight_id", "_chunk",
         F.lag(last_tracked).over(ws).alias("_prev_chunk"),
-        F.lead(F.col("_first.change_ts")).over(ws).alias("_next_chunk"),
+        F.lead("_first_ts").over(ws).alias("_next_chunk"),
     )
     return (
         c.join(summary, ["flight_id", "_chunk"], "left")
