@@ -114,23 +114,6 @@ def history_as_changes(history: DataFrame) -> DataFrame:
     )
 
 
-def merge_touched(history: DataFrame, batch: DataFrame,
-                  chunk_hours: int = DEFAULT_CHUNK_HOURS) -> tuple[DataFrame, DataFrame]:
-    """Fold a batch of feed rows into stored history.
-
-    Returns `(touched_ids, new_versions)`: the flights the batch touches and
-    their complete recomputed history.  Replays of stored changes and late
-    rows older than stored versions are handled because the touched flights
-    are rebuilt from their stored versions plus the batch, deduplicated on
-    `seq`.  Flights the batch does not touch are not read beyond a semi join.
-    """
-    feed_cols = ["flight_id"] + SNAPSHOT_COLUMNS + ["change_ts", "seq", "changed_by"]
-    touched = batch.select("flight_id").distinct()
-    stored = history_as_changes(history.join(touched, "flight_id", "left_semi"))
-    rebuilt = flight_history(stored.unionByName(batch.select(*feed_cols)), chunk_hours)
-    return touched, rebuilt
-
-
 def live_state(changes: DataFrame) -> DataFrame:
     """Latest version of each flight; a late row never replaces a newer change.
 

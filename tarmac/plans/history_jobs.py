@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampNTZType
 
 from tarmac.operators import history as H
 from tarmac.sources.schemas import SCHEMAS
@@ -28,6 +28,10 @@ HISTORY_SCHEMA = StructType(
     + [StructField("valid_from", TimestampNTZType()), StructField("valid_to", TimestampNTZType()),
        StructField("change_reason", StringType()), StructField("changed_by", StringType())]
 )
+# Stored layout: partitioned by operating date, then by the month a version starts, so a
+# flight whose changes span many months has its recent versions apart from its old ones.
+HISTORY_PARTITIONS = ["op_date", "change_month"]
+STORED_HISTORY_SCHEMA = StructType(HISTORY_SCHEMA.fields + [StructField("change_month", DateType())])
 LIVE_SCHEMA = StructType(
     [_feed["flight_id"]] + [_feed[c] for c in H.SNAPSHOT_COLUMNS]
     + [StructField("last_update_ts", TimestampNTZType())]
@@ -139,37 +143,66 @@ def _one_open_version(written: DataFrame) -> None:
         raise ValueError("history has a flight without exactly one open version; not published")
 
 
+def _stored_layout(history: DataFrame) -> DataFrame:
+    """History rows with their change-month partition, one writer per partition, clustered by flight."""
+    return (history.select(*H.HISTORY_COLUMNS)
+            .withColumn("change_month", F.trunc(F.to_date("valid_from"), "month"))
+            .repartition(*HISTORY_PARTITIONS)
+            .sortWithinPartitions("flight_id", "valid_from", "seq"))
+
+
+def read_history(store: Store, name: str = HISTORY_TABLE) -> DataFrame:
+    return store.read(name, STORED_HISTORY_SCHEMA).select(*H.HISTORY_COLUMNS)
+
+
 def build_history(store: Store, changes: DataFrame, name: str = HISTORY_TABLE) -> str:
-    """Build the history from a whole feed and publish it, partitioned by op_date.
+    """Build the history from a whole feed and publish it, partitioned by op_date and change month.
 
     The written files are checked for one open version per flight before the
     new version becomes visible.
     """
-    history = H.flight_history(changes).select(*H.HISTORY_COLUMNS)
-    return store.write(history, name, partition_by=["op_date"], verify=_one_open_version)
+    return store.write(_stored_layout(H.flight_history(changes)), name, partition_by=HISTORY_PARTITIONS,
+                       verify=_one_open_version)
 
 
 def merge_history(store: Store, batch: DataFrame, name: str = HISTORY_TABLE) -> None:
-    """Fold `batch` into stored history, rewriting only partitions of touched flights.
-
-    Touched flights are rebuilt from their stored versions plus the batch, so
-    late rows re-label and re-close the versions they now follow, and a
-    replayed batch rebuilds the same rows (idempotent).  The op_date
-    partitions holding any version of a touched flight are recomputed
-    (untouched flights in them copied as they are) and swapped in together.
+    """Fold `batch` into stored history, rewriting only what the batch changes.
+
+    Changes already stored (replays) are dropped first, so replaying a batch
+    is a no-op.  For each flight with new changes, only the suffix of its
+    history from the version preceding its earliest new change is rebuilt:
+    that version gets its new `valid_to`, later ones their new neighbours and
+    labels, and earlier versions are untouched (a flight with a long history
+    is not rebuilt whole).  The (op_date, change_month) partitions holding the
+    old or new suffix rows are recomputed, other rows in them copied, and
+    swapped in together.
     """
     if not store.exists(name):
         build_history(store, batch, name)
         return
-    history = store.read(name, HISTORY_SCHEMA)
-    touched, rebuilt = H.merge_touched(history, batch)
-    dates = (
-        history.join(touched, "flight_id", "left_semi").select("op_date")
-        .unionByName(rebuilt.select("op_date"))
-        .distinct()
+    history = store.read(name, STORED_HISTORY_SCHEMA)
+    feed_cols = ["flight_id"] + H.SNAPSHOT_COLUMNS + ["change_ts", "seq", "changed_by"]
+    feed = batch.select(*feed_cols).dropDuplicates(["seq"])
+    touched = feed.select("flight_id").distinct()
+    stored = history.join(touched, "flight_id", "left_semi")
+    new = feed.join(stored.select("flight_id", "seq"), ["flight_id", "seq"], "left_anti")
+    start = new.groupBy("flight_id").agg(F.min(F.struct("change_ts", "seq")).alias("_t0"))
+    before_start = F.struct("valid_from", "seq") < F.col("_t0")
+    suffix = stored.join(start, "flight_id").filter(
+        ~before_start | F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("_t0.change_ts")))
+    rebuilt = H.flight_history(H.history_as_changes(suffix).unionByName(new))
+    # Versions before the earliest new change keep the label they were stored with.
+    kept_label = suffix.select("flight_id", "seq", "_t0", F.col("change_reason").alias("_stored_reason"))
+    rebuilt = rebuilt.join(kept_label, ["flight_id", "seq"], "left").withColumn(
+        "change_reason",
+        F.when(F.struct("valid_from", "seq") < F.col("_t0"), F.col("_stored_reason")).otherwise(F.col("change_reason")),
     )
-    kept = history.join(dates, "op_date", "left_semi").join(touched, "flight_id", "left_anti")
-    store.replace_partitions(kept.unionByName(rebuilt.select(*H.HISTORY_COLUMNS)), name, ["op_date"])
+    rebuilt = _stored_layout(rebuilt)
+    affected = (suffix.select(*HISTORY_PARTITIONS)
+                .unionByName(rebuilt.select(*HISTORY_PARTITIONS)).distinct())
+    kept = (history.join(affected, HISTORY_PARTITIONS, "left_semi")
+            .join(suffix.select("flight_id", "seq"), ["flight_id", "seq"], "left_anti"))
+    store.replace_partitions(kept.unionByName(rebuilt), name, HISTORY_PARTITIONS)
 
 
 # -- registered jobs -----------------------------------------------------------
@@ -178,7 +211,7 @@ def flight_history_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, check and store the full version history; return the stored table."""
     store = data_store(spark, data_dir)
     build_history(store, _changes(spark, data_dir))
-    return store.read(HISTORY_TABLE, HISTORY_SCHEMA).select(*H.HISTORY_COLUMNS)
+    return read_history(store)
 
 
 def flight_history_merge(spark: SparkSession, data_dir: str, cut: int | None = None) -> DataFrame:
@@ -190,7 +223,7 @@ def flight_history_merge(spark: SparkSession, data_dir: str, cut: int | None = N
     name = "flight_history_incremental"
     build_history(store, changes.filter(F.col("seq") < cut), name)
     merge_history(store, changes.filter(F.col("seq") >= cut), name)
-    return store.read(name, HISTORY_SCHEMA).select(*H.HISTORY_COLUMNS)
+    return read_history(store, name)
 
 
 def change_reason_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +260,7 @@ def history_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     store = data_store(spark, data_dir)
     if not store.exists(HISTORY_TABLE):
         build_history(store, _changes(spark, data_dir))
-    return H.history_integrity(store.read(HISTORY_TABLE, HISTORY_SCHEMA))
+    return H.history_integrity(read_history(store))
 
 
 def change_feed_replays(spark: SparkSession, data_dir: str) -> DataFrame:

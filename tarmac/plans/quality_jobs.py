@@ -210,7 +210,7 @@ def run_health_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     hot_fact = ST.stability_fact(ST.flight_metrics(changes.filter(F.col("flight_id") == HOT_FLIGHT_ID)))
     checks = [
         ("history_open_versions", flights,
-         stored(HJ.HISTORY_TABLE, HJ.HISTORY_SCHEMA, F.count("*"), F.col("valid_to").isNull())),
+         stored(HJ.HISTORY_TABLE, HJ.STORED_HISTORY_SCHEMA, F.count("*"), F.col("valid_to").isNull())),
         ("live_rows", flights, stored(HJ.LIVE_TABLE, HJ.LIVE_SCHEMA, F.count("*"))),
         ("fact_rows", flights, stored(FACT_TABLE, FACT_SCHEMA, F.count("*"))),
         ("hot_flight_score", scalar(hot_fact, F.max("stability_score")),

@@ -11,8 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.plans.history_jobs import HISTORY_SCHEMA
-from tarmac.operators.history import HISTORY_COLUMNS
+from tarmac.plans.history_jobs import read_history
 from tarmac.sources.store import Store, data_store
 from tarmac.sources.tables import stream_table
 from tarmac.streaming import feeds
@@ -62,7 +61,7 @@ def run_bag_scan_stream(spark: SparkSession, data_dir: str, store: Store, max_fi
 def flight_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     store = data_store(spark, data_dir)
     run_history_stream(spark, data_dir, store)
-    return store.read(HISTORY_STREAM_TABLE, HISTORY_SCHEMA).select(*HISTORY_COLUMNS)
+    return read_history(store, HISTORY_STREAM_TABLE)
 
 
 def flight_live_stream(spark: SparkSession, data_dir: str) -> DataFrame:

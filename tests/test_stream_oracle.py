@@ -43,7 +43,7 @@ def _split_table(src: str, dst_dir: str, name: str, parts: int) -> list[str]:
 
 @pytest.mark.parametrize("run,table,sql,reader", [
     (SJ.run_history_stream, "flight_changes", HJ.FLIGHT_HISTORY_SQL,
-     lambda store: store.read(SJ.HISTORY_STREAM_TABLE, HJ.HISTORY_SCHEMA).select(*HJ.H.HISTORY_COLUMNS)),
+     lambda store: HJ.read_history(store, SJ.HISTORY_STREAM_TABLE)),
     (SJ.run_live_stream, "flight_changes", HJ.FLIGHT_LIVE_STATE_SQL,
      lambda store: SJ.feeds.read_live(store, SJ.LIVE_STREAM_TABLE)),
     (SJ.run_hourly_stream, "flight_changes", SJ.HOURLY_CHANGE_COUNTS_STREAM_SQL,
