@@ -219,12 +219,14 @@ def change_lateness(changes: DataFrame, seq_chunk: int = 100_000) -> DataFrame:
     order is computed per (flight, seq chunk) and carried across chunks with a
     small per-chunk summary, so one huge flight does not become one task.
     """
-    d = distinct_changes(changes).select("flight_id", "airline_code", "seq", "change_ts")
     # Arrival-order chunks: seq ranges of a fixed width.
-    d = d.withColumn("_chunk", F.floor(F.col("seq") / F.lit(seq_chunk)).cast("long"))
+    keyed = changes.select("flight_id", "airline_code", "seq", "change_ts").withColumn(
+        "_chunk", F.coalesce(F.floor(F.col("seq") / F.lit(seq_chunk)).cast("long"), F.lit(-1).cast("long")))
+    d = keyed.repartition("flight_id", "_chunk").dropDuplicates(["flight_id", "_chunk", "seq"])
     w = Window.partitionBy("flight_id", "_chunk").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("_max_in", F.max("change_ts").over(w))
-    summary = d.groupBy("flight_id", "_chunk").agg(F.max("change_ts").alias("_chunk_max"))
+    # Replays do not change a maximum, so the chunk summary is aggregated map-side from the input.
+    summary = keyed.groupBy("flight_id", "_chunk").agg(F.max("change_ts").alias("_chunk_max"))
     ws = Window.partitionBy("flight_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select("flight_id", "_chunk", F.max("_chunk_max").over(ws).alias("_max_before"))
     d = d.join(summary, ["flight_id", "_chunk"], "left")

@@ -10,6 +10,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from tarmac.operators import quality as Q
 from tarmac.operators import stability as ST
@@ -168,10 +169,14 @@ def load_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = []
     for t in MART_TABLES:
         raw = read_table(spark, data_dir, t)
-        flagged = raw.distinct().withColumn("_rules", Q.rule_breaks(t))
-        store.write(flagged.filter(F.size("_rules") == 0).drop("_rules"), f"mart_{t}")
-        store.write(flagged.filter(F.size("_rules") > 0).withColumnRenamed("_rules", "rules"),
-                    f"mart_{t}_quarantine")
+        # Both outputs come from one deduplicated pass, kept (memory, then disk) for the second write.
+        flagged = raw.distinct().withColumn("_rules", Q.rule_breaks(t)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            store.write(flagged.filter(F.size("_rules") == 0).drop("_rules"), f"mart_{t}")
+            store.write(flagged.filter(F.size("_rules") > 0).withColumnRenamed("_rules", "rules"),
+                        f"mart_{t}_quarantine")
+        finally:
+            flagged.unpersist()
         read = raw.count()
         loaded = store.read(f"mart_{t}").count()
         quarantined = store.read(f"mart_{t}_quarantine").count()

@@ -34,6 +34,18 @@ FROM (SELECT DISTINCT * FROM baggage_scans) GROUP BY ALL
 """
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _prefer_rocksdb(spark: SparkSession) -> None:
+    """Deduplication state grows with the feed (late rows of any age count), so unless the
+    session chose a state store, keep it in RocksDB on local disk rather than in JVM memory.
+    A checkpoint keeps the provider it was started with."""
+    if spark.conf.get(STATE_STORE_KEY, None) is None:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
+
+
 def _checkpoint(store: Store, name: str) -> str:
     return f"{store.root}/_streams/{name}"
 
@@ -49,11 +61,13 @@ def run_live_stream(spark: SparkSession, data_dir: str, store: Store, max_files:
 
 
 def run_hourly_stream(spark: SparkSession, data_dir: str, store: Store, max_files: int | None = None) -> None:
+    _prefer_rocksdb(spark)
     changes = stream_table(spark, data_dir, "flight_changes", max_files)
     feeds.await_all(feeds.hourly_change_stream(changes, store, HOURLY_TABLE, _checkpoint(store, "hourly")))
 
 
 def run_bag_scan_stream(spark: SparkSession, data_dir: str, store: Store, max_files: int | None = None) -> None:
+    _prefer_rocksdb(spark)
     scans = stream_table(spark, data_dir, "baggage_scans", max_files)
     feeds.await_all(feeds.bag_scan_count_stream(scans, store, BAG_SCAN_TABLE, _checkpoint(store, "bag_scans")))
 
