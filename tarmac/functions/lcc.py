@@ -59,8 +59,11 @@ def npv(f: Column, rate: Column | None = None) -> Column:
     return F.when(has_horizon(), F.aggregate(F.sequence(F.lit(1), F.col("horizon_years")), F.lit(0.0), add))
 
 
-def pair_npv_difference(rate: Column) -> Column:
-    """NPV of the `a_*` scenario minus the `b_*` scenario at `rate`, over both horizons."""
+def pair_cost_differences() -> Column:
+    """Yearly undiscounted cost of the `a_*` scenario minus the `b_*` one, latest year first.
+
+    Years run over the longer horizon; a scenario past its own horizon costs 0.
+    """
 
     def side(prefix: str, y: Column) -> Column:
         f = F.col(f"{prefix}f")
@@ -69,20 +72,23 @@ def pair_npv_difference(rate: Column) -> Column:
         return F.when(y <= F.col(f"{prefix}horizon"), cost).otherwise(F.lit(0.0))
 
     horizon = F.greatest("a_horizon", "b_horizon")
-    return F.aggregate(
-        F.sequence(F.lit(1), horizon), F.lit(0.0),
-        lambda acc, y: acc + (side("a_", y) - side("b_", y)) / F.pow(F.lit(1.0) + rate, y),
-    )
+    return F.reverse(F.transform(F.sequence(F.lit(1), horizon), lambda y: side("a_", y) - side("b_", y)))
+
+
+def discounted_sum(latest_first: Column, rate: Column) -> Column:
+    """sum_y c_y / (1 + rate)^y for yearly values given latest year first (Horner's rule)."""
+    v = F.lit(1.0) / (F.lit(1.0) + rate)
+    return F.aggregate(latest_first, F.lit(0.0), lambda acc, c: (acc + c) * v)
 
 
 def with_smallest_root(df: DataFrame, diff, out: str, lo: float = 0.0, hi: float = 1.0,
-                       grid: int = 200, steps: int = 40) -> DataFrame:
+                       grid: int = 100, steps: int = 36) -> DataFrame:
     """Add `out` = smallest r in [lo, hi] with diff(r) = 0, or NULL if no sign change is found.
 
     `diff` maps a rate column to a difference column.  The interval is scanned
     on `grid` equal steps for the first exact zero or sign change, which is
-    then narrowed by `steps` bisections (40 halvings of a 1/200 step reach
-    about 5e-15).  Roots closer together than one grid step can be missed.
+    then narrowed by `steps` bisections (36 halvings of a 1/100 step reach
+    about 1.5e-13).  Roots closer together than one grid step can be missed.
     The grid values are materialized in a column first so every lambda reads
     them instead of recomputing them.
     """
@@ -102,13 +108,17 @@ def with_smallest_root(df: DataFrame, diff, out: str, lo: float = 0.0, hi: float
     def bisect(acc: Column, _: Column) -> Column:
         a, b, fa = acc["a"], acc["b"], acc["fa"]
         m = (a + b) / 2
-        fm = diff(m)
-        left = (fa == 0) | (F.signum(fa) * F.signum(fm) <= 0)
-        return F.struct(
-            F.when(left, a).otherwise(m).alias("a"),
-            F.when(left, m).otherwise(b).alias("b"),
-            F.when(left, fa).otherwise(fm).alias("fa"),
-        )
+
+        def halve(fm: Column) -> Column:
+            left = (fa == 0) | (F.signum(fa) * F.signum(fm) <= 0)
+            return F.struct(
+                F.when(left, a).otherwise(m).alias("a"),
+                F.when(left, m).otherwise(b).alias("b"),
+                F.when(left, fa).otherwise(fm).alias("fa"),
+            )
+
+        # A one-element transform binds diff(m) once instead of evaluating it per use.
+        return F.get(F.transform(F.array(diff(m)), halve), 0)
 
     init = F.struct(F.col("_start").alias("a"), (F.col("_start") + step).alias("b"), F.col("_fstart").alias("fa"))
     root = (F.when(first.isNull(), F.lit(None).cast("double"))

@@ -275,10 +275,14 @@ def breakeven_rates(scenarios: DataFrame) -> DataFrame:
     others = s.filter(F.col("npv_total_cost").isNotNull()).join(base, "part_id").filter(
         F.col("scenario_id") != F.col("_base.scenario_id"))
     pairs = others.select("part_id", "scenario_id", *_pair_inputs("a_"), *_pair_inputs("b_", "_base"))
-    diff = L.pair_npv_difference
+    # The yearly cost differences are computed once per pair; each rate then costs one pass.
+    pairs = pairs.select("part_id", "scenario_id", L.pair_cost_differences().alias("_diffs"))
+
+    def diff(rate):
+        return L.discounted_sum(F.col("_diffs"), rate)
+
     pairs = L.with_smallest_root(pairs, diff, "breakeven_rate")
-    return pairs.select("part_id", "scenario_id", "breakeven_rate",
-                        diff(F.lit(0.0)).alias("delta_at_zero"))
+    return pairs.select("part_id", "scenario_id", "breakeven_rate", diff(F.lit(0.0)).alias("delta_at_zero"))
 
 
 def sensitivity_grid(scenarios: DataFrame) -> DataFrame:
