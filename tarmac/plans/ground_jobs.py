@@ -57,16 +57,15 @@ FROM p JOIN (SELECT DISTINCT * FROM flights) f USING (flight_id) GROUP BY f.airl
 """
 
 MISSING_MILESTONES_SQL = """
-WITH std(t) AS (VALUES ('DOCK_ON'), ('DOORS_OPEN'), ('FIRST_BAG_OFF'), ('LAST_BAG_OFF'), ('CLEANING_ON'),
-                       ('CLEANING_COMPLETE'), ('CATERING_ON'), ('FUELING_COMPLETE'), ('BOARDING_START'),
-                       ('BOARDING_COMPLETE'), ('DOORS_CLOSED')),
-fl AS (SELECT DISTINCT flight_id FROM turnaround_events),
+WITH p AS (SELECT flight_id, list(DISTINCT event_type) AS present FROM turnaround_events GROUP BY flight_id),
 m AS (
-  SELECT fl.flight_id, std.t FROM fl CROSS JOIN std
-  WHERE NOT EXISTS (SELECT 1 FROM turnaround_events e WHERE e.flight_id IS NOT DISTINCT FROM fl.flight_id
-                    AND e.event_type = std.t)
-)
-SELECT flight_id, list(t ORDER BY t) AS missing, count(*)::INTEGER AS missing_count FROM m GROUP BY flight_id
+  SELECT flight_id,
+         list_sort(list_filter(['DOCK_ON', 'DOORS_OPEN', 'FIRST_BAG_OFF', 'LAST_BAG_OFF', 'CLEANING_ON',
+                                'CLEANING_COMPLETE', 'CATERING_ON', 'FUELING_COMPLETE', 'BOARDING_START',
+                                'BOARDING_COMPLETE', 'DOORS_CLOSED'],
+                               lambda t: NOT list_contains(present, t))) AS missing
+  FROM p)
+SELECT flight_id, missing, len(missing)::INTEGER AS missing_count FROM m WHERE len(missing) > 0
 """
 
 MILESTONE_RESENDS_SQL = """

@@ -163,8 +163,8 @@ LCC_SENSITIVITY_GRID_SQL = """
 WITH s AS (
   SELECT *, CASE WHEN fh_per_failure <> 0 THEN annual_fh::DOUBLE / fh_per_failure::DOUBLE END AS f
   FROM lcc_scenarios WHERE horizon_years >= 1),
-r AS (SELECT i / 50 AS rate FROM range(0, 11) t(i)),
-y AS (SELECT s.*, r.rate, unnest(generate_series(1, horizon_years)) AS year FROM s, r)
+r AS (SELECT s.*, unnest(generate_series(0, 10)) / 50 AS rate FROM s),
+y AS (SELECT r.*, unnest(generate_series(1, horizon_years)) AS year FROM r)
 SELECT scenario_id, rate,
        sum(f * (base_unit_price::DOUBLE * pow(1 + annual_esc_pct::DOUBLE / 100, year - 1)
                 + interrupt_cost_per_event::DOUBLE) / pow(1 + rate, year)) AS npv_total_cost
