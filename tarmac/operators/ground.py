@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.timecols import minutes_between
+from tarmac.operators.intervals import overlapping_pairs
 
 # The standard ground-handling milestones, in the order they usually occur.
 MILESTONES = [
@@ -81,6 +82,12 @@ def punctuality_by_airline(flights: DataFrame) -> DataFrame:
     )
 
 
+def stand_conflicts(flights: DataFrame) -> DataFrame:
+    """Pairs of flights whose on-stand times [ATA, ATD) overlap at the same stand."""
+    f = distinct_flights(flights, ["stand", "ata", "atd"])
+    return overlapping_pairs(f, "stand", "flight_id", "ata", "atd")
+
+
 def _first_time(event_type: str) -> Column:
     return F.min(F.when(F.col("event_type") == event_type, F.col("event_time")))
 

@@ -24,6 +24,14 @@ SELECT airline_code,
 FROM f GROUP BY airline_code
 """
 
+STAND_CONFLICTS_SQL = _FLIGHTS_ONCE + """,
+g AS (SELECT * FROM f WHERE stand IS NOT NULL AND ata IS NOT NULL AND atd IS NOT NULL AND atd > ata)
+SELECT a.stand, a.flight_id AS flight_id_a, b.flight_id AS flight_id_b,
+       date_diff('microsecond', greatest(a.ata, b.ata), least(a.atd, b.atd)) / 6e7 AS overlap_min
+FROM g a JOIN g b ON a.stand = b.stand AND a.flight_id < b.flight_id
+WHERE greatest(a.ata, b.ata) < least(a.atd, b.atd)
+"""
+
 _MILESTONE_TIMES = """
 WITH t AS (
   SELECT flight_id,
@@ -173,3 +181,7 @@ def bag_dwell_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_bags_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.distinct_bags_by_day(_scans(spark, data_dir))
+
+
+def stand_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.stand_conflicts(_flights(spark, data_dir))
