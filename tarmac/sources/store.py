@@ -166,8 +166,12 @@ class Store:
             self._delete_own(staging)
 
 
+# Version of the stored layout; tables and stream checkpoints of another layout live apart.
+STORE_LAYOUT = "layout-2"
+
+
 def data_store(spark: SparkSession, data_dir: str) -> Store:
     """The store that holds the mart built from the raw tables in `data_dir`."""
     clean = data_dir.rstrip("/")
     tag = clean.rsplit("/", 1)[-1] + "-" + hashlib.sha1(clean.encode()).hexdigest()[:8]
-    return Store(spark, f"{shared_dir(spark)}/tarmac-mart/{tag}")
+    return Store(spark, f"{shared_dir(spark)}/tarmac-mart/{STORE_LAYOUT}/{tag}")
