@@ -1,4 +1,5 @@
-"""Published example results of the operations mart, on its small seed day (2025-11-10)."""
+"""Worked examples on a small seed day (2025-11-10): six flights, one delayed twice, six shifts, six tasks,
+one brake part with two supplier options."""
 
 import datetime as dt
 from decimal import Decimal
