@@ -38,11 +38,6 @@ def _chunk(ts: Column, chunk_hours: int) -> Column:
     return F.floor(epoch_hours(ts) / F.lit(chunk_hours)).cast("long")
 
 
-def distinct_changes(changes: DataFrame) -> DataFrame:
-    """One row per `seq`: replays of a change are identical rows."""
-    return changes.dropDuplicates(["seq"])
-
-
 def flight_versions(changes: DataFrame, chunk_hours: int = DEFAULT_CHUNK_HOURS) -> DataFrame:
     """Distinct changes with their neighbours in (change_ts, seq) order.
 
