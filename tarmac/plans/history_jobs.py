@@ -155,14 +155,22 @@ def read_history(store: Store, name: str = HISTORY_TABLE) -> DataFrame:
     return store.read(name, STORED_HISTORY_SCHEMA).select(*H.HISTORY_COLUMNS)
 
 
+def _directory_name(name: str) -> str:
+    return f"{name}_flight_dates"
+
+
 def build_history(store: Store, changes: DataFrame, name: str = HISTORY_TABLE) -> str:
     """Build the history from a whole feed and publish it, partitioned by op_date and change month.
 
     The written files are checked for one open version per flight before the
-    new version becomes visible.
+    new version becomes visible.  A flight directory (flight_id, op_date),
+    far smaller than the history, is published next to it for merges.
     """
-    return store.write(_stored_layout(H.flight_history(changes)), name, partition_by=HISTORY_PARTITIONS,
+    path = store.write(_stored_layout(H.flight_history(changes)), name, partition_by=HISTORY_PARTITIONS,
                        verify=_one_open_version)
+    directory = store.read(name, STORED_HISTORY_SCHEMA).select("flight_id", "op_date").distinct()
+    store.write(directory, _directory_name(name), partition_by=["op_date"])
+    return path
 
 
 def merge_history(store: Store, batch: DataFrame, name: str = HISTORY_TABLE) -> None:
@@ -180,10 +188,28 @@ def merge_history(store: Store, batch: DataFrame, name: str = HISTORY_TABLE) ->
     if not store.exists(name):
         build_history(store, batch, name)
         return
-    history = store.read(name, STORED_HISTORY_SCHEMA)
     feed_cols = ["flight_id"] + H.SNAPSHOT_COLUMNS + ["change_ts", "seq", "changed_by"]
     feed = batch.select(*feed_cols).dropDuplicates(["seq"])
     touched = feed.select("flight_id").distinct()
+
+    # The op_dates holding any version of a touched flight, looked up in the small flight
+    # directory.  There is at most one per operating day, so the list is bounded by the
+    # calendar; as a static filter it prunes every other op_date partition from the scan.
+    dir_name = _directory_name(name)
+    directory = store.read(dir_name)
+    dates = [r[0] for r in directory.join(touched, "flight_id", "left_semi").select("op_date")
+             .unionByName(feed.select("op_date")).distinct().collect()]
+    # The directory is updated first: if the history write then fails, a retry reads a superset.
+    batch_pairs = feed.select("flight_id", "op_date").distinct()
+    batch_dates = batch_pairs.select("op_date").distinct()
+    store.replace_partitions(
+        directory.join(batch_dates, "op_date", "left_semi").unionByName(batch_pairs).distinct(),
+        dir_name, ["op_date"])
+
+    in_dates = F.col("op_date").isin([d for d in dates if d is not None])
+    if None in dates:
+        in_dates = in_dates | F.col("op_date").isNull()
+    history = store.read(name, STORED_HISTORY_SCHEMA).filter(in_dates)
     stored = history.join(touched, "flight_id", "left_semi")
     new = feed.join(stored.select("flight_id", "seq"), ["flight_id", "seq"], "left_anti")
     start = new.groupBy("flight_id").agg(F.min(F.struct("change_ts", "seq")).alias("_t0"))
