@@ -196,6 +196,9 @@ def merge_history(store: Store, batch: DataFrame, name: str = HISTORY_TABLE) ->
     # directory.  There is at most one per operating day, so the list is bounded by the
     # calendar; as a static filter it prunes every other op_date partition from the scan.
     dir_name = _directory_name(name)
+    if not store.exists(dir_name):
+        store.write(store.read(name, STORED_HISTORY_SCHEMA).select("flight_id", "op_date").distinct(),
+                    dir_name, partition_by=["op_date"])
     directory = store.read(dir_name)
     dates = [r[0] for r in directory.join(touched, "flight_id", "left_semi").select("op_date")
              .unionByName(feed.select("op_date")).distinct().collect()]

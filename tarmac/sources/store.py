@@ -167,7 +167,7 @@ class Store:
 
 
 # Version of the stored layout; tables and stream checkpoints of another layout live apart.
-STORE_LAYOUT = "layout-2"
+STORE_LAYOUT = "layout-3"
 
 
 def data_store(spark: SparkSession, data_dir: str) -> Store:
