@@ -36,6 +36,10 @@ PERCENT = 80
 WIDTH = 5
 #: Shingles in one hash range, about.
 RANGE_SHINGLES = 1 << 19
+#: Bits that number the ranges at least: with the 32 of a key they tell the shingles of any two documents apart.
+LEAST_BITS = 10
+#: Documents in a batch at most, for their numbers to take two bytes.
+OWNERS = 1 << 16
 #: Documents compared in one task at most; larger families are compared block by block.
 BLOCK = 2000
 #: Odd factors that reorder tokens of equal frequency.
@@ -69,7 +73,7 @@ def _ranges(hashes: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
 
 
 def _keys(hashes: np.ndarray, bits: int) -> np.ndarray:
-    """The 32 bits behind the range's, which name a shingle within its range when documents are counted."""
+    """The 32 bits behind the range's, which name a shingle within its range."""
     return (hashes >> np.uint64(32 - bits)).astype(np.uint32)
 
 
@@ -107,37 +111,37 @@ def _shared_tokens(documents: DataFrame, bits: int, width: int, percent: int) ->
     """
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = TaskContext.get().partitionId()
-        for number, batch in enumerate(batches):
+        for number, batch in enumerate(b.slice(i, OWNERS) for b in batches for i in range(0, b.num_rows, OWNERS)):
             sets = list(shingle_hashes(batch.column(1), width))
             sizes = np.array([len(s) for s in sets], dtype=np.int64)
             hashes = np.concatenate([np.empty(0, np.uint64), *sets])
             order = np.argsort(hashes, kind="stable")
-            owners = np.repeat(np.arange(len(sets), dtype=np.uint32), sizes)[order]
+            owners = np.repeat(np.arange(len(sets), dtype=np.uint16), sizes)[order]
             hashes = hashes[order]
             ids = batch.column(0).cast(pa.int64()).fill_null(0).to_numpy(zero_copy_only=False)
             valid = np.asarray(batch.column(0).is_valid())
             unit = f"{place}-{number}"
             # The first row tells whose shingles the others are; its range number is its own, below all others.
             rows = [(-1 - place * 1_000_003 - number, ids.tobytes(), np.where(valid, sizes, 0).tobytes())]
-            rows += [(top, hashes[part].tobytes(), owners[part].tobytes()) for top, part in _ranges(hashes, bits)]
+            rows += [(top, _keys(hashes[part], bits).tobytes(), owners[part].tobytes()) for top, part in _ranges(hashes, bits)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([unit] * len(rows)), pa.array([r[0] for r in rows], pa.int64()),
-                 *[pa.array([r[i] for r in rows], pa.binary()) for i in (1, 2)]], names=["unit", "range", "hashes", "owners"])
+                 *[pa.array([r[i] for r in rows], pa.binary()) for i in (1, 2)]], names=["unit", "range", "own", "owners"])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: dict[str, list] = {"unit": [], "head": [], "tokens": [], "owners": [], "counts": []}
             for row in batch.to_pylist():
                 head = row["range"] < 0
-                tokens, owners, found = row["hashes"], row["owners"], b""
+                tokens, owners, found = row["own"], row["owners"], b""
                 if not head:
-                    hashes, keys = np.frombuffer(tokens, dtype=np.uint64), np.frombuffer(row["keys"] or b"", dtype=np.uint32)
+                    own, keys = (np.frombuffer(row[c] or b"", dtype=np.uint32) for c in ("own", "keys"))
                     if not len(keys):
                         continue
-                    own = _keys(hashes, bits)
                     at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
                     known = keys[at] == own
-                    tokens, owners = hashes[known].tobytes(), np.frombuffer(owners, dtype=np.uint32)[known].tobytes()
+                    tokens = (own[known].astype(np.uint64) | np.uint64(row["range"] << 32)).tobytes()
+                    owners = np.frombuffer(owners, dtype=np.uint16)[known].tobytes()
                     found = np.frombuffer(row["counts"], dtype=np.uint32)[at[known]].tobytes()
                 for name, value in zip(out, (row["unit"], head, tokens, owners, found), strict=True):
                     out[name].append(value)
@@ -148,7 +152,7 @@ def _shared_tokens(documents: DataFrame, bits: int, width: int, percent: int) ->
         head = next(r for r in rows if r["head"])
         ids, sizes = np.frombuffer(head["tokens"], dtype=np.int64), np.frombuffer(head["owners"], dtype=np.int64)
         parts = {c: np.frombuffer(b"".join(r[c] for r in rows if not r["head"]), dtype=kind)
-                 for c, kind in (("tokens", np.uint64), ("owners", np.uint32), ("counts", np.uint32))}
+                 for c, kind in (("tokens", np.uint64), ("owners", np.uint16), ("counts", np.uint32))}
         enough = (np.bincount(parts["owners"], minlength=len(ids)) >= _need(sizes, percent)) & (sizes > 0)
         keep = enough[parts["owners"]]
         owners, tokens, counts = (parts[c][keep] for c in ("owners", "tokens", "counts"))
@@ -161,7 +165,7 @@ def _shared_tokens(documents: DataFrame, bits: int, width: int, percent: int) ->
 
     answered = pa.schema([("unit", pa.string()), ("head", pa.bool_()), ("tokens", pa.binary()), ("owners", pa.binary()),
                           ("counts", pa.binary())])
-    asked = documents.select("doc_id", "text").mapInArrow(ask, "unit string, range long, hashes binary, owners binary")
+    asked = documents.select("doc_id", "text").mapInArrow(ask, "unit string, range long, own binary, owners binary")
     return (
         asked.join(_shared_keys(documents, bits, width), "range", "left")
         .mapInArrow(answer, "unit string, head boolean, tokens binary, owners binary, counts binary")
@@ -283,7 +287,7 @@ def similar_groups(documents: DataFrame, percent: int = PERCENT, width: int = WI
     known = members.filter("digest is not null and doc_id is not null")
     sets = known.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     total = members.agg(F.sum("n_shingles")).first()[0] or 0
-    bits = max(4, (total // RANGE_SHINGLES).bit_length())
+    bits = max(LEAST_BITS, (total // RANGE_SHINGLES).bit_length())
     candidates = _candidates(_shared_tokens(documents, bits, width, percent), sets, percent).checkpoint()
     groups = connected_components(_links(_families(candidates, percent), percent))
     classes = sets.select("digest", F.col("doc_id").alias("first_id")).join(
