@@ -81,47 +81,72 @@ def discounted_sum(latest_first: Column, rate: Column) -> Column:
     return F.aggregate(latest_first, F.lit(0.0), lambda acc, c: (acc + c) * v)
 
 
-def with_smallest_root(df: DataFrame, diff, out: str, lo: float = 0.0, hi: float = 1.0,
-                       grid: int = 100, steps: int = 36) -> DataFrame:
-    """Add `out` = smallest r in [lo, hi] with diff(r) = 0, or NULL if no sign change is found.
-
-    `diff` maps a rate column to a difference column.  The interval is scanned
-    on `grid` equal steps for the first exact zero or sign change, which is
-    then narrowed by `steps` bisections (36 halvings of a 1/100 step reach
-    about 1.5e-13).  Roots closer together than one grid step can be missed.
-    The grid values are materialized in a column first so every lambda reads
-    them instead of recomputing them.
+#: A cost difference of two scenarios changes sign at most twice while both run, once when the shorter one ends, and once
+#: after that: each side is a constant plus one exponential.
+MOST_SIGN_CHANGES = 4
+
+
+def _without_first_change(series: Column) -> Column:
+    """Multiply each yearly value by its distance in years from the first sign change, or NULL if there is none.
+
+    The result is a multiple of the slope of the discounted sum (times a power of the rate), so its roots lie between
+    those of the sum, and it has one sign change less.
+    """
+    def scan(acc: Column, i: Column) -> Column:
+        sign = F.signum(F.get(series, i))
+        change = acc["at"].isNull() & (acc["last"] * sign < 0)
+        return F.struct(F.when(sign != 0, sign).otherwise(acc["last"]).alias("last"),
+                        F.when(change, i.cast("double")).otherwise(acc["at"]).alias("at"))
+
+    start = F.struct(F.lit(0.0).alias("last"), F.lit(None).cast("double").alias("at"))
+    found = F.aggregate(F.sequence(F.lit(0), F.size(series) - 1), start, scan)["at"]
+    return F.get(F.transform(F.array(found), lambda at: F.when(
+        at.isNotNull(), F.transform(series, lambda x, i: x * (at - 0.5 - i)))), 0)
+
+
+def _roots_between(series: Column, points: Column, steps: int) -> Column:
+    """Rates at which the discounted sum is zero, given sorted rates with at most one root between neighbours."""
+    def value(rate: Column) -> Column:
+        return discounted_sum(series, rate)
+
+    def vanishes(rate: Column) -> Column:
+        """Zero but for rounding: also true where the curve only touches zero."""
+        return F.abs(value(rate)) <= 1e-13 * discounted_sum(F.transform(series, F.abs), rate)
+
+    def root(i: Column) -> Column:
+        low, high = F.get(points, i), F.get(points, i + 1)
+
+        def halve(acc: Column, _: Column) -> Column:
+            middle = (acc["a"] + acc["b"]) / 2
+            left = F.signum(value(middle)) != acc["sign"]
+            return F.struct(F.when(left, acc["a"]).otherwise(middle).alias("a"),
+                            F.when(left, middle).otherwise(acc["b"]).alias("b"), acc["sign"].alias("sign"))
+
+        start = F.struct(low.alias("a"), high.alias("b"), F.signum(value(low)).alias("sign"))
+        return F.when(vanishes(low), low).when(
+            high.isNotNull() & (F.signum(value(low)) * F.signum(value(high)) < 0),
+            F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, halve)["a"])
+
+    return F.filter(F.transform(F.sequence(F.lit(0), F.size(points) - 1), root), lambda r: r.isNotNull())
+
+
+def with_smallest_root(df: DataFrame, series: str, out: str, lo: float = 0.0, hi: float = 1.0,
+                       steps: int = 46) -> DataFrame:
+    """Add `out` = smallest rate in [lo, hi] at which the discounted sum of `series` is zero, or NULL if there is none.
+
+    `series` names a column of yearly values, latest year first.  Every root is found, however close to the next one:
+    series with ever fewer sign changes are derived from it, the last of which has no root; from there back, the roots
+    of each series part the interval so that at most one root of the one before lies in each part.  `steps` halvings
+    of the interval reach about 1e-14.
     """
-    step = (hi - lo) / grid
-    idx = F.sequence(F.lit(0), F.lit(grid))
-    df = df.withColumn("_vals", F.transform(idx, lambda i: diff(F.lit(lo) + i.cast("double") * step)))
-    vals = F.col("_vals")
-    df = df.withColumn("_first", F.array_min(F.filter(
-        idx,
-        lambda i: (F.get(vals, i) == 0)
-        | ((i < grid) & (F.signum(F.get(vals, i)) * F.signum(F.get(vals, i + 1)) < 0)),
-    )))
-    first = F.col("_first")
-    df = df.withColumn("_start", F.lit(lo) + first.cast("double") * step) \
-        .withColumn("_fstart", F.get(vals, first))
-
-    def bisect(acc: Column, _: Column) -> Column:
-        a, b, fa = acc["a"], acc["b"], acc["fa"]
-        m = (a + b) / 2
-
-        def halve(fm: Column) -> Column:
-            left = (fa == 0) | (F.signum(fa) * F.signum(fm) <= 0)
-            return F.struct(
-                F.when(left, a).otherwise(m).alias("a"),
-                F.when(left, m).otherwise(b).alias("b"),
-                F.when(left, fa).otherwise(fm).alias("fa"),
-            )
-
-        # A one-element transform binds diff(m) once instead of evaluating it per use.
-        return F.get(F.transform(F.array(diff(m)), halve), 0)
-
-    init = F.struct(F.col("_start").alias("a"), (F.col("_start") + step).alias("b"), F.col("_fstart").alias("fa"))
-    root = (F.when(first.isNull(), F.lit(None).cast("double"))
-            .when(F.col("_fstart") == 0, F.col("_start"))
-            .otherwise(F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, bisect)["a"]))
-    return df.withColumn(out, root).drop("_vals", "_first", "_start", "_fstart")
+    names = [series]
+    for level in range(1, MOST_SIGN_CHANGES + 1):
+        names.append(f"_series{level}")
+        df = df.withColumn(names[-1], _without_first_change(F.col(names[-2])))
+    none = F.array().cast("array<double>")
+    df = df.withColumn("_roots", none)
+    for name in reversed(names):
+        points = F.array_sort(F.concat(F.array(F.lit(lo), F.lit(hi)), F.col("_roots")))
+        df = df.withColumn("_points", points).withColumn(
+            "_roots", F.coalesce(_roots_between(F.col(name), F.col("_points"), steps), none))
+    return df.withColumn(out, F.array_min("_roots")).drop("_roots", "_points", *names[1:])

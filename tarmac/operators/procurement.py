@@ -266,23 +266,23 @@ def _pair_inputs(prefix: str, struct_col: str | None = None) -> list:
 
 
 def breakeven_rates(scenarios: DataFrame) -> DataFrame:
-    """Rate in [0, 1] at which each alternative's NPV equals its part's baseline NPV."""
+    """Rate in [0, 1] at which each alternative's NPV equals its part's baseline NPV.
+
+    An alternative whose NPV is NULL has a row with NULL results.
+    """
     # Whether a scenario has an NPV does not depend on its own discount rate here.
     s = (scenarios.filter(L.has_horizon())
          .withColumn("npv_total_cost", L.npv(L.failures_per_year(), F.lit(0.0)))
          .withColumn("_f", L.failures_per_year()))
     base = baselines(s)
-    others = s.filter(F.col("npv_total_cost").isNotNull()).join(base, "part_id").filter(
-        F.col("scenario_id") != F.col("_base.scenario_id"))
+    others = s.join(base, "part_id").filter(F.col("scenario_id") != F.col("_base.scenario_id"))
     pairs = others.select("part_id", "scenario_id", *_pair_inputs("a_"), *_pair_inputs("b_", "_base"))
     # The yearly cost differences are computed once per pair; each rate then costs one pass.
     pairs = pairs.select("part_id", "scenario_id", L.pair_cost_differences().alias("_diffs"))
 
-    def diff(rate):
-        return L.discounted_sum(F.col("_diffs"), rate)
-
-    pairs = L.with_smallest_root(pairs, diff, "breakeven_rate")
-    return pairs.select("part_id", "scenario_id", "breakeven_rate", diff(F.lit(0.0)).alias("delta_at_zero"))
+    pairs = L.with_smallest_root(pairs, "_diffs", "breakeven_rate")
+    return pairs.select("part_id", "scenario_id", "breakeven_rate",
+                        L.discounted_sum(F.col("_diffs"), F.lit(0.0)).alias("delta_at_zero"))
 
 
 def sensitivity_grid(scenarios: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import numpy as np
 import pytest
 
+from tarmac.operators.procurement import breakeven_rates
 from tarmac.plans import ground_jobs as GJ
 from tarmac.plans import stability_jobs as SJ
 from tarmac.plans import procurement_jobs as PJ
@@ -95,7 +96,9 @@ def test_breakeven_against_brute_force(spark, data_root, scale):
             base[v["part"]] = k
     got = {r.scenario_id: r for r in PJ.lcc_breakeven_discount_rate(spark, data_dir).collect()}
     expected_ids = {k for k, v in has_npv.items() if v["part"] in base and k != base[v["part"]]}
-    assert set(got) == expected_ids
+    unknown = {k for k, v in sc.items() if k not in has_npv and v["part"] in base}
+    assert set(got) == expected_ids | unknown
+    assert all(got[k].breakeven_rate is None and got[k].delta_at_zero is None for k in unknown)
     grid = np.linspace(0.0, 1.0, 200_001)
     for k in expected_ids:
         a, b = has_npv[k], has_npv[base[has_npv[k]["part"]]]
@@ -109,3 +112,31 @@ def test_breakeven_against_brute_force(spark, data_root, scale):
             first = grid[crossings[0]] if len(crossings) else 1.0
             assert got[k].breakeven_rate is not None
             assert abs(got[k].breakeven_rate - first) <= 1e-5 + 1e-6
+
+
+def _scenario(part, number, name, price, escalation, interruption, horizon=10):
+    return (number, name, part, 1, horizon, 1.0, 1.0, price, escalation, interruption, 0.08)
+
+
+def test_breakeven_finds_close_touching_and_missing_roots(spark):
+    """Invented scenario pairs: two roots 0.007 apart, equal costs, no root, and an alternative without a price."""
+    rows = [
+        _scenario(1, 1, "A baseline", 50447831.5345, 2.0, 0.0),
+        _scenario(1, 2, "A other", 10000000.0, 8.0, 40754780.7673),
+        _scenario(2, 3, "B baseline", 100.0, 0.0, 0.0), _scenario(2, 4, "B same", 100.0, 0.0, 0.0),
+        _scenario(2, 5, "B dearer", 101.0, 0.0, 0.0), _scenario(2, 6, "B unpriced", None, 0.0, 0.0),
+    ]
+    scenarios = spark.createDataFrame(rows, """scenario_id long, scenario_name string, part_id long, supplier_id long,
+        horizon_years int, annual_fh double, fh_per_failure double, base_unit_price double, annual_esc_pct double,
+        interrupt_cost_per_event double, discount_rate double""")
+    got = {r.scenario_id: r for r in breakeven_rates(scenarios).collect()}
+    a, b = (dict(f=1.0, price=r[7], esc=r[8], interrupt=r[9], horizon=10) for r in (rows[1], rows[0]))
+    grid = np.linspace(0.0, 1.0, 2_000_001)
+    difference = _npv_at(a, grid, 10) - _npv_at(b, grid, 10)
+    crossings = grid[np.nonzero(np.sign(difference[:-1]) != np.sign(difference[1:]))[0]]
+    assert len(crossings) == 2 and crossings[1] - crossings[0] < 0.01
+    assert abs(got[2].breakeven_rate - crossings[0]) <= 1e-6
+    assert got[4].breakeven_rate == 0.0 and got[4].delta_at_zero == 0.0
+    assert got[5].breakeven_rate is None and got[5].delta_at_zero == pytest.approx(10.0)
+    assert set(got) == {2, 4, 5, 6}
+    assert got[6].breakeven_rate is None and got[6].delta_at_zero is None
