@@ -63,7 +63,7 @@ def count_words(texts: DataFrame) -> DataFrame:
             keys, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *word_keys(batch.column(0))]), return_counts=True)
             tops = (keys >> shift).astype(np.int64)
             cuts = np.flatnonzero(np.diff(tops, prepend=-1)).tolist()
-            parts = [slice(a, b) for a, b in zip(cuts, [*cuts[1:], len(keys)], strict=True)]
+            parts = [slice(a, b) for a, b in zip(cuts, [*cuts[1:], len(keys)][:len(cuts)], strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(tops[cuts]), pa.array([keys[p].tobytes() for p in parts], pa.binary()),
                  pa.array([counts[p].astype(np.uint32).tobytes() for p in parts], pa.binary())], names=["range", "keys", "counts"])

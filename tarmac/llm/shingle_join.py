@@ -66,8 +66,10 @@ def profiles(documents: DataFrame, width: int = WIDTH) -> DataFrame:
 
 def _ranges(hashes: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
     """The parts of sorted hashes that share their first ``bits``."""
+    if not len(hashes):
+        return
     tops = hashes >> np.uint64(64 - bits)
-    cuts = np.flatnonzero(np.concatenate([[True], tops[1:] != tops[:-1]])) if len(tops) else np.empty(0, int)
+    cuts = np.flatnonzero(np.concatenate([[True], tops[1:] != tops[:-1]]))
     for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(tops)], strict=True):
         yield int(tops[a]), slice(a, b)
 
