@@ -113,13 +113,17 @@ def _clusters(vectors: np.ndarray, k: int) -> np.ndarray:
 
 
 def fit(languages: np.ndarray, counts: np.ndarray) -> LanguageModel:
-    """Learn centroids from gram counts of texts and their languages."""
-    counts, languages = counts[counts.any(axis=1)], languages[counts.any(axis=1)]
+    """Learn centroids from gram counts of texts and their languages; overwrites the counts to save memory."""
+    lettered = counts.any(axis=1)
+    if not lettered.all():
+        counts, languages = counts[lettered], languages[lettered]
     if not len(counts):
         return LanguageModel(np.ones(DIMENSIONS, np.float32), np.zeros((1, DIMENSIONS), np.float32),
                              np.array([UNDETERMINED], dtype=object), np.zeros(1))
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    vectors = _normalised(np.log1p(counts) * idf)
+    vectors = np.log1p(counts, out=counts)
+    vectors *= idf
+    vectors /= np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
     centroids, names, allowed = [], [], []
     for language in sorted(set(languages)):
         own = vectors[languages == language]
@@ -149,8 +153,11 @@ def train(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> Langua
         pa.array([np.minimum(row, 65535).astype(np.uint16).tobytes() for row in gram_counts(texts)], pa.binary())],
         keep=["doc_id", "lang"])
     rows = picked.select("doc_id", "lang", "counts").orderBy("doc_id").limit(2 * per_language * len(sizes)).collect()
-    counts = np.array([np.frombuffer(row["counts"], dtype=np.uint16) for row in rows], dtype=np.float32)
-    return fit(np.array([row["lang"] for row in rows], dtype=object), counts.reshape(-1, DIMENSIONS))
+    languages = np.array([row["lang"] for row in rows], dtype=object)
+    counts = np.empty((len(rows), DIMENSIONS), dtype=np.float32)
+    for i in range(len(rows) - 1, -1, -1):  # each packed row goes as soon as it is unpacked
+        counts[i] = np.frombuffer(rows.pop()["counts"], dtype=np.uint16)
+    return fit(languages, counts)
 
 
 def identify(documents: DataFrame, model: LanguageModel, keep: list[str] | None = None) -> DataFrame:
