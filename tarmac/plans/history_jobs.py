@@ -9,7 +9,7 @@ tables; the test suite runs them in DuckDB as an independent check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampNTZType
 
@@ -143,12 +143,18 @@ def _one_open_version(written: DataFrame) -> None:
         raise ValueError("history has a flight without exactly one open version; not published")
 
 
+def _change_month(ts: str) -> Column:
+    return F.trunc(F.to_date(ts), "month").alias("change_month")
+
+
 def _stored_layout(history: DataFrame) -> DataFrame:
-    """History rows with their change-month partition, one writer per partition, clustered by flight."""
-    return (history.select(*H.HISTORY_COLUMNS)
-            .withColumn("change_month", F.trunc(F.to_date("valid_from"), "month"))
-            .repartition(*HISTORY_PARTITIONS)
-            .sortWithinPartitions("flight_id", "valid_from", "seq"))
+    """History rows with their change-month partition, clustered by flight.
+
+    Small partitions share a write task; one that a busy flight makes large is split over several.
+    """
+    return (history.select(*H.HISTORY_COLUMNS, _change_month("valid_from"))
+            .hint("rebalance", *[F.col(c) for c in HISTORY_PARTITIONS])
+            .sortWithinPartitions(*HISTORY_PARTITIONS, "flight_id", "valid_from", "seq"))
 
 
 def read_history(store: Store, name: str = HISTORY_TABLE) -> DataFrame:
@@ -159,18 +165,17 @@ def _directory_name(name: str) -> str:
     return f"{name}_flight_dates"
 
 
-def build_history(store: Store, changes: DataFrame, name: str = HISTORY_TABLE) -> str:
+def build_history(store: Store, changes: DataFrame, name: str = HISTORY_TABLE) -> None:
     """Build the history from a whole feed and publish it, partitioned by op_date and change month.
 
     The written files are checked for one open version per flight before the
     new version becomes visible.  A flight directory (flight_id, op_date),
     far smaller than the history, is published next to it for merges.
     """
-    path = store.write(_stored_layout(H.flight_history(changes)), name, partition_by=HISTORY_PARTITIONS,
-                       verify=_one_open_version)
+    store.write(_stored_layout(H.flight_history(changes)), name, partition_by=HISTORY_PARTITIONS,
+                verify=_one_open_version)
     directory = store.read(name, STORED_HISTORY_SCHEMA).select("flight_id", "op_date").distinct()
     store.write(directory, _directory_name(name), partition_by=["op_date"])
-    return path
 
 
 def merge_history(store: Store, batch: DataFrame, name: str = HISTORY_TABLE) -> None:
@@ -183,7 +188,7 @@ def merge_history(store: Store, batch: DataFrame, name: str = HISTORY_TABLE) ->
     labels, and earlier versions are untouched (a flight with a long history
     is not rebuilt whole).  The (op_date, change_month) partitions holding the
     old or new suffix rows are recomputed, other rows in them copied, and
-    swapped in together.
+    published together: readers see all of the merge or nothing of it.
     """
     if not store.exists(name):
         build_history(store, batch, name)
@@ -226,12 +231,13 @@ def merge_history(store: Store, batch: DataFrame, name: str = HISTORY_TABLE) ->
         "change_reason",
         F.when(F.struct("valid_from", "seq") < F.col("_t0"), F.col("_stored_reason")).otherwise(F.col("change_reason")),
     )
-    rebuilt = _stored_layout(rebuilt)
     affected = (suffix.select(*HISTORY_PARTITIONS)
-                .unionByName(rebuilt.select(*HISTORY_PARTITIONS)).distinct())
-    kept = (history.join(affected, HISTORY_PARTITIONS, "left_semi")
+                .unionByName(new.select("op_date", _change_month("change_ts"))).distinct())
+    same_partition = [F.col(f"h.{c}").eqNullSafe(F.col(f"a.{c}")) for c in HISTORY_PARTITIONS]
+    kept = (history.alias("h").join(affected.alias("a"), same_partition, "left_semi")
             .join(suffix.select("flight_id", "seq"), ["flight_id", "seq"], "left_anti"))
-    store.replace_partitions(kept.unionByName(rebuilt), name, HISTORY_PARTITIONS)
+    merged = kept.select(*H.HISTORY_COLUMNS).unionByName(rebuilt.select(*H.HISTORY_COLUMNS))
+    store.replace_partitions(_stored_layout(merged), name, HISTORY_PARTITIONS)
 
 
 # -- registered jobs -----------------------------------------------------------

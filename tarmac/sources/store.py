@@ -1,22 +1,18 @@
 """Stored mart tables on a shared file system.
 
-Without a table format that supports row-level updates, the mart stores each
-table as Parquet and publishes changes in two ways:
-
-* **Whole-table replacement** (`Store.write`): a job writes a complete new
-  version into a private staging directory, optionally verifies what it
-  wrote, and only then renames it to `v<sequence>` next to earlier versions.
-  Readers always pick the newest version that holds Spark's `_SUCCESS`
-  marker, so they never see a half-written table and a failed job publishes
-  nothing.
-* **Partition replacement** (`Store.replace_partitions`): incremental jobs
-  (history merges, streaming upserts) recompute only the partitions they
-  touch, stage them, and swap them into the current version with Spark's
-  dynamic partition overwrite, which moves the staged partitions into place
-  only when the whole write has committed.
-
-The store root lives under the cluster's shared `spark.checkpoint.dir`, so
-every executor sees the same files and a lost executor loses nothing.
+Each table is a folder of Parquet folders that are never changed once written, and of small version files that list
+which of them make up the table:
+
+* `Store.write` stores a whole new table in a folder of its own, optionally verifies it, and publishes a version that
+  lists only that folder.
+* `Store.replace_partitions` stores only the partitions that a merge or stream recomputed, and publishes a version
+  that lists them together with all other partitions of the version before.
+
+Publishing is one rename of the version file, and readers take the newest one.  So they see the old table or the new
+one, never a mixture, and a job that stops at any earlier point publishes nothing.  A table has one writer at a time.
+
+The store root lives under the cluster's shared `spark.checkpoint.dir`, so every executor sees the same files and a
+lost executor loses nothing.
 """
 
 from __future__ import annotations
@@ -55,6 +51,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/rdd-checkpoints")
 
 
+# Partition column that the names of written folders make; readers never see it.
+FOLDER_COLUMN = "written"
+
+
 class Store:
     """Versioned Parquet tables under one root directory."""
 
@@ -70,17 +70,13 @@ class Store:
         p = self._Path(path)
         return p, p.getFileSystem(self._conf)
 
-    def _exists(self, path: str) -> bool:
-        p, fs = self._fs(path)
-        return fs.exists(p)
-
     def _rename(self, src: str, dst: str) -> None:
         s, fs = self._fs(src)
         if not fs.rename(s, self._Path(dst)):
             raise RuntimeError(f"could not publish {src} as {dst}")
 
     def _delete_own(self, path: str) -> None:
-        """Remove a staging directory this store created in the current run."""
+        """Remove a folder this store wrote in the current run."""
         p, fs = self._fs(path)
         if fs.exists(p):
             fs.delete(p, True)
@@ -89,85 +85,93 @@ class Store:
         return f"{self.root}/{name}"
 
     # -- versions ------------------------------------------------------------
-    def versions(self, name: str) -> list[str]:
-        """Published versions of `name`, oldest first."""
-        base = self.table_dir(name)
-        p, fs = self._fs(base)
-        if not fs.exists(p):
-            return []
-        found = []
-        for status in fs.listStatus(p):
-            child = status.getPath()
-            if status.isDirectory() and child.getName().startswith("v") and fs.exists(
-                self._Path(child, "_SUCCESS")
-            ):
-                found.append(child.getName())
-        return [f"{base}/{v}" for v in sorted(found)]
-
-    def current(self, name: str) -> str | None:
-        versions = self.versions(name)
-        return versions[-1] if versions else None
+    def _current_folders(self, name: str) -> list[str] | None:
+        """Folders that make up the newest version of `name`, relative to the table's own."""
+        p, fs = self._fs(f"{self.table_dir(name)}/v*.folders")
+        found = fs.globStatus(p)
+        if not found:
+            return None
+        stream = fs.open(max((status.getPath() for status in found), key=lambda path: path.getName()))
+        try:
+            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").splitlines()
+        finally:
+            stream.close()
+
+    def _publish(self, name: str, folders: list[str]) -> None:
+        base, token = self.table_dir(name), uuid.uuid4().hex[:12]
+        draft = f"{base}/_draft-{token}"
+        p, fs = self._fs(draft)
+        stream = fs.create(p)
+        try:
+            stream.write("\n".join(folders).encode())
+        finally:
+            stream.close()
+        self._rename(draft, f"{base}/v{time.time_ns():020d}-{token}.folders")
 
     def exists(self, name: str) -> bool:
-        return self.current(name) is not None
+        return self._current_folders(name) is not None
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        path = self.current(name)
-        if path is None:
+        folders = self._current_folders(name)
+        if folders is None:
             raise FileNotFoundError(f"table {name} has no published version under {self.root}")
-        reader = self.spark.read
+        base = self.table_dir(name)
+        reader = self.spark.read.option("basePath", base)
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(path)
+        return reader.parquet(*[f"{base}/{folder}" for folder in folders]).drop(FOLDER_COLUMN)
 
     # -- writes --------------------------------------------------------------
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
-              verify=None) -> str:
-        """Publish `df` as the new version of `name`; returns its path.
-
-        `verify(written_df)` may raise to stop publication; the staged files
-        are then removed and the previous version stays current.
-        """
-        token = uuid.uuid4().hex[:12]
-        staging = f"{self.table_dir(name)}/_staging-{token}"
+    def _write_folder(self, df: DataFrame, name: str, partition_by: list[str] | None) -> str:
+        folder = f"{FOLDER_COLUMN}={uuid.uuid4().hex}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(staging)
+        writer.parquet(f"{self.table_dir(name)}/{folder}")
+        return folder
+
+    def _partitions(self, name: str, folder: str, depth: int) -> dict[str, str]:
+        """Folder of every partition below `folder`, by its name, such as `op_date=2026-03-01/change_month=2026-03-01`."""
+        known = folder.split("/")[1:]
+        if len(known) == depth:
+            return {"/".join(known): folder}
+        p, fs = self._fs(f"{self.table_dir(name)}/{folder}" + "/*=*" * depth)
+        found = ["/".join(str(status.getPath()).split("/")[-depth:]) for status in fs.globStatus(p) or []]
+        return {partition: f"{folder}/{partition}" for partition in found}
+
+    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None, verify=None) -> None:
+        """Publish `df` as the new version of `name`.
+
+        `verify(written_df)` may raise to stop publication; the written files are then removed and the previous
+        version stays current.
+        """
+        folder = self._write_folder(df, name, partition_by)
         if verify is not None:
+            path = f"{self.table_dir(name)}/{folder}"
             try:
-                verify(self.spark.read.schema(df.schema).parquet(staging))
+                verify(self.spark.read.schema(df.schema).parquet(path))
             except Exception:
-                self._delete_own(staging)
+                self._delete_own(path)
                 raise
-        final = f"{self.table_dir(name)}/v{time.time_ns():020d}-{token}"
-        self._rename(staging, final)
-        return final
+        self._publish(name, [folder])
 
     def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
-        """Swap the partitions present in `df` into the current version of `name`.
+        """Publish a version of `name` in which the partitions present in `df` are replaced by its rows.
 
-        `df` may be derived from the table itself: it is staged first, so the
-        overwrite never reads the files it replaces.
+        `df` may be derived from the table itself, as stored files never change.  The list of partitions is read by the
+        driver; it is as long as the table has partition folders.
         """
-        target = self.current(name)
-        if target is None:
-            self.write(df, name, partition_by)
-            return
-        staging = f"{self.table_dir(name)}/_staging-{uuid.uuid4().hex[:12]}"
-        try:
-            df.write.mode("errorifexists").partitionBy(*partition_by).parquet(staging)
-            staged = self.spark.read.schema(df.schema).parquet(staging)
-            (staged.write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy(*partition_by)
-             .parquet(target))
-        finally:
-            self._delete_own(staging)
+        depth = len(partition_by)
+        current = {}
+        for folder in self._current_folders(name) or []:
+            current |= self._partitions(name, folder, depth)
+        current |= self._partitions(name, self._write_folder(df, name, partition_by), depth)
+        if current:
+            self._publish(name, sorted(current.values()))
 
 
 # Version of the stored layout; tables and stream checkpoints of another layout live apart.
-STORE_LAYOUT = "layout-3"
+STORE_LAYOUT = "layout-4"
 
 
 def data_store(spark: SparkSession, data_dir: str) -> Store:
