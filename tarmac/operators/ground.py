@@ -8,11 +8,10 @@ before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tarmac.functions.timecols import minutes_between
-from tarmac.operators.intervals import overlapping_pairs
+from tarmac.functions.timecols import epoch_hours, minutes_between
 
 # The standard ground-handling milestones, in the order they usually occur.
 MILESTONES = [
@@ -82,10 +81,35 @@ def punctuality_by_airline(flights: DataFrame) -> DataFrame:
     )
 
 
-def stand_conflicts(flights: DataFrame) -> DataFrame:
-    """Pairs of flights whose on-stand times [ATA, ATD) overlap at the same stand."""
-    f = distinct_flights(flights, ["stand", "ata", "atd"])
-    return overlapping_pairs(f, "stand", "flight_id", "ata", "atd")
+def stand_conflicts(flights: DataFrame, chunk_hours: int = 24) -> DataFrame:
+    """Flights that arrive at a stand that others have not left yet: how many are there, and when the last one leaves.
+
+    Arrivals and departures of a stand are counted up and down in time order, so the work grows with the flights and not
+    with their pairs.  A busy stand is split by time: each chunk starts from the sums of the chunks before it.  Of
+    flights that arrive at the same moment, the one with the smaller flight_id counts as being there first.  Flights
+    without a stand or an actual time, or that leave before they arrive, take no part.
+    """
+    f = distinct_flights(flights, ["stand", "ata", "atd"]).filter("stand is not null and atd > ata")
+    moves = f.select("stand", "flight_id", "ata", "atd", F.explode(F.array(
+        F.struct(F.col("ata").alias("at"), F.lit(1).alias("step")),
+        F.struct(F.col("atd").alias("at"), F.lit(-1).alias("step")))).alias("_m"))
+    moves = moves.select("stand", "flight_id", "ata", "_m.*", F.when(F.col("_m.step") == 1, F.col("atd")).alias("leaves"),
+                         F.floor(epoch_hours("_m.at") / F.lit(chunk_hours)).alias("chunk"))
+
+    def before(window: WindowSpec) -> WindowSpec:
+        return window.rowsBetween(Window.unboundedPreceding, -1)
+
+    chunks = moves.groupBy("stand", "chunk").agg(F.sum("step").alias("step"), F.max("leaves").alias("leaves"))
+    earlier = before(Window.partitionBy("stand").orderBy("chunk"))
+    chunks = chunks.select("stand", "chunk", F.sum("step").over(earlier).alias("_there"),
+                           F.max("leaves").over(earlier).alias("_until"))
+    inside = before(Window.partitionBy("stand", "chunk").orderBy("at", "step", "flight_id"))
+    there = F.coalesce("_there", F.lit(0)) + F.coalesce("_there_in", F.lit(0))
+    return (moves.withColumn("_there_in", F.sum("step").over(inside)).withColumn("_until_in", F.max("leaves").over(inside))
+            .filter("step = 1").join(chunks, ["stand", "chunk"])
+            .select("flight_id", "stand", "ata", there.alias("flights_there"),
+                    F.greatest("_until", "_until_in").alias("occupied_until"))
+            .filter("flights_there > 0"))
 
 
 def _first_time(event_type: str) -> Column:
@@ -106,6 +130,23 @@ def phases_by_airline(timeline: DataFrame, flights: DataFrame) -> DataFrame:
         F.count("*").alias("flights"), *[F.avg(p).alias(f"avg_{p}") for p in PHASE_COLUMNS])
 
 
+def phase_outliers(timeline: DataFrame, flights: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Turnaround phases that took longer than the 90th percentile of the flight's airline.
+
+    The percentile is approximate (rank error about 1/accuracy) and merges map-side, so an airline with a large share
+    of the flights is no hot group; the limits, one row per airline and phase, are joined back to the phases.
+    """
+    names = [F.struct(F.lit(c.removesuffix("_min")).alias("phase"), F.col(c).alias("duration_min")) for c in PHASE_COLUMNS]
+    phases = (timeline.join(distinct_flights(flights, ["airline_code"]), "flight_id")
+              .select("flight_id", "airline_code", F.inline(F.array(*names))).filter("duration_min is not null"))
+    limits = phases.groupBy(F.col("airline_code").alias("_airline"), F.col("phase").alias("_phase")).agg(
+        F.percentile_approx("duration_min", 0.9, accuracy).alias("p90_min"))
+    same_group = F.col("airline_code").eqNullSafe(F.col("_airline")) & (F.col("phase") == F.col("_phase"))
+    return phases.join(limits, same_group & (F.col("duration_min") > F.col("p90_min"))).select(
+        "flight_id", "phase", "airline_code", "duration_min", "p90_min",
+        (F.col("duration_min") - F.col("p90_min")).alias("excess_min"))
+
+
 def missing_milestones(events: DataFrame) -> DataFrame:
     """Flights lacking some standard milestone, with the missing types sorted."""
     standard = sorted(MILESTONES)
@@ -231,3 +272,18 @@ def baggage_mishandling(bag_flights: DataFrame, incidents: DataFrame) -> DataFra
         "flight_id", F.col("total_bags").cast("long").alias("total_bags"), n.alias("incidents"),
         F.when(F.col("total_bags") != 0, F.lit(1000.0) * n / F.col("total_bags")).alias("per_1000_bags"),
     )
+
+
+def bag_count_differences(reports: DataFrame, scans: DataFrame) -> DataFrame:
+    """Flights whose latest bag count differs from the distinct bags scanned, or that were never counted.
+
+    Scans are reduced to distinct bags map-side first, so a flight with many scans does not meet one task.
+    """
+    counted = (reports.filter("report_type = 'COUNT' and flight_id is not null").groupBy("flight_id")
+               .agg(F.max_by("total_bags", "report_id").cast("long").alias("counted_bags")))
+    scanned = (scans.filter("flight_id is not null").select("flight_id", "bag_tag").distinct()
+               .groupBy("flight_id").agg(F.count("bag_tag").alias("_scanned")))
+    both = counted.join(scanned, "flight_id", "full").select(
+        "flight_id", "counted_bags", F.coalesce("_scanned", F.lit(0)).alias("scanned_bags"))
+    return both.filter(~F.col("counted_bags").eqNullSafe(F.col("scanned_bags"))).withColumn(
+        "unscanned_bags", F.col("counted_bags") - F.col("scanned_bags"))

@@ -155,38 +155,65 @@ def price_period_conflicts(prices: DataFrame) -> DataFrame:
     )
 
 
-def effective_price(lines: DataFrame, prices: DataFrame) -> DataFrame:
-    """Attach to each order line the price in force on its order date.
-
-    `lines` has (contract_id, part_id, po_date) plus any columns to keep;
-    `prices` has (contract_id, part_id, effective_from, effective_to,
-    unit_price) with inclusive ends.  Among prices in force the latest start
-    wins.  Price periods are spread over the months they cover (open ends up
-    to the latest order month) and joined to lines on (contract, part, month),
-    a bucketed range join whose candidates are the periods sharing the line's
-    month.  The pick is aggregated on the join's own partitioning.
+def effective_price(lines: DataFrame, prices: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Attach to each order line the price in force on its order date, as `contract_price`.
+
+    `lines` has the keys (contract_id and part_id unless named), po_date and any columns to keep; `prices` has the keys,
+    effective_from, effective_to, unit_price and optionally contract_price_id, with inclusive ends.  Among prices in force
+    the latest start wins, then the highest contract_price_id.
+
+    Prices and lines are sorted together per key and the latest price is carried forward.  Only lines whose latest price
+    has ended may need an older one that still runs: they alone are joined to their key's prices, month by month.
     """
-    last_po = lines.agg(F.max("po_date")).first()[0]
-    keep = [c for c in lines.columns]
-    ln = lines.withColumn("_line", F.monotonically_increasing_id()).withColumn("_m", month_index("po_date"))
-    if last_po is None:
-        return ln.select(*keep, F.lit(None).cast("decimal(14,4)").alias("contract_price"))
-    cap = F.least(F.coalesce("effective_to", F.lit(last_po)), F.lit(last_po))
-    pr = prices.select(
-        F.col("contract_id").alias("_c"), F.col("part_id").alias("_p"), "effective_from", "effective_to",
-        "unit_price",
-        F.explode(F.when(cap >= F.col("effective_from"),
-                         F.sequence(month_index("effective_from"), month_index(cap)))).alias("_pm"),
-    )
-    cond = (
-        (ln["contract_id"] == pr["_c"]) & (ln["part_id"] == pr["_p"]) & (ln["_m"] == pr["_pm"])
-        & (pr["effective_from"] <= ln["po_date"])
-        & (pr["effective_to"].isNull() | (ln["po_date"] <= pr["effective_to"]))
-    )
-    # The exploded side has no size bound, so it is never broadcast on a planning estimate.
-    j = ln.join(pr.hint("merge"), cond, "left")
-    return j.groupBy("_line", "_m", *keep).agg(
-        F.max_by("unit_price", "effective_from").alias("contract_price")).select(*keep, "contract_price")
+    keys = keys or ["contract_id", "part_id"]
+    complete = " and ".join(f"{c} is not null" for c in [*keys, "po_date"])
+    rank = ["contract_price_id"] if "contract_price_id" in prices.columns else []
+    price = F.struct("effective_from", *rank, "effective_to", "unit_price")
+    starts = prices.filter("effective_from is not null").select(*keys, price.alias("_price"))
+    line = F.struct(*[F.col(c) for c in lines.columns])
+    events = lines.filter(complete).select(*keys, F.col("po_date").alias("_day"), line.alias("_line")).unionByName(
+        starts.select(*keys, F.col("_price.effective_from").alias("_day"), "_price"), allowMissingColumns=True)
+    # On one day prices come before lines, in the order in which they win.
+    order = Window.partitionBy(*keys).orderBy("_day", F.col("_line").isNotNull(), "_price").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    carried = events.withColumn("_latest", F.last("_price", ignorenulls=True).over(order)).filter("_line is not null")
+    ended = F.coalesce(F.col("_latest.effective_to") < F.col("_day"), F.lit(False))
+    priced = carried.filter(~ended).select("_line.*", F.col("_latest.unit_price").alias("contract_price"))
+
+    late = carried.filter(ended).select(*keys, "_day", "_line")
+    days = late.select(*keys, "_day").distinct()
+    # Only a price that ends after a later one does can still run when that later one has ended.
+    later = Window.partitionBy(*keys).orderBy("_price").rowsBetween(1, Window.unboundedFollowing)
+    outlasting = (starts.withColumn("_end", F.coalesce("_price.effective_to", F.lit("9999-12-31").cast("date")))
+                  .withColumn("_later_end", F.min("_end").over(later)).filter("_end > _later_end"))
+    last_day = days.groupBy(*keys).agg(F.max("_day").alias("_last"))
+    months = F.sequence(month_index("_price.effective_from"), month_index(F.least("_end", "_last")))
+    running = (outlasting.join(last_day, keys).filter("_price.effective_from <= least(_end, _last)")
+               .select(*keys, "_price", "_end", F.explode(months).alias("_month")))
+    found = (days.withColumn("_month", month_index("_day")).join(running.hint("merge"), [*keys, "_month"])
+             .filter("_price.effective_from <= _day and _day <= _end")
+             .groupBy(*keys, "_day").agg(F.max("_price").alias("_found")))
+    older = late.join(found, [*keys, "_day"], "left").select(
+        "_line.*", F.col("_found.unit_price").alias("contract_price"))
+    without_key = lines.filter(~F.coalesce(F.expr(complete), F.lit(False))).withColumn(
+        "contract_price", F.lit(None).cast(prices.schema["unit_price"].dataType))
+    return priced.unionByName(older).unionByName(without_key)
+
+
+def priced_purchase_lines(lines: DataFrame, prices: DataFrame) -> DataFrame:
+    """Order lines with the contract price of their own currency on the order date (NULL if there is none)."""
+    return effective_price(
+        lines.select("po_line_id", "po_id", "supplier_id", "contract_id", "part_id", "po_date", "currency", "unit_price",
+                     "quantity"),
+        prices.filter("unit_price is not null"), ["contract_id", "part_id", "currency"])
+
+
+def overcharges(priced: DataFrame) -> DataFrame:
+    """Priced order lines charged above their contract price, with the amount to claim back."""
+    amount = (F.col("unit_price") - F.col("contract_price")) * F.col("quantity")
+    return priced.filter("unit_price > contract_price").select(
+        "po_line_id", "po_id", "supplier_id", "part_id", "po_date", "currency", "unit_price", "contract_price",
+        amount.cast("decimal(28,6)").alias("overcharge"))
 
 
 # -- life-cycle cost ---------------------------------------------------------------

@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from tarmac.sources.schemas import length_limits, required_columns
 
@@ -78,18 +79,24 @@ def orphans(child_table: str, child: DataFrame, column: str, parent_table: str,
                           "rows")
 
 
+def _as_text(field: StructField) -> Column:
+    number = isinstance(field.dataType, FloatType | DoubleType)
+    value = F.col(field.name) + F.lit(0.0) if number else F.col(field.name)  # -0.0 becomes 0.0
+    return value.cast("string").alias(field.name)
+
+
 def profile(table: str, df: DataFrame) -> DataFrame:
-    """Rows, NULLs and exact distinct non-NULL values of every column, in one pass."""
-    aggs = [F.count("*").alias("_rows")]
-    for c in df.columns:
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"),
-                 F.count_distinct(F.col(c)).alias(f"{c}__distinct")]
-    row = df.agg(*aggs)
-    stacks = [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__nulls").cast("long").alias("nulls"),
-                 F.col(f"{c}__distinct").cast("long").alias("distinct_values"))
-        for c in df.columns
-    ]
-    return row.select(F.col("_rows").alias("rows"), F.explode(F.array(*stacks)).alias("_c")).select(
-        F.lit(table).alias("table_name"), "_c.column_name", "rows", "_c.nulls", "_c.distinct_values")
+    """Rows, NULLs and exact distinct non-NULL values of every column.
 
+    Rows become narrow (column, value) pairs that are counted map-side, so one small shuffle serves all columns.
+    """
+    values = df.select(*map(_as_text, df.schema)).unpivot([], df.columns, "column_name", "_value")
+    counts = values.groupBy("column_name", "_value").agg(F.count("*").alias("_n"))
+    # Columns of an empty table are listed too.
+    every = df.sparkSession.range(1).select(
+        F.explode(F.array(*map(F.lit, df.columns))).alias("column_name"), F.lit(None).cast("string").alias("_value"),
+        F.lit(0).cast("long").alias("_n"))
+    return counts.unionByName(every).groupBy("column_name").agg(
+        F.sum("_n").alias("rows"), F.sum(F.when(F.col("_value").isNull(), F.col("_n")).otherwise(0)).alias("nulls"),
+        F.count("_value").alias("distinct_values"),
+    ).select(F.lit(table).alias("table_name"), "column_name", "rows", "nulls", "distinct_values")

@@ -131,6 +131,6 @@ def shift_quantiles(metrics: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def distinct_flights_by_day(changes: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact distinct changes and approximate distinct flights per operating date and airline."""
-    return changes.groupBy("op_date", "airline_code").agg(
-        F.count_distinct("seq").alias("changes"),
-        F.approx_count_distinct("flight_id", rsd).alias("approx_flights"))
+    once = changes.select("op_date", "airline_code", "seq", "flight_id").distinct()
+    return once.groupBy("op_date", "airline_code").agg(
+        F.count("seq").alias("changes"), F.approx_count_distinct("flight_id", rsd).alias("approx_flights"))

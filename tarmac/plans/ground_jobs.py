@@ -26,10 +26,19 @@ FROM f GROUP BY airline_code
 
 STAND_CONFLICTS_SQL = _FLIGHTS_ONCE + """,
 g AS (SELECT * FROM f WHERE stand IS NOT NULL AND ata IS NOT NULL AND atd IS NOT NULL AND atd > ata)
-SELECT a.stand, a.flight_id AS flight_id_a, b.flight_id AS flight_id_b,
-       date_diff('microsecond', greatest(a.ata, b.ata), least(a.atd, b.atd)) / 6e7 AS overlap_min
-FROM g a JOIN g b ON a.stand = b.stand AND a.flight_id < b.flight_id
-WHERE greatest(a.ata, b.ata) < least(a.atd, b.atd)
+SELECT b.flight_id, b.stand, b.ata, count(*)::BIGINT AS flights_there, max(a.atd) AS occupied_until
+FROM g a JOIN g b ON a.stand = b.stand AND (a.ata, a.flight_id) < (b.ata, b.flight_id) AND a.atd > b.ata
+GROUP BY ALL
+"""
+
+BAG_COUNT_RECONCILIATION_SQL = """
+WITH c AS (
+  SELECT flight_id, total_bags::BIGINT AS counted_bags FROM baggage_reports
+  WHERE report_type = 'COUNT' AND flight_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY report_id DESC) = 1),
+s AS (SELECT flight_id, count(DISTINCT bag_tag)::BIGINT AS n FROM baggage_scans WHERE flight_id IS NOT NULL GROUP BY ALL)
+SELECT flight_id, counted_bags, coalesce(n, 0) AS scanned_bags, counted_bags - coalesce(n, 0) AS unscanned_bags
+FROM c FULL JOIN s USING (flight_id) WHERE counted_bags IS DISTINCT FROM coalesce(n, 0)
 """
 
 _MILESTONE_TIMES = """
@@ -119,6 +128,19 @@ FROM d GROUP BY flight_id
 """
 
 
+TURNAROUND_PHASE_OUTLIERS_SQL = """
+WITH t AS (""" + TURNAROUND_TIMELINE_SQL + """),
+p AS (
+  UNPIVOT (FROM t SELECT flight_id, dock_to_doors_closed_min AS dock_to_doors_closed, unloading_min AS unloading,
+                         cleaning_min AS cleaning, boarding_min AS boarding)
+  ON dock_to_doors_closed, unloading, cleaning, boarding INTO NAME phase VALUE duration_min),
+a AS (SELECT p.*, airline_code FROM p JOIN (SELECT DISTINCT flight_id, airline_code FROM flights) USING (flight_id)),
+q AS (SELECT a.*, quantile_disc(duration_min, 0.9) OVER (PARTITION BY airline_code, phase) AS p90_min FROM a)
+SELECT flight_id, phase, airline_code, duration_min, p90_min, duration_min - p90_min AS excess_min
+FROM q WHERE duration_min > p90_min
+"""
+
+
 def _events(spark, data_dir):
     return read_table(spark, data_dir, "turnaround_events")
 
@@ -185,3 +207,11 @@ def distinct_bags_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stand_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.stand_conflicts(_flights(spark, data_dir))
+
+
+def turnaround_phase_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.phase_outliers(G.turnaround_timeline(_events(spark, data_dir)), _flights(spark, data_dir))
+
+
+def bag_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.bag_count_differences(read_table(spark, data_dir, "baggage_reports"), _scans(spark, data_dir))

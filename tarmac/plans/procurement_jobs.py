@@ -13,8 +13,20 @@ from tarmac.sources.tables import read_table
 NPV_TABLE = "lcc_npv"
 REPORT_TABLE = "lcc_npv_report"
 SCENARIO_TABLE = "lcc_scenarios_loaded"
+PURCHASE_TABLE = "purchase_line_prices"
 DEFAULT_PRICE_DATE = "2025-06-30"
 
+PURCHASE_OVERCHARGES_SQL = """
+SELECT po_line_id, po_id, supplier_id, l.part_id, po_date, l.currency, l.unit_price, p.unit_price AS contract_price,
+       (l.unit_price - p.unit_price) * quantity AS overcharge
+FROM (
+  SELECT l.*, max(struct_pack(f := effective_from, i := contract_price_id)).i AS price_id
+  FROM po_lines l JOIN contract_prices p USING (contract_id, part_id, currency)
+  WHERE p.unit_price IS NOT NULL AND effective_from <= po_date AND (effective_to IS NULL OR po_date <= effective_to)
+  GROUP BY ALL) l
+JOIN contract_prices p ON contract_price_id = price_id WHERE l.unit_price > p.unit_price
+"""
+
 PART_RELIABILITY_SQL = """
 SELECT part_id, sum(flight_hours)::DOUBLE AS fh, sum(removals)::BIGINT AS removals,
        CASE WHEN sum(removals) <> 0 THEN sum(flight_hours)::DOUBLE / sum(removals) END AS fh_per_failure
@@ -321,3 +333,12 @@ def lcc_scenario_load(spark: SparkSession, data_dir: str) -> DataFrame:
     table = new if existing is None else existing.unionByName(new)
     store.write(table, SCENARIO_TABLE)
     return store.read(SCENARIO_TABLE, schema)
+
+
+def purchase_overcharges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overcharged order lines; all lines are stored with their price, those without one apart from the others."""
+    store = data_store(spark, data_dir)
+    priced = P.priced_purchase_lines(read_table(spark, data_dir, "po_lines"), _prices(spark, data_dir))
+    priced = priced.withColumn("has_price", F.col("contract_price").isNotNull())
+    store.write(priced, PURCHASE_TABLE, ["has_price"])
+    return P.overcharges(store.read(PURCHASE_TABLE, priced.schema).filter("has_price"))

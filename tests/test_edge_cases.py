@@ -132,3 +132,32 @@ def test_report_sorts_null_npv_last(spark):
     parts = spark.createDataFrame([(1, "P1", None, None, None, None, None)], SCHEMAS["parts"])
     sup = spark.createDataFrame([(1, "S1", "Sup", None, None, None, None)], SCHEMAS["suppliers"])
     assert [r.scenario_id for r in P.lcc_report(P.lcc_npv(s), parts, sup).collect()] == [2, 1]
+
+
+def test_an_older_price_counts_again_when_the_latest_one_has_ended(spark):
+    """Prices and order days made up for the test: a long period with a short one inside, and a gap after both."""
+    from tarmac.operators.procurement import effective_price
+
+    prices = spark.sql("""
+        SELECT 1L AS contract_id, 7L AS part_id, DATE(f) AS effective_from, DATE(t) AS effective_to,
+               CAST(p AS decimal(14,4)) AS unit_price
+        FROM VALUES ('2026-01-01', '2026-06-30', 10), ('2026-02-10', '2026-02-20', 8), ('2026-09-01', NULL, 12) AS v(f, t, p)""")
+    lines = spark.sql("""
+        SELECT id, IF(id = 7, NULL, 1L) AS contract_id, 7L AS part_id, DATE(d) AS po_date
+        FROM VALUES (1, '2025-12-31'), (2, '2026-02-09'), (3, '2026-02-20'), (4, '2026-02-21'), (4, '2026-02-21'),
+                    (5, '2026-07-01'), (6, '2026-09-01'), (7, '2026-02-15'), (8, NULL) AS v(id, d)""")
+    found = sorted((r["id"], r["contract_price"] and int(r["contract_price"])) for r in effective_price(lines, prices).collect())
+    assert found == [(1, None), (2, 10), (3, 8), (4, 10), (4, 10), (5, None), (6, 12), (7, None), (8, None)]
+
+
+def test_stand_conflicts_name_who_is_still_there(spark):
+    """Flights made up for the test: 2 meets 1, 3 arrives as 1 leaves and meets 2, 5 is alone after midnight."""
+    from tarmac.operators.ground import stand_conflicts
+
+    flights = spark.sql("""
+        SELECT flight_id, 'A1' AS stand, CAST(a AS timestamp_ntz) AS ata, CAST(d AS timestamp_ntz) AS atd
+        FROM VALUES (1L, '2026-03-01 20:00:00', '2026-03-01 22:00:00'), (2L, '2026-03-01 21:00:00', '2026-03-02 01:00:00'),
+                    (3L, '2026-03-01 22:00:00', '2026-03-01 23:00:00'), (4L, '2026-03-02 00:30:00', '2026-03-02 00:40:00'),
+                    (5L, '2026-03-02 01:00:00', '2026-03-02 02:00:00') AS v(flight_id, a, d)""")
+    found = sorted((r["flight_id"], r["flights_there"], f"{r['occupied_until']:%d %H:%M}") for r in stand_conflicts(flights).collect())
+    assert found == [(2, 1, "01 22:00"), (3, 1, "02 01:00"), (4, 1, "02 01:00")]

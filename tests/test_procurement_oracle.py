@@ -16,6 +16,7 @@ CASES = [
     ("contract_price_as_of", PJ.contract_price_as_of, PJ.CONTRACT_PRICE_AS_OF_SQL),
     ("observed_price_escalation", PJ.observed_price_escalation, PJ.OBSERVED_PRICE_ESCALATION_SQL),
     ("price_period_conflicts", PJ.price_period_conflicts, PJ.PRICE_PERIOD_CONFLICTS_SQL),
+    ("purchase_overcharges", PJ.purchase_overcharges, PJ.PURCHASE_OVERCHARGES_SQL),
     ("lcc_cashflows", PJ.lcc_cashflows, PJ.LCC_CASHFLOWS_SQL),
     ("lcc_discounted_cashflows", PJ.lcc_discounted_cashflows, PJ.LCC_DISCOUNTED_CASHFLOWS_SQL),
     ("lcc_npv", PJ.lcc_npv, PJ.LCC_NPV_SQL),
