@@ -20,6 +20,10 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MAX_COPIES = 3
 #: Rank intervals whose words are summed before any documents are put in order.
 INTERVALS = 4096
+#: Up to so many sources are sent to every task, so that texts need not move; more are joined by a shuffle.
+FEW_SOURCES = 10_000
+#: Shuffle partitions that the documents of one source are then spread over.
+SPREAD = 64
 
 
 def word_count(text: Column) -> Column:
@@ -60,8 +64,19 @@ def _rank(chance: Column, seed: int) -> Column:
     return F.when(chance > 0, odds / (1 + odds))
 
 
+def _with_source(documents: DataFrame, sources: DataFrame, few: bool) -> DataFrame:
+    """Join documents with the row of their source in ``sources`` (column of)."""
+    same = F.col("source").eqNullSafe(F.col("of"))
+    if few:
+        return documents.join(F.broadcast(sources), same)
+    spread = sources.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    part = F.pmod(F.xxhash64("doc_id", "size"), F.lit(SPREAD)).cast("int")
+    return documents.withColumn("_spread", part).join(
+        spread, same & (F.col("_spread") == F.col("_part"))).drop("_spread", "_part")
+
+
 def mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copies: int = MAX_COPIES,
-        seed: int = 17) -> DataFrame:
+        seed: int = 17, few_sources: int = FEW_SOURCES) -> DataFrame:
     """Add size, source_size, target and copies (times the mix takes it, 0 to ``max_copies``) to every document.
 
     Each source's taken words come within half a document of its target.  Documents without words are taken as often
@@ -77,8 +92,9 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copies:
         "chance": F.when(F.col("source_size") > 0, per_document - F.floor(per_document)).otherwise(0.0),
     }).withColumn("wanted", F.col("target") - F.col("certain") * F.col("source_size")) \
         .withColumnRenamed("source", "of").checkpoint()
+    few = targets.count() <= few_sources
 
-    ranked = sizes.join(targets.filter("chance > 0"), F.col("source").eqNullSafe(F.col("of"))) \
+    ranked = _with_source(sizes, targets.filter("chance > 0"), few) \
         .withColumn("rank", _rank(F.col("chance"), seed)) \
         .withColumn("interval", F.floor(F.col("rank") * INTERVALS).cast("int"))
     before = Window.partitionBy("of").orderBy("interval").rowsBetween(Window.unboundedPreceding, -1)
@@ -106,7 +122,7 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copies:
     rank = _rank(F.col("chance"), seed)
     extra = F.coalesce(rank < F.col("from_rank"), F.lit(False)) | F.coalesce(rank <= F.col("last_rank"), F.lit(False))
     return (
-        plain.join(cuts, F.col("source").eqNullSafe(F.col("of")))
+        _with_source(plain, cuts, few)
         .withColumn("copies", F.col("certain") + extra.cast("long"))
         .drop("of", "certain", "chance", "from_rank", "last_rank")
     )

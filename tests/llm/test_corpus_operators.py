@@ -106,6 +106,7 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     mixed = pareto_mix.mix(documents).collect()
     assert len(mixed) == len(rows) and max(r.copies for r in mixed) <= 3
     assert sorted(map(str, mixed)) == sorted(map(str, pareto_mix.mix(documents.repartition(3)).collect()))
+    assert sorted(map(str, mixed)) == sorted(map(str, pareto_mix.mix(documents, few_sources=0).collect()))
     taken, targets = Counter(), {}
     for r in mixed:
         taken[r.source] += r.copies * r["size"]
