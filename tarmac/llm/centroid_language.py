@@ -11,12 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 from tarmac.llm.batches import add_columns
 from tarmac.llm.shingles import text_blocks
+from tarmac.sources.store import ensure_checkpoint_dir
 
 #: Size of the hashed gram space.
 DIMENSIONS = 4096
@@ -112,52 +113,67 @@ def _clusters(vectors: np.ndarray, k: int) -> np.ndarray:
     return centres
 
 
-def fit(languages: np.ndarray, counts: np.ndarray) -> LanguageModel:
-    """Learn centroids from gram counts of texts and their languages; overwrites the counts to save memory."""
-    lettered = counts.any(axis=1)
-    if not lettered.all():
-        counts, languages = counts[lettered], languages[lettered]
-    if not len(counts):
-        return LanguageModel(np.ones(DIMENSIONS, np.float32), np.zeros((1, DIMENSIONS), np.float32),
-                             np.array([UNDETERMINED], dtype=object), np.zeros(1))
-    idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    vectors = np.log1p(counts, out=counts)
-    vectors *= idf
-    vectors /= np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
-    centroids, names, allowed = [], [], []
-    for language in sorted(set(languages)):
-        own = vectors[languages == language]
-        centres = _clusters(own, CENTROIDS)
-        similar = own @ centres.T
-        for i, centre in enumerate(centres):
-            members = similar[similar.argmax(axis=1) == i, i]
-            centroids.append(centre)
-            names.append(language)
-            allowed.append(REJECT_SHARE * np.quantile(members, 0.01) if len(members) else 0.0)
-    return LanguageModel(idf, np.array(centroids), np.array(names, dtype=object), np.array(allowed))
+def _counts(table: pa.Table) -> np.ndarray:
+    """Gram counts of the sampled texts of one language, in the order of their ids; texts without letters are left out."""
+    packed = table.sort_by([("doc_id", "ascending"), ("counts", "ascending")])["counts"].to_pylist()
+    counts = np.frombuffer(b"".join(packed), dtype=np.uint16).reshape(-1, DIMENSIONS)
+    return counts[counts.any(axis=1)]
+
+
+def _frequencies(table: pa.Table) -> pa.Table:
+    """In how many sampled texts of one language each gram occurs."""
+    counts = _counts(table)
+    found = (counts > 0).sum(axis=0, dtype=np.int64)
+    return pa.table({"texts": pa.array([len(counts)], pa.int64()), "found": pa.array([found.tobytes()], pa.binary())})
+
+
+def _centroids(table: pa.Table, idf: np.ndarray) -> pa.Table:
+    """Centroids of one language, with the cosine below which each rejects a text."""
+    counts = _counts(table)
+    centres, allowed = np.empty((0, DIMENSIONS), np.float32), []
+    if len(counts):
+        vectors = _normalised(np.log1p(counts.astype(np.float32)) * idf)
+        centres = _clusters(vectors, CENTROIDS)
+        similar = vectors @ centres.T
+        nearest = similar.argmax(axis=1)
+        allowed = [REJECT_SHARE * float(np.quantile(similar[nearest == i, i], 0.01)) if (nearest == i).any() else 0.0
+                   for i in range(len(centres))]
+    return pa.table({"lang": pa.array([table["lang"][0].as_py()] * len(centres), pa.string()),
+                     "place": pa.array(range(len(centres)), pa.int32()),
+                     "centroid": pa.array([c.astype(np.float32).tobytes() for c in centres], pa.binary()),
+                     "allowed": pa.array(allowed, pa.float64())})
 
 
 def train(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Learn from columns doc_id, text and lang: about ``per_language`` texts of each language, picked by hashed id.
 
-    Rows without lang or text teach nothing.
+    Each language is clustered in a task of its own.  Rows without lang or text teach nothing.
     """
+    ensure_checkpoint_dir(labelled.sparkSession)
     labelled = labelled.filter("lang is not null and text is not null").select("doc_id", "text", "lang")
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
-    if not sizes:
-        return fit(np.empty(0, dtype=object), np.zeros((0, DIMENSIONS), dtype=np.float32))
-    share = F.create_map(*[F.lit(x) for row in sizes for x in (row["lang"], per_language / row["count"])])
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    added = StructType().add("counts", "binary")
-    picked = add_columns(labelled.filter(draw < F.element_at(share, F.col("lang"))), "text", added, lambda texts: [
-        pa.array([np.minimum(row, 65535).astype(np.uint16).tobytes() for row in gram_counts(texts)], pa.binary())],
-        keep=["doc_id", "lang"])
-    rows = picked.select("doc_id", "lang", "counts").orderBy("doc_id").limit(2 * per_language * len(sizes)).collect()
-    languages = np.array([row["lang"] for row in rows], dtype=object)
-    counts = np.empty((len(rows), DIMENSIONS), dtype=np.float32)
-    for i in range(len(rows) - 1, -1, -1):  # each packed row goes as soon as it is unpacked
-        counts[i] = np.frombuffer(rows.pop()["counts"], dtype=np.uint16)
-    return fit(languages, counts)
+    rows = []
+    if sizes:
+        share = F.create_map(*[F.lit(x) for row in sizes for x in (row["lang"], per_language / row["count"])])
+        draw = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << 30)) / F.lit(float(1 << 30))
+        packed = add_columns(
+            labelled.filter(draw < F.element_at(share, F.col("lang"))), "text", StructType().add("counts", "binary"),
+            lambda texts: [pa.array([np.minimum(row, 65535).astype(np.uint16).tobytes() for row in gram_counts(texts)],
+                                    pa.binary())], keep=["doc_id", "lang"])
+        place = F.row_number().over(Window.partitionBy("lang").orderBy("doc_id"))  # bounds ids that repeat
+        sample = packed.withColumn("place", place).filter(F.col("place") <= 2 * per_language).drop("place").checkpoint()
+        found = sample.groupBy("lang").applyInArrow(_frequencies, "texts long, found binary").collect()
+        texts = sum(row["texts"] for row in found)
+        idf = np.log((1 + texts) / (1 + sum(np.frombuffer(row["found"], dtype=np.int64) for row in found)))
+        idf = idf.astype(np.float32) + 1
+        rows = sample.groupBy("lang").applyInArrow(
+            lambda table: _centroids(table, idf), "lang string, place int, centroid binary, allowed double").collect()
+    if not rows:
+        return LanguageModel(np.ones(DIMENSIONS, np.float32), np.zeros((1, DIMENSIONS), np.float32),
+                             np.array([UNDETERMINED], dtype=object), np.zeros(1))
+    rows.sort(key=lambda row: (row["lang"], row["place"]))
+    return LanguageModel(idf, np.array([np.frombuffer(row["centroid"], dtype=np.float32) for row in rows]),
+                         np.array([row["lang"] for row in rows], dtype=object), np.array([row["allowed"] for row in rows]))
 
 
 def identify(documents: DataFrame, model: LanguageModel, keep: list[str] | None = None) -> DataFrame:
