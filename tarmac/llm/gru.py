@@ -11,8 +11,9 @@ CLASSES, CLASS_WORDS, ENDINGS = 48, 64, 32
 WORDS = CLASSES * CLASS_WORDS
 #: Sizes of the input vectors and of the state.
 INPUT, STATE = 16, 24
-#: Steps that errors are carried back, and texts read side by side in training.
-STEPS, LANES = 24, 64
+#: Steps that errors are carried back, stretches of text read side by side in training, and tokens read before a stretch
+#: for the state that it starts from.
+STEPS, LANES, LEAD = 24, 64, 96
 #: Steps scored together, and states whose outputs are worked out at once.
 SPAN, CHUNK = 64, 2048
 
@@ -57,11 +58,6 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
-
-
 def _class_of(tokens: np.ndarray) -> np.ndarray:
     return np.where(tokens < WORDS, tokens // CLASS_WORDS, tokens - WORDS + CLASSES)
 
@@ -172,79 +168,130 @@ def score_texts(weights: dict[str, np.ndarray], texts: list[np.ndarray], end: in
     return total * np.log(2)
 
 
+def _run(weights: dict[str, np.ndarray], tokens: np.ndarray, before: np.ndarray, state: np.ndarray,
+         end: int) -> tuple[np.ndarray, ...]:
+    """Run the state over tokens by (step, lane).
+
+    Returns by step the state carried in, the gates, the recurrent part of the fresh state, the fresh state and the state
+    that the token is foretold from; and the state behind all of them.
+    """
+    steps, lanes = tokens.shape
+    carried, fresh, states, inner = (np.empty((steps, lanes, STATE), dtype=np.float32) for _ in range(4))
+    gates = np.empty((steps, lanes, 2 * STATE), dtype=np.float32)
+    given = weights["input"] @ weights["gates"] + weights["gate_bias"]
+    x = given[np.vstack([before, tokens[:-1]])]
+    goes_on = (tokens != end)[:, :, None]
+    for step in range(steps):
+        carried[step] = state
+        drive = state @ weights["recurrent"]
+        inner[step] = drive[:, 2 * STATE:]
+        drive += x[step]
+        gates[step] = _sigmoid(drive[:, :2 * STATE])
+        fresh[step] = np.tanh(x[step, :, 2 * STATE:] + gates[step, :, STATE:] * inner[step])
+        states[step] = fresh[step] + gates[step, :, :STATE] * (state - fresh[step])
+        state = states[step] * goes_on[step]
+    return carried, gates, inner, fresh, states, state
+
+
+def _errors(logits: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, float]:
+    """Gradient of the loss by each row's logits, and the loss; overwrites the logits."""
+    rows = np.arange(len(logits))
+    logits -= logits.max(axis=1, keepdims=True)
+    np.exp(logits, out=logits)
+    logits /= (logits @ np.ones(logits.shape[1], dtype=np.float32))[:, None]
+    loss = -np.log(logits[rows, targets] + 1e-30).sum()
+    logits[rows, targets] -= 1
+    return logits, float(loss)
+
+
 def _gradients(weights: dict[str, np.ndarray], tokens: np.ndarray, before: np.ndarray, state: np.ndarray,
                end: int) -> tuple[dict[str, np.ndarray], np.ndarray, float]:
-    """Gradients over STEPS tokens of every lane, the state behind them, and the loss."""
+    """Gradients over at most STEPS tokens of every lane, the state behind them, and the loss."""
     w, n = weights, tokens.size
     grads = {name: np.zeros_like(value) for name, value in w.items()}
-    previous = np.vstack([before, tokens[:-1]])
-    x = w["input"][previous] @ w["gates"] + w["gate_bias"]
-    trace = []
-    for step in range(len(tokens)):
-        drive = state @ w["recurrent"]
-        gates = _sigmoid(x[step, :, :2 * STATE] + drive[:, :2 * STATE])
-        fresh = np.tanh(x[step, :, 2 * STATE:] + gates[:, STATE:] * drive[:, 2 * STATE:])
-        new = fresh + gates[:, :STATE] * (state - fresh)
-        trace.append((state, drive, gates, fresh, new))
-        state = new * (tokens[step] != end)[:, None]
-    flat, states = tokens.ravel(), np.concatenate([t[4] for t in trace])
-
-    error = np.exp(_log_softmax(states @ w["classes"] + w["class_bias"]))
-    loss = -np.log(error[np.arange(n), _class_of(flat)] + 1e-30).sum()
-    error[np.arange(n), _class_of(flat)] -= 1
+    carried, gates, inner, fresh, states, state = _run(w, tokens, before, state, end)
+    flat, states = tokens.ravel(), states.reshape(n, STATE)
+
+    error, loss = _errors(states @ w["classes"] + w["class_bias"], _class_of(flat))
     grads["classes"], grads["class_bias"] = states.T @ error, error.sum(axis=0)
     back = error @ w["classes"].T
-    for c, at in _by_class(flat):
-        error = np.exp(_log_softmax(states[at] @ w["words"][c] + w["word_bias"][c]))
-        loss -= np.log(error[np.arange(len(at)), flat[at] % CLASS_WORDS] + 1e-30).sum()
-        error[np.arange(len(at)), flat[at] % CLASS_WORDS] -= 1
-        grads["words"][c], grads["word_bias"][c] = states[at].T @ error, error.sum(axis=0)
-        back[at] += error @ w["words"][c].T
+    found = list(_by_class(flat))
+    if found:  # words in order of their classes, so that each class has a stretch of rows
+        places = np.concatenate([at for _, at in found])
+        ends = np.cumsum([len(at) for _, at in found])
+        stretches = [(c, slice(end - len(at), end)) for (c, at), end in zip(found, ends.tolist(), strict=True)]
+        own, logits = states[places], w["word_bias"][flat[places] // CLASS_WORDS]
+        for c, rows in stretches:
+            logits[rows] += own[rows] @ w["words"][c]
+        error, more = _errors(logits, flat[places] % CLASS_WORDS)
+        loss += more
+        of_words = np.empty_like(own)
+        for c, rows in stretches:
+            np.matmul(own[rows].T, error[rows], out=grads["words"][c])
+            np.matmul(error[rows], w["words"][c].T, out=of_words[rows])
+            np.sum(error[rows], axis=0, out=grads["word_bias"][c])
+        back[places] += of_words
     back = back.reshape(*tokens.shape, STATE)
 
-    carried = np.zeros_like(state)
-    drive_error = np.empty_like(x)
+    # What an error of the state means for the inputs of both gates and of the fresh state, and for the recurrent part.
+    keep, reset = gates[:, :, :STATE], gates[:, :, STATE:]
+    to_fresh = (1 - keep) * (1 - fresh * fresh)
+    to_drive = np.stack([(carried - fresh) * keep * (1 - keep), to_fresh * inner * reset * (1 - reset), to_fresh * reset], axis=2)
+    goes_on, later = (tokens != end)[:, :, None], np.zeros_like(state)
+    through, across = np.empty_like(to_drive), np.ascontiguousarray(w["recurrent"].T)
     for step in range(len(tokens) - 1, -1, -1):
-        h, drive, gates, fresh, _ = trace[step]
-        keep, reset = gates[:, :STATE], gates[:, STATE:]
-        d = back[step] + carried * (tokens[step] != end)[:, None]
-        d_fresh = d * (1 - keep) * (1 - fresh**2)
-        d_keep = d * (h - fresh) * keep * (1 - keep)
-        d_reset = d_fresh * drive[:, 2 * STATE:] * reset * (1 - reset)
-        drive_error[step] = np.hstack([d_keep, d_reset, d_fresh])
-        through = np.hstack([d_keep, d_reset, d_fresh * reset])
-        grads["recurrent"] += h.T @ through
-        carried = d * keep + through @ w["recurrent"].T
-    errors = drive_error.reshape(n, -1)
-    inputs = w["input"][previous.ravel()]
-    grads["gates"], grads["gate_bias"] = inputs.T @ errors, errors.sum(axis=0)
-    np.add.at(grads["input"], previous.ravel(), errors @ w["gates"].T)
+        d = back[step]
+        d += later * goes_on[step]
+        np.multiply(to_drive[step], d[:, None], out=through[step])
+        later = through[step].reshape(-1, 3 * STATE) @ across
+        later += d * keep[step]
+    grads["recurrent"] = carried.reshape(n, STATE).T @ through.reshape(n, -1)
+    through[:, :, 2] = back * to_fresh
+    errors = through.reshape(n, -1)
+    previous = np.vstack([before, tokens[:-1]]).ravel()
+    grads["gates"], grads["gate_bias"] = w["input"][previous].T @ errors, errors.sum(axis=0)
+    np.add.at(grads["input"], previous, errors @ w["gates"].T)
     return {name: g / n for name, g in grads.items()}, state, loss / n
 
 
+def in_stretches(texts: list[np.ndarray], end: int) -> tuple[np.ndarray, np.ndarray]:
+    """All tokens of the texts, one after the other, in up to LANES stretches of the same length side by side.
+
+    Returns what stands before each stretch (LEAD tokens, ends before the first text) and the stretches, by (step, lane).
+    Every token is in a stretch; where the length does not divide, neighbours share one token.
+    """
+    stream = np.concatenate([np.full(LEAD, end, dtype=np.int32), *texts])
+    size = len(stream) - LEAD
+    lanes = int(np.clip(size // STEPS, 1, LANES))
+    steps = -(-size // lanes)
+    starts = np.arange(lanes) * (size - steps) // max(lanes - 1, 1)
+    laid = stream[starts + np.arange(LEAD + steps)[:, None]]
+    return laid[:LEAD], laid[LEAD:]
+
+
 def train(weights: dict[str, np.ndarray], texts: list[np.ndarray], end: int, tokens: int,
           rate: float = 0.01) -> tuple[dict[str, np.ndarray], float]:
-    """Go on training with about ``tokens`` tokens of the texts, read again from the start if there are fewer.
+    """Go on training with all tokens of the texts, each read equally often: once, or where they are few, as often as
+    makes about as many updates as ``tokens`` tokens do.
 
     Returns new weights and the mean loss of a token.
     """
     weights = {name: value.copy() for name, value in weights.items()}
     if not texts:
         return weights, 0.0
-    laid, _, sizes = _laid_out(texts, min(LANES, len(texts)))
-    laid = laid[:max(int(np.median(sizes)), 1)]  # lanes differ by one text at most
-    laid = np.where(laid < 0, end, laid)
+    lead, laid = in_stretches(texts, end)
+    parts = np.array_split(laid, -(-len(laid) // STEPS))
     mean = {name: np.zeros_like(v) for name, v in weights.items()}
     square = {name: np.zeros_like(v) for name, v in weights.items()}
-    updates, losses, at = max(1, tokens // (STEPS * laid.shape[1])), [], 0
-    state, before = np.zeros((laid.shape[1], STATE), np.float32), np.full(laid.shape[1], end)
+    updates, losses = len(parts) * max(1, round(tokens / (STEPS * LANES * len(parts)))), []
     for update in range(1, updates + 1):
-        part = laid[at:at + STEPS]
+        part = parts[(update - 1) % len(parts)]
+        if part is parts[0]:
+            before, state = lead[-1], np.zeros((laid.shape[1], STATE), dtype=np.float32)
+            state = _run(weights, lead[1:], lead[0], state, end)[-1]
         grads, state, loss = _gradients(weights, part, before, state, end)
         losses.append(loss)
-        before, at = part[-1], at + STEPS
-        if at >= len(laid):
-            at, state, before = 0, np.zeros_like(state), np.full(laid.shape[1], end)
+        before = part[-1]
         pace = rate * min(1.0, 2 * (1 - update / (updates + 1)))
         for name, g in grads.items():
             mean[name] += 0.1 * (g - mean[name])

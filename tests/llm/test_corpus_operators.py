@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tarmac.llm import bin_completion, curve_search, pareto_mix, recurrent_lm, shingle_join
+from tarmac.llm import bin_completion, curve_search, gru, pareto_mix, recurrent_lm, shingle_join
 from tarmac.llm.components import connected_components
 
 
@@ -177,3 +177,18 @@ def test_likelihood_of_texts_without_words_and_of_an_empty_table(spark):
     rows = spark.createDataFrame([(1, None), (2, " ")], "doc_id long, text string")
     assert {(r.n_tokens, r.n_known, r.train_tokens) for r in recurrent_lm.score_documents(rows, rows).collect()} == {(1, 1, 2)}
     assert recurrent_lm.score_documents(rows.limit(0), rows.limit(0)).count() == 0
+
+
+def test_network_learns_from_the_end_of_a_long_text():
+    # Invented tokens: 8 and 9 take turns in the last fifth of the one long text and occur nowhere else.
+    draw = np.random.default_rng(5)
+    short = [np.append(draw.integers(10, 60, 40), 0).astype(np.int32) for _ in range(200)]
+    turns = np.tile([8, 9], 2000)
+    long = np.concatenate([draw.integers(10, 60, 16_000), turns, [0]]).astype(np.int32)
+    weights = gru.initial(np.bincount(np.concatenate([*short, long])).astype(float), np.zeros(gru.ENDINGS))
+    learned, _ = gru.train(weights, [*short, long], 0, 100_000, 0.012)
+    probe = [turns[:200].astype(np.int32)]
+    assert gru.score_texts(learned, probe, 0)[0] > gru.score_texts(weights, probe, 0)[0] + 200
+    lead, laid = gru.in_stretches([long, *short], 0)
+    assert (np.bincount(laid.ravel()) >= np.bincount(np.concatenate([long, *short]))).all() and laid.size < len(long) + 200 * 41 + 64
+    assert (lead[:, 0] == 0).all()
