@@ -2,7 +2,7 @@
 
 Word counts over all training texts give the base score and the frequencies inside the model's classes.  A gated recurrent
 network (``gru``) learns, on top of them, which classes and frequent words follow what came before.  Its weights are
-trained side by side on shares of the texts and averaged after every round.
+trained side by side on shares of the texts and averaged after every round; together the shares are all the texts.
 
 Words travel as 64-bit keys: a hash whose last bits are the class of the word's ending.
 """
@@ -25,9 +25,8 @@ from tarmac.sources.store import ensure_checkpoint_dir
 
 #: Most frequent words whose counts every task holds; counts of all others are joined.
 HELD_WORDS = 1 << 18
-#: Network training: words that one replica reads in a round, rounds, and words for which there is one replica (their
-#: number grows with the square root of the corpus).
-REPLICA_WORDS, TRAINING_ROUNDS, FIRST_REPLICA = 250_000, 3, 5_000_000
+#: Network training: words that one replica reads in a round, and rounds.  The number of replicas grows with the corpus.
+REPLICA_WORDS, TRAINING_ROUNDS = 250_000, 3
 #: Bytes of text scored at once.
 SLICE_BYTES = 16 << 20
 #: Token that ends every text.
@@ -118,20 +117,25 @@ def vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
                       np.concatenate([[texts], held[:own]]).astype(float))
 
 
-def train_network(texts: DataFrame, words: Vocabulary) -> dict[str, np.ndarray]:
-    """Train the network's weights on a share of the texts (doc_id, text), by replicas that are averaged every round."""
-    weights = gru.initial(words.token_counts, words.ending_sizes - 1)
-    replicas = max(1, round((words.total / FIRST_REPLICA) ** 0.5))
-    share = min(1.0, replicas * REPLICA_WORDS / max(words.total, 1))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1 << 30))
+def deal_texts(texts: DataFrame, words: Vocabulary) -> DataFrame:
+    """Deal every text (doc_id, text) to one round of one replica: round, replica, tokens."""
+    replicas = max(1, round(words.total / (REPLICA_WORDS * TRAINING_ROUNDS)))
+    draw = F.pmod(F.xxhash64("doc_id", "text", F.lit(11)), F.lit(replicas * TRAINING_ROUNDS))
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [np.append(words.look_up(keys)[2], END).astype(np.int32).tobytes() for keys in word_keys(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], names=["replica", "tokens"])
+            texts = [np.append(words.look_up(keys)[2], END).astype(np.int32).tobytes() for keys in word_keys(batch.column(2))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.binary())], names=["round", "replica", "tokens"])
+
+    return texts.select((draw % TRAINING_ROUNDS).cast("int").alias("round"),
+                        F.floor(draw / TRAINING_ROUNDS).cast("int").alias("replica"), "text") \
+        .mapInArrow(tokenise, "round int, replica int, tokens binary")
 
-    sample = texts.filter(draw <= F.lit(int(share * (1 << 30)))).select((draw % replicas).cast("int").alias("replica"), "text") \
-        .mapInArrow(tokenise, "replica int, tokens binary").checkpoint()
+
+def train_network(texts: DataFrame, words: Vocabulary) -> dict[str, np.ndarray]:
+    """Train the network's weights on all texts (doc_id, text), by replicas that are averaged every round."""
+    weights = gru.initial(words.token_counts, words.ending_sizes - 1)
+    dealt = deal_texts(texts, words).checkpoint()
 
     def learner(start: bytes, rate: float):
         def learn(table: pa.Table) -> pa.Table:
@@ -147,7 +151,7 @@ def train_network(texts: DataFrame, words: Vocabulary) -> dict[str, np.ndarray]:
 
     for round_ in range(TRAINING_ROUNDS):
         learn = learner(gru.pack(weights), 0.012 / (1 + round_))
-        parts = sample.groupBy("replica").applyInArrow(learn, "part int, weights binary") \
+        parts = dealt.filter(F.col("round") == round_).groupBy("replica").applyInArrow(learn, "part int, weights binary") \
             .groupBy("part").applyInArrow(add, "n long, weights binary").collect()  # 32 rows at most
         if parts:
             total = sum(p["n"] * np.frombuffer(p["weights"], dtype=np.float32).astype(np.float64) for p in parts)

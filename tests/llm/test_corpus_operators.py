@@ -179,6 +179,15 @@ def test_likelihood_of_texts_without_words_and_of_an_empty_table(spark):
     assert recurrent_lm.score_documents(rows.limit(0), rows.limit(0)).count() == 0
 
 
+def test_likelihood_learns_from_every_text(spark, texts, monkeypatch):
+    monkeypatch.setattr(recurrent_lm, "REPLICA_WORDS", 500)
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    words = recurrent_lm.vocabulary(recurrent_lm.count_words(documents), len(texts))
+    dealt = recurrent_lm.deal_texts(documents, words).collect()
+    assert sorted(len(r.tokens) // 4 for r in dealt) == sorted(len(_words(text)) + 1 for _, text in texts)
+    assert {r.round for r in dealt} == {0, 1, 2} and len({r.replica for r in dealt}) == round(words.total / 1500)
+
+
 def test_network_learns_from_the_end_of_a_long_text():
     # Invented tokens: 8 and 9 take turns in the last fifth of the one long text and occur nowhere else.
     draw = np.random.default_rng(5)
