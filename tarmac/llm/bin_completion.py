@@ -9,6 +9,7 @@ put in order of length, to the places of these fillings.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -37,12 +38,17 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 def _encoding(ranks_path: str) -> tiktoken.Encoding:
     with open(ranks_path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.splitext(ranks_path)[0] + ".json", encoding="utf-8") as file:
+        special = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_ids(text: str | None, ranks_path: str) -> np.ndarray:
-    """A document's ids, with the end id behind them; a null text counts as empty."""
-    return np.array([*_encoding(ranks_path).encode_ordinary(text or ""), END_ID], dtype="<u4")
+    """A document's ids, with the end id behind them; a null text counts as empty.
+
+    Tokens added to the vocabulary, such as <|endoftext|>, have one id wherever they stand in a text.
+    """
+    return np.array([*_encoding(ranks_path).encode(text or "", allowed_special="all"), END_ID], dtype="<u4")
 
 
 def cut_documents(documents: DataFrame, ranks_path: str, capacity: int = CAPACITY) -> DataFrame:
@@ -131,8 +137,8 @@ def _places(plan: list[tuple[list[int], int]], counts: np.ndarray) -> np.ndarray
 def pack(documents: DataFrame, ranks_path: str | None = None, capacity: int = CAPACITY) -> DataFrame:
     """Pack every document: doc_id, piece, start, length, ids_crc32, sequence_id and offset, one row per piece.
 
-    ``ranks_path`` is the vocabulary's rank file, by default byte_bpe_50k.tiktoken in the folder TOKENIZER_DIR.  Repeated
-    rows are packed as often as they come.
+    ``ranks_path`` is the vocabulary's rank file, by default byte_bpe_50k.tiktoken in the folder TOKENIZER_DIR; the JSON file
+    of the same name beside it lists the added tokens.  Repeated rows are packed as often as they come.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")

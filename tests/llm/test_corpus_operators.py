@@ -150,8 +150,7 @@ def test_token_ids_equal_the_tokenizers_library():
 
     folder = os.environ["TOKENIZER_DIR"]
     whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    whole.encode_special_tokens = True
-    for text in ["", " ", "I'll  go\n\n now!!", "été 12345 <|endoftext|>", "日本語🙂‍\t x", "a" * 500, "   b"]:
+    for text in ["", " ", "I'll  go\n\n now!!", "été 12345 <|endoftext|>", "a <|endoftext|><|endoftext|>b <|endoftext", "日本語🙂‍\t x", "a" * 500, "   b"]:
         assert bin_completion.token_ids(text, os.path.join(folder, "byte_bpe_50k.tiktoken")).tolist() == [
             *whole.encode(text, add_special_tokens=False).ids, 0]
 
