@@ -3,7 +3,7 @@
 Markup is stripped into one line per block of text; what stands in page furniture (menus, headers, forms, adverts,
 comments and the like) leaves blank lines.  Text lengths are summed over a sliding window of lines.  The text surges
 where the sum first rises to a share of the page's highest one and dives where it falls to nothing; everything between
-a surge and its dive is kept.
+a surge and its dive is kept.  Lines in an article or main element weigh more.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from tarmac.llm.batches import add_columns
 WINDOW = 3
 #: A stretch needs this share of the page's highest window sum to count as text surging.
 SURGE_SHARE = 0.2
+#: Characters that a line in an article or main element counts for besides its own.
+ARTICLE_BONUS = 40
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+|[^>]*)>""",
                   re.S)
@@ -117,6 +119,8 @@ def _lines(page: str) -> _Lines:
         elif name in ("br", "td", "th"):
             out.parts.append(" ")
         if name in ("article", "main"):
+            if articles == (1 if closing else 0):  # what stands outside is a stretch of its own
+                out.blank()
             articles = max(articles + (-1 if closing else 1), 0)
         elif name == "a":
             links = 0 if closing else 1
@@ -152,16 +156,15 @@ def _after(tags: list[re.Match], i: int, name: str) -> int:
 def main_text(page: str | None) -> str:
     """The main text of a page: its blocks in page order, joined by blank lines; empty for a page without text.
 
-    Where the page marks its article or main part, lines outside it weigh nothing and are left out.
+    Lines in an article or main element weigh enough to surge by themselves; text outside is kept where it surges beside them.
     """
     lines = _lines(page or "")
-    marked = any(inside and text for inside, text in zip(lines.in_article, lines.texts, strict=True))
-    texts = [t if inside or not marked else "" for t, inside in zip(lines.texts, lines.in_article, strict=True)]
-    weights = [w if t else 0 for t, w in zip(texts, lines.weights, strict=True)]
-    if marked:  # links and short lines of the article itself are text
-        weights = [max(w, len(t)) for t, w in zip(texts, weights, strict=True)]
+    texts, inside = lines.texts, lines.in_article
+    # Links and short lines of the article itself are text.
+    weights = [max(w, len(t)) + ARTICLE_BONUS if i and t else w for t, w, i in zip(texts, lines.weights, inside, strict=True)]
+    surge = SURGE_SHARE * max((sum(weights[i:i + WINDOW]) for i in range(len(weights))), default=0)
+    weights = [w + surge if i and t else w for t, w, i in zip(texts, weights, inside, strict=True)]
     sums = [sum(weights[i:i + WINDOW]) for i in range(len(weights))]
-    surge = 1 if marked else SURGE_SHARE * max(sums, default=0)
     kept: list[str] = []
     start = 0
     while start < len(sums):

@@ -82,6 +82,14 @@ def test_main_text_without_and_with_an_article_element():
     assert line_blocks.main_text(marked) == "H\n\na b\n\ne"
 
 
+def test_long_text_beside_a_small_article_is_kept():
+    story = [f"Paragraph {i} of the story, which stands in plain elements and is long enough to be the main text." for i in range(9)]
+    page = f"<article><h2>Teaser</h2><p>Read this too.</p></article><div>{''.join(f'<div>{p}</div>' for p in story)}</div><p>ok"
+    assert line_blocks.main_text(page).split("\n\n")[-10:-1] == story
+    long_article = "<div>Share</div><article>" + "".join(f"<p>{p}</p>" for p in story) + "<aside>x</aside><p>End.</p></article><p>Top"
+    assert line_blocks.main_text(long_article).split("\n\n") == [*story, "End."]
+
+
 @pytest.mark.parametrize("page,text", [(None, ""), ("", ""), ("plain", "plain"), ("<p>a</p><script>x", "a"), ("<", "<"),
                                        ("<nav>menu<article><p>t</p></article>", "t"), ("<!-- open", "")])
 def test_main_text_of_broken_pages(page, text):
