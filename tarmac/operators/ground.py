@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tarmac.functions.timecols import epoch_hours, minutes_between
+from tarmac.operators.nearest import nearest_rows
 
 # The standard ground-handling milestones, in the order they usually occur.
 MILESTONES = [
@@ -287,3 +288,13 @@ def bag_count_differences(reports: DataFrame, scans: DataFrame) -> DataFrame:
         "flight_id", "counted_bags", F.coalesce("_scanned", F.lit(0)).alias("scanned_bags"))
     return both.filter(~F.col("counted_bags").eqNullSafe(F.col("scanned_bags"))).withColumn(
         "unscanned_bags", F.col("counted_bags") - F.col("scanned_bags"))
+
+
+def missing_bag_trace(reports: DataFrame, scans: DataFrame) -> DataFrame:
+    """Where the bag of each open incident was last seen before the report, and first seen after it."""
+    incidents = reports.filter("report_type <> 'COUNT' and status = 'OPEN'").select(
+        F.col("report_id").alias("incident_id"), "bag_tag", F.col("report_type").alias("incident_type"), "created_at")
+    traced = nearest_rows(incidents, scans, "bag_tag", "created_at", "scan_time", ["flight_id", "scan_type", "location"])
+    seen = [F.col(f"{side}.{column}").alias(f"{prefix}_{name}") for side, prefix in (("before", "last"), ("after", "next"))
+            for column, name in (("scan_time", "time"), ("flight_id", "flight_id"), ("scan_type", "scan_type"), ("location", "location"))]
+    return traced.select(*incidents.columns, *seen)

@@ -11,9 +11,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructField
+from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 
-from tarmac.sources.schemas import length_limits, required_columns
+from tarmac.sources.schemas import SCHEMAS, length_limits, required_columns
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -40,13 +40,25 @@ def column_violations(table: str, df: DataFrame) -> DataFrame:
     return _unpivot_counts(df.agg(*aggs), names, table).filter(F.col("n") > 0)
 
 
-def rule_breaks(table: str) -> Column:
-    """Array of the rules a row breaks, e.g. 'not_null:origin', 'max_length:stand'."""
+def rule_breaks(table: str, schema: StructType) -> Column:
+    """Array of the rules a row of `schema` breaks, e.g. 'not_null:origin', 'max_length:stand', 'overflow:unit_price=1e20'."""
     checks = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in required_columns(table)]
     checks += [F.when(F.length(c) > n, F.lit(f"max_length:{c}")) for c, n in length_limits(table).items()]
+    checks += [F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(),
+                      F.concat(F.lit(f"overflow:{f.name}="), F.col(f.name).cast("string")))
+               for f in SCHEMAS[table].fields if schema[f.name].dataType != f.dataType]
     return F.filter(F.array(*checks), lambda x: x.isNotNull())
 
 
+def loadable_rows(table: str, raw: DataFrame) -> DataFrame:
+    """Every distinct row once, with its declared types, `copies` = how often it came and `rules` = those it breaks.
+
+    A number too large for its declared type becomes NULL; the rule keeps it.
+    """
+    counted = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies")).withColumn("rules", rule_breaks(table, raw.schema))
+    return counted.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in SCHEMAS[table].fields], "copies", "rules")
+
+
 def key_value(cols: list[str]) -> Column:
     return F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
 

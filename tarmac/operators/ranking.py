@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from tarmac.sources.store import ensure_checkpoint_dir
 
 
-def with_positions(df: DataFrame, order: list[Column | str], name: str = "position") -> DataFrame:
-    """Add `name` = 1-based place of each row in `order` (a total order)."""
+def with_positions(df: DataFrame, order: list[Column | str], name: str = "position", after: int = 0) -> DataFrame:
+    """Add `name` = 1-based place of each row in `order` (a total order), counted on from `after`.
+
+    With the highest stored id as `after`, loads that follow each other number their rows without a gap or a repeat.
+    """
     ensure_checkpoint_dir(df.sparkSession)
     ranked = (
         df.orderBy(*order)
@@ -29,7 +32,7 @@ def with_positions(df: DataFrame, order: list[Column | str], name: str = "positi
     )
     counts = ranked.groupBy("_pid").agg(F.count("*").alias("_n"), F.min("_mid").alias("_first"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    offsets = counts.select("_pid", "_first", (F.coalesce(F.sum("_n").over(before), F.lit(0)) + F.lit(after)).alias("_offset"))
     return (
         ranked.join(F.broadcast(offsets), "_pid")
         .withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("long"))

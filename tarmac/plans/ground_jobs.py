@@ -149,6 +149,23 @@ def _scans(spark, data_dir):
     return read_table(spark, data_dir, "baggage_scans")
 
 
+MISSING_BAG_TRACE_SQL = """
+WITH i AS (SELECT * FROM baggage_reports WHERE report_type <> 'COUNT' AND status = 'OPEN'),
+s AS (
+  SELECT DISTINCT i.report_id, b.*, b.scan_time <= i.created_at AS earlier
+  FROM i JOIN baggage_scans b USING (bag_tag) WHERE b.scan_time IS NOT NULL AND i.created_at IS NOT NULL),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY report_id, earlier ORDER BY
+           CASE WHEN earlier THEN -epoch_us(scan_time) ELSE epoch_us(scan_time) END,
+           flight_id DESC NULLS LAST, scan_type DESC NULLS LAST, location DESC NULLS LAST) AS place FROM s)
+SELECT i.report_id AS incident_id, i.bag_tag, i.report_type AS incident_type, i.created_at,
+       l.scan_time AS last_time, l.flight_id AS last_flight_id, l.scan_type AS last_scan_type, l.location AS last_location,
+       n.scan_time AS next_time, n.flight_id AS next_flight_id, n.scan_type AS next_scan_type, n.location AS next_location
+FROM i LEFT JOIN r l ON l.report_id = i.report_id AND l.earlier AND l.place = 1
+LEFT JOIN r n ON n.report_id = i.report_id AND NOT n.earlier AND n.place = 1
+"""
+
+
 def _flights(spark, data_dir):
     return read_table(spark, data_dir, "flights")
 
@@ -215,3 +232,8 @@ def turnaround_phase_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bag_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.bag_count_differences(read_table(spark, data_dir, "baggage_reports"), _scans(spark, data_dir))
+
+
+def missing_bag_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last scan before and first scan after the report of every open baggage incident."""
+    return G.missing_bag_trace(read_table(spark, data_dir, "baggage_reports"), _scans(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import procurement as P
+from tarmac.sources.loading import Stamp, completed
 from tarmac.sources.schemas import SCHEMAS
 from tarmac.sources.store import data_store
 from tarmac.sources.tables import read_table
@@ -324,14 +325,13 @@ def lcc_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lcc_scenario_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load scenarios into the stored scenario table (idempotent) and return the stored rows."""
+    """Add scenarios to the stored scenario table (idempotent) and return the stored rows."""
     store = data_store(spark, data_dir)
     schema = SCHEMAS["lcc_scenarios"]
     existing = store.read(SCENARIO_TABLE, schema) if store.exists(SCENARIO_TABLE) else None
     new = P.load_scenarios(existing, _scenarios(spark, data_dir), read_table(spark, data_dir, "parts"),
                            read_table(spark, data_dir, "suppliers"))
-    table = new if existing is None else existing.unionByName(new)
-    store.write(table, SCENARIO_TABLE)
+    store.append(completed(new, "lcc_scenarios", Stamp.now(spark)), SCENARIO_TABLE)
     return store.read(SCENARIO_TABLE, schema)
 
 

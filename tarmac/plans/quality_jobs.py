@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from tarmac.operators import quality as Q
 from tarmac.operators import stability as ST
@@ -30,8 +30,8 @@ from tarmac.sources.schemas import (
     length_limits,
     required_columns,
 )
-from tarmac.sources.store import data_store
-from tarmac.sources.tables import read_table
+from tarmac.sources.store import Store, data_store
+from tarmac.sources.tables import read_table, read_with_wide_numbers
 
 HOT_FLIGHT_ID = 1000000000000
 CHECK_TOLERANCE = 1e-6
@@ -160,32 +160,30 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every raw table into a typed stored table; quarantine rule-breaking rows.
 
-    Tables are read with their declared schemas (a drifted file fails here),
-    exact repeats are dropped, rows breaking a required-column or length rule
-    go to `<table>_quarantine` with the rules they break, and the rest are
-    published as `<table>`.  Counts come from the written tables.
+    Exact repeats are dropped.  Each table is written once, as `mart_<table>`, with its quarantined rows and the rules they
+    break in a partition of their own, and the rows are counted while they are written.
     """
     store = data_store(spark, data_dir)
     stats = []
     for t in MART_TABLES:
-        raw = read_table(spark, data_dir, t)
-        # Both outputs come from one deduplicated pass, kept (memory, then disk) for the second write.
-        flagged = raw.distinct().withColumn("_rules", Q.rule_breaks(t)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            store.write(flagged.filter(F.size("_rules") == 0).drop("_rules"), f"mart_{t}")
-            store.write(flagged.filter(F.size("_rules") > 0).withColumnRenamed("_rules", "rules"),
-                        f"mart_{t}_quarantine")
-        finally:
-            flagged.unpersist()
-        read = raw.count()
-        loaded = store.read(f"mart_{t}").count()
-        quarantined = store.read(f"mart_{t}_quarantine").count()
-        stats.append((t, read, read - loaded - quarantined, quarantined, loaded))
+        rows = Q.loadable_rows(t, read_with_wide_numbers(spark, data_dir, t)).withColumn("quarantined", F.size("rules") > 0)
+        counts = Observation()
+        counted = rows.observe(counts, F.coalesce(F.sum("copies"), F.lit(0)).alias("read"), F.count(F.lit(1)).alias("distinct"),
+                               F.count_if("quarantined").alias("quarantined"))
+        store.write(counted.drop("copies"), f"mart_{t}", ["quarantined"])
+        n = counts.get
+        stats.append((t, n["read"], n["read"] - n["distinct"], n["quarantined"], n["distinct"] - n["quarantined"]))
     return spark.createDataFrame(
         stats, "table_name string, rows_read bigint, rows_duplicate bigint, rows_quarantined bigint, "
                "rows_loaded bigint")
 
 
+def mart_rows(store: Store, table: str) -> DataFrame:
+    """Stored rows of a raw table, with `quarantined` and the `rules` that quarantined ones break."""
+    flags = StructType([StructField("rules", ArrayType(StringType())), StructField("quarantined", BooleanType())])
+    return store.read(f"mart_{table}", StructType(SCHEMAS[table].fields + flags.fields))
+
+
 def mart_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_mart(spark, data_dir)
 

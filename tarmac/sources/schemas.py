@@ -95,6 +95,32 @@ SCHEMAS: dict[str, StructType] = {
 
 MART_TABLES = list(SCHEMAS)
 
+# Incoming tables that have jobs of their own and are not part of the mart load.
+SCHEMAS |= {
+    "flight_notices": _schema(
+        ("notice_id", L), ("flight_number", S), ("op_date", D), ("delay_minutes", I), ("status_code", S),
+        ("part_id", L), ("root_cause", S), ("issued_at", T), ("issued_by", S),
+    ),
+    "baggage_reports": _schema(
+        ("report_id", L), ("flight_id", L), ("report_type", S), ("total_bags", I), ("transfer_bags", I),
+        ("local_bags", I), ("bag_tag", S), ("status", S), ("cause_code", S), ("created_at", T), ("closed_at", T),
+    ),
+    "po_lines": _schema(
+        ("po_line_id", L), ("po_id", L), ("po_number", S), ("supplier_id", L), ("po_date", D), ("contract_id", L),
+        ("status", S), ("payment_terms", S), ("line_no", I), ("part_id", L), ("quantity", DecimalType(12, 2)),
+        ("unit_price", DecimalType(14, 4)), ("currency", S), ("promised_date", D), ("delivered_date", D),
+    ),
+    "price_sheets": _schema(
+        ("sheet_row_id", L), ("contract_code", S), ("supplier_code", S), ("part_number", S), ("start_date", D),
+        ("end_date", D), ("currency", S), ("effective_from", D), ("effective_to", D), ("unit_price", DecimalType(14, 4)),
+    ),
+}
+
+# Values of columns that a load leaves out; an explicit NULL stays NULL.
+COLUMN_DEFAULTS: dict[str, dict[str, object]] = {"contracts": {"pbth_flag": False}}
+# Columns that loads add to stored rows: who loaded them, and when.
+STAMP_COLUMNS = _schema(("loaded_by", S), ("loaded_at", T))
+
 # Columns that must not be NULL.  Tables not listed require their first column.
 REQUIRED_COLUMNS: dict[str, list[str]] = {
     "flight_changes": ["flight_id", "flight_number", "op_date", "airline_code", "origin",

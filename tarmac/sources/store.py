@@ -5,6 +5,7 @@ which of them make up the table:
 
 * `Store.write` stores a whole new table in a folder of its own, optionally verifies it, and publishes a version that
   lists only that folder.
+* `Store.append` stores added rows in one more folder, and publishes a version that lists it after the others.
 * `Store.replace_partitions` stores only the partitions that a merge or stream recomputed, and publishes a version
   that lists them together with all other partitions of the version before.
 
@@ -22,7 +23,8 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -155,6 +157,20 @@ class Store:
                 raise
         self._publish(name, [folder])
 
+    def append(self, df: DataFrame, name: str) -> int:
+        """Publish a version of `name` with the rows of `df` added, and return their number.
+
+        Only these rows are written; the version lists their folder after those of the version before.
+        """
+        written = Observation()
+        folder = self._write_folder(df.observe(written, F.count(F.lit(1)).alias("rows")), name, None)
+        rows = written.get["rows"]
+        if rows or not self.exists(name):
+            self._publish(name, [*(self._current_folders(name) or []), folder])
+        else:
+            self._delete_own(f"{self.table_dir(name)}/{folder}")
+        return rows
+
     def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
         """Publish a version of `name` in which the partitions present in `df` are replaced by its rows.
 

@@ -8,6 +8,7 @@ the scan without a schema-inference pass over the files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, DecimalType, IntegerType, LongType, StructField, StructType
 
 from tarmac.sources.schemas import SCHEMAS
 
@@ -24,6 +25,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def _holds_larger_numbers(found: DataType, declared: DataType) -> bool:
+    if isinstance(declared, DecimalType):
+        return isinstance(found, DecimalType) and found.precision - found.scale > declared.precision - declared.scale
+    return isinstance(found, LongType) and isinstance(declared, IntegerType)
+
+
+def read_with_wide_numbers(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a raw table as declared, but numbers whose files allow larger values than declared as the files have them.
+
+    A load can then report values that do not fit, where the declared schema would stop it.
+    """
+    found = {f.name: f.dataType for f in spark.read.parquet(table_path(data_dir, name)).schema}
+    fields = [StructField(f.name, found[f.name]) if _holds_larger_numbers(found.get(f.name), f.dataType) else f
+              for f in SCHEMAS[name].fields]
+    return spark.read.schema(StructType(fields)).parquet(table_path(data_dir, name))
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, n) for n in names]
 
