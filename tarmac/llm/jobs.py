@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import additive_quality, bin_completion, centroid_language, curve_search, fraction_sketch, line_blocks
-from tarmac.llm import pareto_mix, recurrent_lm, shingle_join, url_filter
+from tarmac.llm import line_dedup, pareto_mix, recurrent_lm, shingle_join, token_alignment, url_filter
 from tarmac.llm.batches import id_remainder
 from tarmac.sources.store import ensure_checkpoint_dir
 from tarmac.sources.tables import read_table
@@ -73,3 +73,14 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document's pieces in sequences of 2048 tokens."""
     return bin_completion.pack(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def documents_without_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines every document loses because a later one keeps them, and a digest of what is left."""
+    cleaned = line_dedup.drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return token_alignment.alignment_counts(read_table(spark, data_dir, "documents").select("doc_id", "text"))
