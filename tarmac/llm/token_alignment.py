@@ -3,6 +3,9 @@
 Tokenizer A is a byte-level BPE of the library tokenizers, B a sentencepiece model.  Both see a text with one space before it.
 The character offsets that A reports and the spans that B reports are the coarse cuts; tokens that end inside a character are
 put in place by the bytes they stand for.  A text whose tokens of either kind don't give back its bytes has no alignment.
+
+No token of either kind reaches past a single space into the next word, so both end before it.  A text's alignment is that of
+its words in a row, and a word that many texts share is tokenised once for all of them.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -26,6 +30,9 @@ from tarmac.sources.store import ensure_checkpoint_dir
 BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Text, in characters, whose links are counted together before they leave a task.
 PACKET_CHARACTERS = 8 << 20
+#: Places before a single space, and words that are followed and preceded by such places wherever they stand.
+WORD_START = re.compile(r"(?<=\S)(?= \S)")
+PLAIN_WORD = re.compile(r" (?!\s)[^▁]*(?<!\s)")
 
 
 def _byte_level_alphabet() -> dict[str, int]:
@@ -48,6 +55,15 @@ class Alignment(NamedTuple):
 _NOTHING = Alignment(*[np.empty(0, dtype=np.int64)] * 5)
 
 
+class Words(NamedTuple):
+    """Alignments of many words: tokens of A and B and groups of each, groups as text, and links in one run per word."""
+
+    sizes: np.ndarray
+    listed: list[str]
+    links: np.ndarray
+    link_ends: np.ndarray
+
+
 class Aligner:
     def __init__(self, folder: str):
         import sentencepiece
@@ -68,6 +84,7 @@ class Aligner:
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if is_byte else piece.replace("▁", " ").encode()
                         for piece, is_byte in zip(pieces, self.b_is_byte.tolist(), strict=True)]
         self.a_sizes, self.b_sizes = (np.array([len(token) for token in table]) for table in (self.a_bytes, self.b_bytes))
+        self.ends_words = all("▁" not in piece.lstrip("▁") for piece in pieces)
         # Ids as text with what can stand behind them: a token of the same group, the other side, the next group.
         self.written = [f"{i}{mark}" for i in range(max(len(self.a_bytes), len(self.b_bytes))) for mark in ",|;"]
 
@@ -96,15 +113,50 @@ class Aligner:
 
     def listed(self, found: Alignment) -> str:
         """All groups as text: `a1,a2|b1;a3|b2,b3`."""
-        if not len(found.cuts):
-            return ""
+        return "".join(self._marked(found))[:-1]
+
+    def _marked(self, found: Alignment) -> list[str]:
+        """Ids of both kinds in the order of their groups, each with the mark behind it."""
         a_group, b_group = np.searchsorted(found.cuts, found.a_ends), np.searchsorted(found.cuts, found.b_ends)
         groups = np.arange(len(found.cuts))
         a_before, b_before = np.searchsorted(a_group, groups, side="right"), np.searchsorted(b_group, groups)
         marked = np.empty(len(a_group) + len(b_group), dtype=np.int64)
         marked[np.arange(len(a_group)) + b_before[a_group]] = 3 * found.a + np.isin(found.a_ends, found.cuts)
         marked[np.arange(len(b_group)) + a_before[b_group]] = 3 * found.b + 2 * np.isin(found.b_ends, found.cuts)
-        return "".join(map(self.written.__getitem__, marked.tolist()))[:-1]
+        return list(map(self.written.__getitem__, marked.tolist()))
+
+    def parts(self, text: str | None) -> list[str]:
+        """The words of a text, each with the space before it; white space of any other kind stays inside them."""
+        return WORD_START.split(" " + text) if text and self.ends_words else [" " + (text or "")]
+
+    def align_words(self, words: list[str]) -> Words:
+        """Align different words, most of them as one text; sizes are zero where a word has no alignment."""
+        plain = [i for i, word in enumerate(words) if PLAIN_WORD.fullmatch(word)]
+        found = self("".join([words[i] for i in plain])[1:])
+        if not len(found.cuts):
+            plain = []
+        rest = set(range(len(words))).difference(plain)
+        order = [*plain, *rest]
+        tables = [self._split(found, np.cumsum([len(words[i].encode()) for i in plain]))] if plain else []
+        tables += [self._split(own, own.cuts[-1:] if len(own.cuts) else np.zeros(1, dtype=np.int64)) for own in (self(words[i][1:]) for i in rest)]
+        sizes = np.zeros((len(words), 3), dtype=np.int64)
+        sizes[order] = np.concatenate([table.sizes for table in tables])
+        listed = [""] * len(words)
+        for i, groups in zip(order, chain.from_iterable(table.listed for table in tables), strict=True):
+            listed[i] = groups
+        counts = np.concatenate([np.diff(table.link_ends, prepend=0) for table in tables])
+        places = np.argsort(np.repeat(order, counts), kind="stable")
+        lengths = np.zeros(len(words), dtype=np.int64)
+        lengths[order] = counts
+        return Words(sizes, listed, np.concatenate([table.links for table in tables])[places], np.cumsum(lengths))
+
+    def _split(self, found: Alignment, ends: np.ndarray) -> Words:
+        """Cut the alignment of a text behind the given bytes, where groups end."""
+        a, b, groups = (np.searchsorted(side, ends, side="right") for side in (found.a_ends, found.b_ends, found.cuts))
+        tokens, bounds = self._marked(found), (a + b).tolist()
+        listed = ["".join(tokens[first:last])[:-1] for first, last in zip([0, *bounds], bounds)]
+        link_ends = np.searchsorted(np.union1d(found.a_ends, found.b_ends), ends, side="right")
+        return Words(np.diff(np.stack([a, b, groups], axis=1), axis=0, prepend=0), listed, self.links(found), link_ends)
 
     def links(self, found: Alignment) -> np.ndarray:
         """Every pair of an A and a B token that share bytes, as one number: A id times the size of B's vocabulary plus B id."""
@@ -139,11 +191,12 @@ def align_tokens(documents: DataFrame, folder: str | None = None) -> DataFrame:
             for row, text in enumerate(batch.column(1)):
                 found = aligner(folder)(text.as_py())
                 n = len(found.cuts)
-                ids = [pa.ListArray.from_arrays(pa.array(np.append(0, np.searchsorted(ends, found.cuts, side="right")), pa.int32()), pa.array(tokens, pa.int64()))
-                       for tokens, ends in ((found.a, found.a_ends), (found.b, found.b_ends))]
-                starts = np.append(0, found.cuts)[:n]
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array([row] * n, pa.int64())), pa.array(np.arange(n)), pa.array(starts, pa.int64()),
-                                                  pa.array(found.cuts, pa.int64()), *ids], names=names)
+                ids = [pa.ListArray.from_arrays(
+                    pa.array(np.append(0, np.searchsorted(ends, found.cuts, side="right")), pa.int32()), pa.array(tokens, pa.int64()))
+                    for tokens, ends in ((found.a, found.a_ends), (found.b, found.b_ends))]
+                places = [pa.array(column, pa.int64()) for column in (np.arange(n), np.append(0, found.cuts)[:n], found.cuts)]
+                owner = batch.column(0).take(pa.array([row] * n, pa.int64()))
+                yield pa.RecordBatch.from_arrays([owner, *places, *ids], names=names)
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         run, "doc_id long, place long, start long, end long, a_ids array<long>, b_ids array<long>")
@@ -156,32 +209,46 @@ _DOCUMENT = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_be
 
 def _packets(folder: str):
     """Rows that hold the alignments of many documents: their distinct pairs once, and each document's as places among these."""
-
-    def packed(number: int, rows: list[tuple]) -> pa.RecordBatch:
-        doc_ids, n_a, n_b, n_groups, n_links, digests, keys, times = map(list, zip(*rows, strict=True))
-        pairs, place, holders = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
-        values = [number, doc_ids, n_a, n_b, n_groups, n_links, digests, pairs, holders, place.astype(np.int32).tobytes(),
-                  np.concatenate(times).astype(np.int32).tobytes(), np.cumsum([len(own) for own in keys])]
-        kinds = [pa.int64(), *[pa.list_(pa.int64())] * 5, pa.list_(pa.string()), *[pa.list_(pa.int64())] * 2, pa.binary(), pa.binary(),
-                 pa.list_(pa.int64())]
-        names = [column.split()[0] for column in _PACKET.split(", ")]
+    names = [column.split()[0] for column in _PACKET.split(", ")]
+    integers, texts = pa.list_(pa.int64()), pa.list_(pa.string())
+    kinds = [pa.int64(), *[integers] * 5, texts, integers, integers, pa.binary(), pa.binary(), integers]
+
+    def packed(number: int, doc_ids: list[int], documents: list[np.ndarray], words: Words) -> pa.RecordBatch:
+        pairs, place = np.unique(words.links, return_inverse=True)
+        lengths = np.diff(words.link_ends, prepend=0)
+        sizes, digests, doc_pairs, times = [], [], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for document in documents:
+            own = words.sizes[document]
+            if not own[:, 0].all():  # one word without an alignment leaves the text without one
+                document, own = document[:0], own[:0]
+            used, uses = np.unique(document, return_counts=True)
+            some = lengths[used]
+            links = place[np.repeat(words.link_ends[used] - np.cumsum(some), some) + np.arange(some.sum())]
+            links, again = np.unique(links, return_inverse=True)
+            doc_pairs.append(links)
+            times.append(np.bincount(again, np.repeat(uses, some), len(links)).astype(np.int64))
+            sizes.append((*own.sum(axis=0), int(times[-1].sum())))
+            groups = ";".join(map(words.listed.__getitem__, document.tolist()))
+            digests.append(hashlib.sha256(groups.encode()).hexdigest() if groups else "")
+        every = np.concatenate(doc_pairs)
+        values = [number, doc_ids, *np.array(sizes).T, digests, pairs, np.bincount(every, minlength=len(pairs)),
+                  every.astype(np.int32).tobytes(), np.concatenate(times).astype(np.int32).tobytes(), np.cumsum([len(own) for own in doc_pairs[1:]])]
         return pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(values, kinds, strict=True)], names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        align, number, rows, size = aligner(folder), TaskContext.get().partitionId() << 32, [], 0
+        align, number = aligner(folder), TaskContext.get().partitionId() << 32
+        doc_ids, documents, numbers, size = [], [], {}, 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 text = text.as_py()
-                found = align(text)
-                links = align.links(found)
-                digest = hashlib.sha256(align.listed(found).encode()).hexdigest() if len(found.cuts) else ""
-                rows.append((doc_id, len(found.a), len(found.b), len(found.cuts), len(links), digest, *np.unique(links, return_counts=True)))
+                doc_ids.append(doc_id)
+                documents.append(np.array([numbers.setdefault(word, len(numbers)) for word in align.parts(text)]))
                 size += len(text or "")
                 if size > PACKET_CHARACTERS:
-                    yield packed(number, rows)
-                    number, rows, size = number + 1, [], 0
-        if rows:
-            yield packed(number, rows)
+                    yield packed(number, doc_ids, documents, align.align_words(list(numbers)))
+                    number, doc_ids, documents, numbers, size = number + 1, [], [], {}, 0
+        if doc_ids:
+            yield packed(number, doc_ids, documents, align.align_words(list(numbers)))
 
     return run
 
