@@ -23,7 +23,13 @@ def add_columns(df: DataFrame, text_column: str, added: StructType, compute: Cal
     """
     names = set(added.fieldNames())
     kept = [c for c in (df.columns if keep is None else keep) if c not in names]
-    source = df.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text_column}`").alias("_text_in"))
+    columns = [F.col(f"`{c}`") for c in kept]
+    if text_column in kept:  # texts go to Python once
+        place = kept.index(text_column)
+    else:
+        place = len(kept)
+        columns.append(F.col(f"`{text_column}`").alias("_text_in"))
+    source = df.select(*columns)
     schema = StructType([source.schema[c] for c in kept] + list(added.fields))
     out_names = [*kept, *added.fieldNames()]
 
@@ -31,6 +37,6 @@ def add_columns(df: DataFrame, text_column: str, added: StructType, compute: Cal
         for batch in batches:
             if batch.num_rows:
                 columns = [batch.column(i) for i in range(len(kept))]
-                yield pa.RecordBatch.from_arrays(columns + compute(batch.column(len(kept))), names=out_names)
+                yield pa.RecordBatch.from_arrays(columns + compute(batch.column(place)), names=out_names)
 
     return source.mapInArrow(run, schema)

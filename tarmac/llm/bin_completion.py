@@ -17,7 +17,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +34,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 
 @lru_cache(maxsize=1)
-def _encoding(ranks_path: str) -> tiktoken.Encoding:
+def _encoding(ranks_path: str):
+    import tiktoken
+
     with open(ranks_path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
     with open(os.path.splitext(ranks_path)[0] + ".json", encoding="utf-8") as file:
@@ -43,12 +44,24 @@ def _encoding(ranks_path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=1)
+def _patient_encoding(ranks_path: str):
+    """The same tokenizer in a library that is slower, but takes any text."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.splitext(ranks_path)[0] + ".json")
+
+
 def token_ids(text: str | None, ranks_path: str) -> np.ndarray:
     """A document's ids, with the end id behind them; a null text counts as empty.
 
     Tokens added to the vocabulary, such as <|endoftext|>, have one id wherever they stand in a text.
     """
-    return np.array([*_encoding(ranks_path).encode(text or "", allowed_special="all"), END_ID], dtype="<u4")
+    try:
+        ids = _encoding(ranks_path).encode(text or "", allowed_special="all")
+    except ValueError:  # the splitting pattern gives up on very long runs of white space
+        ids = _patient_encoding(ranks_path).encode(text, add_special_tokens=False).ids
+    return np.array([*ids, END_ID], dtype="<u4")
 
 
 def cut_documents(documents: DataFrame, ranks_path: str, capacity: int = CAPACITY) -> DataFrame:

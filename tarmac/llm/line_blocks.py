@@ -45,10 +45,14 @@ _FURNITURE_NAMES = {
 _FURNITURE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "menu"}
 
 
-def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element holds page furniture, by its tag, role, id and class names."""
+def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool | None:
+    """Whether an element holds page furniture, by its tag, role, id and class names.
+
+    None if only some of its names say so, as in `content-sidebar-wrap` or `post no-comments`.
+    """
     if tag in _FURNITURE or tag == "header" and not in_article:
         return True
+    doubtful = False
     if tag in ("html", "body", "main") or "=" not in attributes and "hidden" not in attributes:
         return False
     for name, *values in _ATTRIBUTE.findall(attributes):
@@ -57,9 +61,30 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
             return True
         if name in ("class", "id"):
             parts = {part.lower() for part in _NAME_PART.findall(value)}
-            if parts & _FURNITURE_NAMES or "header" in parts and not in_article:
+            named = parts & _FURNITURE_NAMES or "header" in parts and not in_article
+            if named and parts <= _FURNITURE_NAMES | {"header"}:
                 return True
-    return False
+            doubtful = doubtful or bool(named)
+    return None if doubtful else False
+
+
+def _text_before(tags: list[re.Match]) -> list[int]:
+    """Characters of text before each tag and before the end, without what stands in raw elements."""
+    before, raw, at = [0], None, 0
+    for tag in tags:
+        before.append(before[-1] + (0 if raw else tag.start() - at))
+        at, name = tag.end(), (tag[2] or "").lower()
+        if raw is None and name in _RAW and tag[1] != "/":
+            raw = name
+        elif raw == name:
+            raw = None
+    return before[1:] + before[-1:]
+
+
+def _holds_main_text(tags: list[re.Match], first: int, last: int, before: list[int], in_article: bool) -> bool:
+    """Whether an element holds most of the page's text, or outside articles is or has an article or main element."""
+    return 2 * (before[last] - before[first]) > before[-1] or not in_article and any(
+        (tag[2] or "").lower() in ("article", "main") for tag in tags[first - 1:last])
 
 
 class _Lines:
@@ -95,7 +120,8 @@ class _Lines:
 
 def _lines(page: str) -> _Lines:
     """Strip the markup off a page."""
-    out, tags = _Lines(), list(_TAG.finditer(page))
+    out, tags = _Lines(), list(_TAG.finditer(page + ">"))  # a tag that is never closed ends with the page
+    before = _text_before(tags)
     at, i, articles, links = 0, 0, 0, 0
     while i < len(tags):
         tag = tags[i]
@@ -105,7 +131,10 @@ def _lines(page: str) -> _Lines:
         if not tag[2]:
             continue
         closing, name = tag[1] == "/", tag[2].lower()
-        if not closing and (name in _RAW or name not in _VOID and _is_furniture(name, tag[3], articles > 0)):
+        furniture = not closing and (name in _RAW or name not in _VOID and _is_furniture(name, tag[3], articles > 0))
+        if furniture is None:  # a name alone removes nothing that holds the page's text
+            furniture = not _holds_main_text(tags, i, _after(tags, i, name), before, articles > 0)
+        if furniture:
             out.end(articles > 0) if name in _BLOCKS or name not in _RAW else None
             i = _after(tags, i, name)
             at = tags[i - 1].end() if i <= len(tags) and i > 0 else len(page)

@@ -142,8 +142,8 @@ def _key_digest(line: bytes) -> bytes:
     return hashlib.sha256(line.lower()).digest()  # bytes.lower changes A-Z alone
 
 
-def repeated_lines(documents: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """Lines to drop: document, and the SHA-256 digests of its lines that a later document keeps."""
+def repeated_lines(documents: DataFrame) -> DataFrame:
+    """Lines to drop: id of a document, and keys, the SHA-256 digests of its lines that a later document keeps."""
     suspects = documents.sparkSession.sparkContext.broadcast(suspected_lines(documents))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +156,7 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id") -> DataFrame
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(keys, pa.binary())], names=["id", "key"])
 
-    ids = documents.select(F.col(id_column).alias("id"), "text").filter("id is not null")
+    ids = documents.select(F.col("doc_id").alias("id"), "text").filter("id is not null")
     lines = ids.mapInArrow(run, StructType([ids.schema["id"], StructField("key", BinaryType())]))
     lines = lines.distinct().checkpoint()
     shared = lines.groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("keeper")).filter(F.col("n") >= LEAST_DOCUMENTS)
@@ -172,9 +172,8 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     named n_lines and n_dropped are replaced.
     """
     names = [c for c in documents.columns if c not in ("text", "n_lines", "n_dropped")]
-    dropped = repeated_lines(documents.select("doc_id", "text")).withColumnRenamed("id", "_dropping_id")
-    joined = documents.select(*[F.col(f"`{c}`") for c in names], F.coalesce("text", F.lit("")).alias("text")).join(
-        dropped, F.col("doc_id") == F.col("_dropping_id"), "left").select(*[F.col(f"`{c}`") for c in names], "text", "keys")
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    joined = rows.join(repeated_lines(documents), F.col("row.doc_id") == F.col("id"), "left").select("row.*", "text", "keys")
     added = [StructField("text", StringType()), StructField("n_lines", LongType()), StructField("n_dropped", LongType())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,4 +189,4 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
             made = [pa.array(texts, pa.string()), pa.array(n_lines, pa.int64()), pa.array(n_dropped, pa.int64())]
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(names)], *made], names=[*names, *(f.name for f in added)])
 
-    return joined.mapInArrow(run, StructType([joined.schema[c] for c in names] + added))
+    return joined.mapInArrow(run, StructType([documents.schema[c] for c in names] + added))
