@@ -173,7 +173,9 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """
     names = [c for c in documents.columns if c not in ("text", "n_lines", "n_dropped")]
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-    joined = rows.join(repeated_lines(documents), F.col("row.doc_id") == F.col("id"), "left").select("row.*", "text", "keys")
+    joined = rows.join(repeated_lines(documents), F.col("row.doc_id") == F.col("id"), "left").select(
+        *[F.col("row").getField(c).alias(f"column_{i}") for i, c in enumerate(names)], F.col("text").alias("line_text"),
+        F.col("keys").alias("dropped_keys"))
     added = [StructField("text", StringType()), StructField("n_lines", LongType()), StructField("n_dropped", LongType())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
