@@ -30,6 +30,8 @@ from tarmac.sources.store import ensure_checkpoint_dir
 BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Text, in characters, whose links are counted together before they leave a task.
 PACKET_CHARACTERS = 8 << 20
+#: Different words tokenised as one text.
+WORDS_AT_ONCE = 1 << 14
 #: Places before a single space, and words that are followed and preceded by such places wherever they stand.
 WORD_START = re.compile(r"(?<=\S)(?= \S)")
 PLAIN_WORD = re.compile(r" (?!\s)[^▁]*(?<!\s)")
@@ -131,13 +133,16 @@ class Aligner:
 
     def align_words(self, words: list[str]) -> Words:
         """Align different words, most of them as one text; sizes are zero where a word has no alignment."""
+        tables, order = [], []
         plain = [i for i, word in enumerate(words) if PLAIN_WORD.fullmatch(word)]
-        found = self("".join([words[i] for i in plain])[1:])
-        if not len(found.cuts):
-            plain = []
-        rest = set(range(len(words))).difference(plain)
-        order = [*plain, *rest]
-        tables = [self._split(found, np.cumsum([len(words[i].encode()) for i in plain]))] if plain else []
+        for first in range(0, len(plain), WORDS_AT_ONCE):
+            some = plain[first:first + WORDS_AT_ONCE]
+            found = self("".join([words[i] for i in some])[1:])
+            if len(found.cuts):
+                tables.append(self._split(found, np.cumsum([len(words[i].encode()) for i in some])))
+                order += some
+        rest = sorted(set(range(len(words))).difference(order))
+        order += rest
         tables += [self._split(own, own.cuts[-1:] if len(own.cuts) else np.zeros(1, dtype=np.int64)) for own in (self(words[i][1:]) for i in rest)]
         sizes = np.zeros((len(words), 3), dtype=np.int64)
         sizes[order] = np.concatenate([table.sizes for table in tables])
@@ -242,7 +247,8 @@ def _packets(folder: str):
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 text = text.as_py()
                 doc_ids.append(doc_id)
-                documents.append(np.array([numbers.setdefault(word, len(numbers)) for word in align.parts(text)]))
+                words = align.parts(text)
+                documents.append(np.fromiter((numbers.setdefault(word, len(numbers)) for word in words), np.int32, len(words)))
                 size += len(text or "")
                 if size > PACKET_CHARACTERS:
                     yield packed(number, doc_ids, documents, align.align_words(list(numbers)))
