@@ -64,11 +64,14 @@ def rolling_mtbur(usage: DataFrame, months: int = 12) -> DataFrame:
 # -- contract prices ---------------------------------------------------------------
 
 def avg_contract_price(prices: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Unweighted mean price per (part, supplier), ignoring dates, currency and discount."""
+    """Unweighted mean price per (part, supplier), ignoring dates, currency and discount.
+
+    Prices are summed exactly and divided once.
+    """
     j = prices.select("contract_id", "part_id", "unit_price").join(
         contracts.select("contract_id", "supplier_id"), "contract_id")
     return j.groupBy("part_id", "supplier_id").agg(
-        F.avg("unit_price").cast("double").alias("avg_price"), F.count("*").alias("price_rows"))
+        (F.sum("unit_price").cast("double") / F.count("unit_price")).alias("avg_price"), F.count("*").alias("price_rows"))
 
 
 def maintenance_cost_per_fh(reliability: DataFrame, avg_price: DataFrame, parts: DataFrame,
@@ -183,7 +186,7 @@ def effective_price(lines: DataFrame, prices: DataFrame, keys: list[str] | None
     late = carried.filter(ended).select(*keys, "_day", "_line")
     days = late.select(*keys, "_day").distinct()
     # Only a price that ends after a later one does can still run when that later one has ended.
-    later = Window.partitionBy(*keys).orderBy("_price").rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy(*keys).orderBy(F.desc("_price")).rowsBetween(Window.unboundedPreceding, -1)
     outlasting = (starts.withColumn("_end", F.coalesce("_price.effective_to", F.lit("9999-12-31").cast("date")))
                   .withColumn("_later_end", F.min("_end").over(later)).filter("_end > _later_end"))
     last_day = days.groupBy(*keys).agg(F.max("_day").alias("_last"))
