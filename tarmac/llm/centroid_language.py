@@ -24,8 +24,6 @@ DIMENSIONS = 4096
 #: Training texts per language, about; the fit uses no more, however large the table.
 TEXTS_PER_LANGUAGE = 1000
 CENTROIDS = 3
-#: Languages learned: the most frequent ones, if there are more.
-MAX_LANGUAGES = 400
 #: A text is rejected below this share of the cosine that 99 % of a centroid's own texts reach.
 REJECT_SHARE = 0.4
 #: Grams from which a text is held to the full cosine.
@@ -116,7 +114,7 @@ def _clusters(vectors: np.ndarray, k: int) -> np.ndarray:
 def _counts(table: pa.Table) -> np.ndarray:
     """Gram counts of the sampled texts of one language, in the order of their ids; texts without letters are left out."""
     packed = table.sort_by([("doc_id", "ascending"), ("counts", "ascending")])["counts"].to_pylist()
-    counts = np.frombuffer(b"".join(packed), dtype=np.uint16).reshape(-1, DIMENSIONS)
+    counts = np.frombuffer(b"".join(packed), dtype=np.uint32).reshape(-1, DIMENSIONS)
     return counts[counts.any(axis=1)]
 
 
@@ -147,19 +145,20 @@ def _centroids(table: pa.Table, idf: np.ndarray) -> pa.Table:
 def train(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Learn from columns doc_id, text and lang: about ``per_language`` texts of each language, picked by hashed id.
 
-    Each language is clustered in a task of its own.  Rows without lang or text teach nothing.
+    Every value of lang is learned, each clustered in a task of its own; the model holds three centroids of 16 KB a language.
+    Rows without lang or text teach nothing.
     """
     ensure_checkpoint_dir(labelled.sparkSession)
     labelled = labelled.filter("lang is not null and text is not null").select("doc_id", "text", "lang")
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    shares = {row["lang"]: per_language / row["count"] for row in labelled.groupBy("lang").count().collect()}
     rows = []
-    if sizes:
-        share = F.create_map(*[F.lit(x) for row in sizes for x in (row["lang"], per_language / row["count"])])
+    if shares:
+        share = labelled.sparkSession.createDataFrame(list(shares.items()), "lang string, share double")
         draw = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << 30)) / F.lit(float(1 << 30))
         packed = add_columns(
-            labelled.filter(draw < F.element_at(share, F.col("lang"))), "text", StructType().add("counts", "binary"),
-            lambda texts: [pa.array([np.minimum(row, 65535).astype(np.uint16).tobytes() for row in gram_counts(texts)],
-                                    pa.binary())], keep=["doc_id", "lang"])
+            labelled.join(share, "lang").filter(draw < F.col("share")), "text", StructType().add("counts", "binary"),
+            lambda texts: [pa.array([row.astype(np.uint32).tobytes() for row in gram_counts(texts)], pa.binary())],
+            keep=["doc_id", "lang"])
         place = F.row_number().over(Window.partitionBy("lang").orderBy("doc_id"))  # bounds ids that repeat
         sample = packed.withColumn("place", place).filter(F.col("place") <= 2 * per_language).drop("place").checkpoint()
         found = sample.groupBy("lang").applyInArrow(_frequencies, "texts long, found binary").collect()

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tarmac.llm import bin_completion, line_blocks, line_dedup, periodic_runs, token_alignment
+from tarmac.llm import bin_completion, centroid_language, line_blocks, line_dedup, periodic_runs, token_alignment
 from tarmac.llm.common_prefixes import CommonPrefixes
 
 
@@ -156,6 +156,25 @@ def test_alignments_equal_brute_force(spark):
     assert [spans[i] for i in range(len(TEXTS))] == [groups for _, _, groups, _ in expected]
 
 
+# -- languages --------------------------------------------------------------------------
+
+def test_hundreds_of_languages_are_all_learned(spark):
+    """Invented languages of four syllables each, two texts to learn from and one to tell."""
+    draw = random.Random(8)
+    syllables = [a + b + c for a in "bdfgklmnprstvz" for b in "aeiou" for c in "lmnrst"]
+    rows = []
+    for language in range(420):
+        own = draw.sample(syllables, 4)
+        for copy in range(3):
+            text = " ".join("".join(draw.choices(own, k=3)) for _ in range(60))
+            rows.append((language * 3 + copy, text, f"language {language}"))
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = centroid_language.train(documents.filter("doc_id % 3 < 2"))
+    told = centroid_language.identify(documents.filter("doc_id % 3 = 2"), model).select("lang", "lang_pred").collect()
+    assert len(set(model.languages)) == 420
+    assert sum(row.lang == row.lang_pred for row in told) > 400
+
+
 # -- odd input --------------------------------------------------------------------------
 
 @pytest.mark.parametrize("job", [line_dedup.drop_repeated_lines, periodic_runs.summarise_runs, token_alignment.alignment_counts])
