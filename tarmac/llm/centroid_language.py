@@ -153,7 +153,8 @@ def train(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> Langua
     shares = {row["lang"]: per_language / row["count"] for row in labelled.groupBy("lang").count().collect()}
     rows = []
     if shares:
-        share = labelled.sparkSession.createDataFrame(list(shares.items()), "lang string, share double")
+        # One row per language; every task holds the model's centroids of all languages anyway.
+        share = F.broadcast(labelled.sparkSession.createDataFrame(list(shares.items()), "lang string, share double"))
         draw = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << 30)) / F.lit(float(1 << 30))
         packed = add_columns(
             labelled.join(share, "lang").filter(draw < F.col("share")), "text", StructType().add("counts", "binary"),
