@@ -1,10 +1,12 @@
-"""Shared helpers: Arrow passes that add columns to every row, and the split of documents into parts by id."""
+"""Shared helpers: Arrow passes that add columns to every row, batches in smaller parts, the split of documents by id."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -40,3 +42,15 @@ def add_columns(df: DataFrame, text_column: str, added: StructType, compute: Cal
                 yield pa.RecordBatch.from_arrays(columns + compute(batch.column(place)), names=out_names)
 
     return source.mapInArrow(run, schema)
+
+
+def text_slices(texts: pa.Array, most_bytes: int, most_texts: int = 1 << 16) -> Iterator[tuple[int, pa.Array]]:
+    """Neighbouring texts that have up to ``most_bytes`` together, and the place of the first; a longer text comes alone."""
+    ends = np.cumsum(np.asarray(pa.compute.binary_length(texts).fill_null(0), dtype=np.int64))
+    first = 0
+    while first < len(texts):
+        before = ends[first - 1] if first else 0
+        last = max(int(np.searchsorted(ends, before + most_bytes, side="right")), first + 1)
+        last = min(last, first + most_texts)
+        yield first, texts[first:last]
+        first = last

@@ -10,8 +10,9 @@ everything: a token that no other text has fills a place in the prefix and can't
 4. deals the rest into families that hang together by shared prefix tokens, under one order after the other,
 5. compares texts within a family and returns the components of the links.
 
-Shingle hashes travel packed in arrays, one row per batch of documents and hash range, so the work of a task is bounded
-by the size of a batch or a range and not by how often a shingle occurs.
+Shingle hashes travel packed in arrays, one row per run of documents and hash range, so the work of a task is bounded by
+the size of a run or a range and not by how often a shingle occurs.  What is known of a range is read once, ahead of all
+questions about it.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from tarmac.llm.batches import add_columns
+from tarmac.llm.batches import add_columns, text_slices
 from tarmac.llm.components import connected_components
 from tarmac.llm.shingles import shingle_hashes
 from tarmac.sources.store import ensure_checkpoint_dir
@@ -38,12 +39,16 @@ WIDTH = 5
 RANGE_SHINGLES = 1 << 19
 #: Bits that number the ranges at least: with the 32 of a key they tell the shingles of any two documents apart.
 LEAST_BITS = 10
-#: Documents in a batch at most, for their numbers to take two bytes.
-OWNERS = 1 << 16
+#: Bytes of text whose shingles are hashed and looked up together, and documents among them at most, for their numbers to
+#: take two bytes.
+RUN_BYTES, OWNERS = 8 << 20, 1 << 16
+#: Packed rows that are unpacked at once.
+UNPACKED = 256
 #: Documents compared in one task at most; larger families are compared block by block.
 BLOCK = 2000
-#: Odd factors that reorder tokens of equal frequency.
-ORDERS = (1, 0x9E3779B97F4A7C15)
+#: Token orders, rare ones first: whether frequencies count exactly or by powers of two, and an odd factor that mixes tokens
+#: of the same rank.
+ORDERS = ((True, 1), (False, 0x9E3779B97F4A7C15))
 
 
 def _need(n: np.ndarray | int, percent: int) -> np.ndarray | int:
@@ -56,10 +61,9 @@ def profiles(documents: DataFrame, width: int = WIDTH) -> DataFrame:
     added = StructType([StructField("n_shingles", LongType()), StructField("digest", BinaryType())])
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        sets = list(shingle_hashes(texts, width))
-        return [pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
-                         pa.binary())]
+        found = [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
+                 for s in shingle_hashes(texts, width)]
+        return [pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.binary())]
 
     return add_columns(documents, "text", added, compute, keep=["doc_id"])
 
@@ -84,8 +88,9 @@ def _shared_keys(documents: DataFrame, bits: int, width: int) -> DataFrame:
     names = ["range", "keys", "counts"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes = np.sort(np.concatenate([np.empty(0, np.uint64), *shingle_hashes(batch.column(0), width)]))
+        for _, texts in (part for batch in batches for part in text_slices(batch.column(0), RUN_BYTES)):
+            hashes = np.concatenate([np.empty(0, np.uint64), *shingle_hashes(texts, width)])
+            hashes.sort()
             rows = [(top, *np.unique(_keys(hashes[part], bits), return_counts=True)) for top, part in _ranges(hashes, bits)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1].tobytes() for r in rows], pa.binary()),
@@ -108,20 +113,23 @@ def _shared_keys(documents: DataFrame, bits: int, width: int) -> DataFrame:
 def _shared_tokens(documents: DataFrame, bits: int, width: int, percent: int) -> DataFrame:
     """Each document's shingles that occur in other documents, if they are enough for a link.
 
-    Columns doc_id, n, tokens, counts (packed; in how many documents each occurs).  Batches of documents send their
+    Columns doc_id, n, tokens, counts (packed; in how many documents each occurs).  Runs of documents send their
     shingles to the hash ranges and gather what the ranges know of them.
     """
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = TaskContext.get().partitionId()
-        for number, batch in enumerate(b.slice(i, OWNERS) for b in batches for i in range(0, b.num_rows, OWNERS)):
-            sets = list(shingle_hashes(batch.column(1), width))
+        runs = ((batch.column(0)[first:first + len(texts)], texts)
+                for batch in batches for first, texts in text_slices(batch.column(1), RUN_BYTES, OWNERS))
+        for number, (doc_ids, texts) in enumerate(runs):
+            sets = list(shingle_hashes(texts, width))
             sizes = np.array([len(s) for s in sets], dtype=np.int64)
             hashes = np.concatenate([np.empty(0, np.uint64), *sets])
+            del sets
             order = np.argsort(hashes, kind="stable")
-            owners = np.repeat(np.arange(len(sets), dtype=np.uint16), sizes)[order]
+            owners = np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)[order]
             hashes = hashes[order]
-            ids = batch.column(0).cast(pa.int64()).fill_null(0).to_numpy(zero_copy_only=False)
-            valid = np.asarray(batch.column(0).is_valid())
+            ids = doc_ids.cast(pa.int64()).fill_null(0).to_numpy(zero_copy_only=False)
+            valid = np.asarray(doc_ids.is_valid())
             unit = f"{place}-{number}"
             # The first row tells whose shingles the others are; its range number is its own, below all others.
             rows = [(-1 - place * 1_000_003 - number, ids.tobytes(), np.where(valid, sizes, 0).tobytes())]
@@ -131,30 +139,35 @@ def _shared_tokens(documents: DataFrame, bits: int, width: int, percent: int) ->
                  *[pa.array([r[i] for r in rows], pa.binary()) for i in (1, 2)]], names=["unit", "range", "own", "owners"])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out: dict[str, list] = {"unit": [], "head": [], "tokens": [], "owners": [], "counts": []}
-            for row in batch.to_pylist():
-                head = row["range"] < 0
+        known_range, keys, counts = None, np.empty(0, np.uint32), np.empty(0, np.uint32)
+        for rows in (batch.slice(i, UNPACKED) for batch in batches for i in range(0, batch.num_rows, UNPACKED)):
+            out: dict[str, list] = {"unit": [], "range": [], "tokens": [], "owners": [], "counts": []}
+            for row in rows.to_pylist():
                 tokens, owners, found = row["own"], row["owners"], b""
-                if not head:
-                    own, keys = (np.frombuffer(row[c] or b"", dtype=np.uint32) for c in ("own", "keys"))
-                    if not len(keys):
+                if not row["unit"]:  # what is known of a range comes before the questions
+                    known_range, keys, counts = row["range"], *(np.frombuffer(part, dtype=np.uint32) for part in (tokens, owners))
+                    continue
+                if row["range"] >= 0:
+                    if row["range"] != known_range or not len(keys):
                         continue
+                    own = np.frombuffer(tokens, dtype=np.uint32)
                     at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
                     known = keys[at] == own
-                    tokens = (own[known].astype(np.uint64) | np.uint64(row["range"] << 32)).tobytes()
+                    tokens, found = own[known].tobytes(), counts[at[known]].tobytes()
                     owners = np.frombuffer(owners, dtype=np.uint16)[known].tobytes()
-                    found = np.frombuffer(row["counts"], dtype=np.uint32)[at[known]].tobytes()
-                for name, value in zip(out, (row["unit"], head, tokens, owners, found), strict=True):
+                for name, value in zip(out, (row["unit"], row["range"], tokens, owners, found), strict=True):
                     out[name].append(value)
             yield pa.RecordBatch.from_pydict(out, schema=answered)
 
     def gather(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        head = next(r for r in rows if r["head"])
+        head = next(r for r in rows if r["range"] < 0)
+        rows = [r for r in rows if r["range"] >= 0]
         ids, sizes = np.frombuffer(head["tokens"], dtype=np.int64), np.frombuffer(head["owners"], dtype=np.int64)
-        parts = {c: np.frombuffer(b"".join(r[c] for r in rows if not r["head"]), dtype=kind)
-                 for c, kind in (("tokens", np.uint64), ("owners", np.uint16), ("counts", np.uint32))}
+        parts = {c: np.frombuffer(b"".join(r[c] for r in rows), dtype=kind)
+                 for c, kind in (("tokens", np.uint32), ("owners", np.uint16), ("counts", np.uint32))}
+        ranges = np.repeat(np.array([r["range"] for r in rows], dtype=np.uint64), [len(r["owners"]) // 2 for r in rows])
+        parts["tokens"] = parts["tokens"] | ranges << np.uint64(32)
         enough = (np.bincount(parts["owners"], minlength=len(ids)) >= _need(sizes, percent)) & (sizes > 0)
         keep = enough[parts["owners"]]
         owners, tokens, counts = (parts[c][keep] for c in ("owners", "tokens", "counts"))
@@ -165,12 +178,14 @@ def _shared_tokens(documents: DataFrame, bits: int, width: int, percent: int) ->
         return pa.table({"doc_id": pa.array(ids[docs]), "n": pa.array(sizes[docs]),
                          "tokens": pa.array(pack(tokens), pa.binary()), "counts": pa.array(pack(counts), pa.binary())})
 
-    answered = pa.schema([("unit", pa.string()), ("head", pa.bool_()), ("tokens", pa.binary()), ("owners", pa.binary()),
+    answered = pa.schema([("unit", pa.string()), ("range", pa.int64()), ("tokens", pa.binary()), ("owners", pa.binary()),
                           ("counts", pa.binary())])
     asked = documents.select("doc_id", "text").mapInArrow(ask, "unit string, range long, own binary, owners binary")
+    known = _shared_keys(documents, bits, width).select(
+        F.lit("").alias("unit"), "range", F.col("keys").alias("own"), F.col("counts").alias("owners"))
     return (
-        asked.join(_shared_keys(documents, bits, width), "range", "left")
-        .mapInArrow(answer, "unit string, head boolean, tokens binary, owners binary, counts binary")
+        known.unionByName(asked).repartition("range").sortWithinPartitions("range", "unit")
+        .mapInArrow(answer, "unit string, range long, tokens binary, owners binary, counts binary")
         .groupBy("unit").applyInArrow(gather, "doc_id long, n long, tokens binary, counts binary")
     )
 
@@ -198,7 +213,7 @@ def _candidates(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _families(candidates: DataFrame, percent: int) -> DataFrame:
     """Add the column family: linked documents are in the same one, as they share prefix tokens under every order."""
-    def prefixes(factor: int):
+    def prefixes(exact: bool, factor: int):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows = batch.to_pylist()
@@ -206,7 +221,8 @@ def _families(candidates: DataFrame, percent: int) -> DataFrame:
                 for row in rows:
                     tokens, counts = (np.frombuffer(row[c], dtype=k) for c, k in (("tokens", np.uint64), ("counts", np.uint32)))
                     length = row["n"] - _need(row["n"], percent) + 1 - row["own"]
-                    chosen.append(tokens[np.lexsort((tokens * np.uint64(factor), counts))[:length]].view(np.int64))
+                    ranks = counts if exact else np.log2(counts).astype(np.int64)
+                    chosen.append(tokens[np.lexsort((tokens * np.uint64(factor), ranks))[:length]].view(np.int64))
                 sizes = [len(c) for c in chosen]
                 columns = [np.repeat(np.array([r[c] for r in rows], dtype=np.int64), sizes) for c in ("family", "doc_id", "own")]
                 yield pa.RecordBatch.from_arrays(
@@ -215,8 +231,8 @@ def _families(candidates: DataFrame, percent: int) -> DataFrame:
         return run
 
     result = candidates.withColumn("family", F.lit(0).cast("long"))
-    for factor in ORDERS:
-        index = result.mapInArrow(prefixes(factor), "family long, doc_id long, own long, token long")
+    for order in ORDERS:
+        index = result.mapInArrow(prefixes(*order), "family long, doc_id long, own long, token long")
         # The document with the fewest shingles of its own stands for all that share a token with it.
         leaders = index.groupBy("family", "token").agg(F.min(F.struct("own", "doc_id")).alias("lead"), F.count("*").alias("size"))
         edges = index.join(leaders.filter("size > 1"), ["family", "token"]).select(
