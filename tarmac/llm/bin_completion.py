@@ -2,8 +2,9 @@
 
 Documents are cut only where they are longer than a sequence.  What the packing needs to know of all pieces is how many
 there are of each length, a table no longer than a sequence.  From it, branch and bound completes one sequence after the
-other around the longest piece left, and applies each filling as often as the counts allow.  Spark then deals the pieces,
-put in order of length, to the places of these fillings.
+other around the longest piece left, and applies each filling as often as the counts allow.  The last sequences, where
+what is left over gathers, are then searched together for a packing that needs fewer of them.  Spark deals the pieces, put
+in order of length, to the places of these fillings.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ CAPACITY = 2048
 END_ID = 0
 #: Fillings tried for one sequence before the best one found so far is taken.
 MAX_TRIALS = 2000
+#: Last sequences that are packed anew together, and pieces placed in that search before it gives up.
+LAST_SEQUENCES, LAST_TRIALS = 12, 200_000
 
 #: How the vocabulary's tokenizer splits a text before it looks for tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -118,6 +121,48 @@ def best_filling(counts: np.ndarray, room: int) -> list[int]:
     return best
 
 
+def packed_into(pieces: list[int], sequences: int, capacity: int) -> list[list[int]] | None:
+    """The pieces in so many sequences, or None if there is no way or LAST_TRIALS do not find one.
+
+    Branches over the fillings around the longest piece left.  A branch ends when its sequences waste more than all may
+    together; a filling that has room for one more piece is dominated by the one that takes it.
+    """
+    trials = 0
+
+    def fillings(left: list[int], start: int, room: int, waste: int) -> Iterator[list[int]]:
+        """Places in ``left`` of pieces that fill the room up to the waste."""
+        nonlocal trials
+        tried = 0
+        if room - sum(left[start:]) > waste:
+            return
+        for i in range(start, len(left)):
+            if left[i] <= room and left[i] != tried and trials < LAST_TRIALS:
+                trials, tried = trials + 1, left[i]
+                for others in fillings(left, i + 1, room - left[i], waste):
+                    yield [i, *others]
+        if room <= waste:
+            yield []
+
+    def search(left: list[int], sequences: int, waste: int) -> list[list[int]] | None:
+        if not left:
+            return []
+        if waste < 0 or not sequences:
+            return None
+        longest, others = left[0], left[1:]
+        for chosen in fillings(others, 0, capacity - longest, waste):
+            filling = [longest, *[others[i] for i in chosen]]
+            rest = [length for i, length in enumerate(others) if i not in chosen]
+            free = capacity - sum(filling)
+            if rest and rest[-1] <= free:
+                continue
+            found = search(rest, sequences - 1, waste - free)
+            if found is not None:
+                return [filling, *found]
+        return None
+
+    return search(sorted(pieces, reverse=True), sequences, sequences * capacity - sum(pieces))
+
+
 def plan_fillings(counts: np.ndarray, capacity: int = CAPACITY) -> list[tuple[list[int], int]]:
     """Fillings (lengths) and how often each is used, until every counted piece has its place."""
     left, plan = counts.copy(), []
@@ -130,7 +175,16 @@ def plan_fillings(counts: np.ndarray, capacity: int = CAPACITY) -> list[tuple[li
         times = int((left[lengths] // uses).min())
         left[lengths] -= uses * times
         plan.append((filling, times))
-    return plan
+    last: list[list[int]] = []
+    while plan and len(last) < LAST_SEQUENCES:
+        filling, times = plan.pop()
+        taken = min(times, LAST_SEQUENCES - len(last))
+        last += [filling] * taken
+        if taken < times:
+            plan.append((filling, times - taken))
+    while last and (fewer := packed_into([piece for filling in last for piece in filling], len(last) - 1, capacity)):
+        last = fewer
+    return plan + [(filling, 1) for filling in last]
 
 
 def _places(plan: list[tuple[list[int], int]], counts: np.ndarray) -> np.ndarray:

@@ -119,6 +119,52 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert pareto_mix.mix(documents.limit(0)).count() == 0
 
 
+def test_mix_includes_documents_by_their_chances(spark):
+    draw = random.Random(2)
+    rows = [(i, "x " * size, source, 1, 2, 3) for i, (size, source) in enumerate(
+        (draw.choice([20, 300, 2000]), draw.choice("aab")) for _ in range(6000))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, of int, chance int, row int")
+    mixed = pareto_mix.mix(documents).drop("text").collect()
+    assert {(r["of"], r.chance, r.row) for r in mixed} == {(1, 2, 3)}
+    favour = lambda size: size / (size + pareto_mix.HALF_FAVOURED)
+    for source in "ab":
+        own = [r for r in mixed if r.source == source]
+        words = sum(r["size"] for r in own)
+        mean = sum(r["size"] * favour(r["size"]) for r in own) / words
+        certain, chance = divmod(own[0].target / words, 1)
+        for size in (20, 300, 2000):
+            extra = np.mean([r.copies - certain for r in own if r["size"] == size])
+            assert extra == pytest.approx(chance + min(chance, 1 - chance) * (favour(size) - mean), abs=0.08)
+
+
+def _fewest(pieces, capacity):
+    """Fewest sequences for the pieces, by trying every place for each."""
+    best = len(pieces)
+
+    def place(left, loads):
+        nonlocal best
+        if len(loads) < best and not left:
+            best = len(loads)
+        for i in range(len(loads) if left else 0):
+            if loads[i] + left[0] <= capacity:
+                place(left[1:], [*loads[:i], loads[i] + left[0], *loads[i + 1:]])
+        if left and len(loads) + 1 < best:
+            place(left[1:], [*loads, left[0]])
+
+    place(pieces, [])
+    return best
+
+
+def test_packing_needs_as_few_sequences_as_brute_force():
+    draw = random.Random(3)
+    cases = [[27, 24, 22, 17, 12, 10, 4, 3, 1], []] + [[draw.randint(1, 40) for _ in range(draw.randint(1, 8))] for _ in range(150)]
+    for pieces in cases:
+        plan = bin_completion.plan_fillings(np.bincount(pieces, minlength=41).astype(np.int64), 40)
+        assert sorted(p for filling, times in plan for _ in range(times) for p in filling) == sorted(pieces)
+        assert all(sum(filling) <= 40 for filling, _ in plan)
+        assert sum(times for _, times in plan) == _fewest(pieces, 40)
+
+
 def test_packing_is_an_exact_round_trip(spark, texts):
     import os
 
@@ -198,5 +244,5 @@ def test_network_learns_from_the_end_of_a_long_text():
     probe = [turns[:200].astype(np.int32)]
     assert gru.score_texts(learned, probe, 0)[0] > gru.score_texts(weights, probe, 0)[0] + 200
     lead, laid = gru.in_stretches([long, *short], 0)
-    assert (np.bincount(laid.ravel()) >= np.bincount(np.concatenate([long, *short]))).all() and laid.size < len(long) + 200 * 41 + 64
+    assert (np.bincount(laid.ravel()) >= np.bincount(np.concatenate([long, *short]))).all() and laid.size < len(long) + 200 * 41 + gru.LANES
     assert (lead[:, 0] == 0).all()
