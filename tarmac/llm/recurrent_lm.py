@@ -14,12 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm import gru
+from tarmac.llm.batches import text_slices
 from tarmac.llm.shingles import span_hashes, text_blocks, word_spans
 from tarmac.sources.store import ensure_checkpoint_dir
 
@@ -150,7 +150,7 @@ def train_network(texts: DataFrame, words: Vocabulary) -> dict[str, np.ndarray]:
         return pa.table({"n": [len(packed)], "weights": [mean.astype(np.float32).tobytes()]})
 
     for round_ in range(TRAINING_ROUNDS):
-        learn = learner(gru.pack(weights), 0.012 / (1 + round_))
+        learn = learner(gru.pack(weights), 0.02 / (1 + round_))
         parts = dealt.filter(F.col("round") == round_).groupBy("replica").applyInArrow(learn, "part int, weights binary") \
             .groupBy("part").applyInArrow(add, "n long, weights binary").collect()  # 32 rows at most
         if parts:
@@ -159,16 +159,6 @@ def train_network(texts: DataFrame, words: Vocabulary) -> dict[str, np.ndarray]:
     return weights
 
 
-def _slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    ends = np.cumsum(np.asarray(pa.compute.binary_length(texts).fill_null(0), dtype=np.int64))
-    first = 0
-    while first < len(texts):
-        before = ends[first - 1] if first else 0
-        last = max(int(np.searchsorted(ends, before + SLICE_BYTES, side="right")), first + 1)
-        yield first, texts[first:last]
-        first = last
-
-
 def score_documents(documents: DataFrame, learn_from: DataFrame) -> DataFrame:
     """Log10 probabilities of every whole text under the model and under plain word frequencies.
 
@@ -187,7 +177,7 @@ def score_documents(documents: DataFrame, learn_from: DataFrame) -> DataFrame:
         spread = np.log10(words.total + words.distinct + 1)
         in_ending = np.log10(words.ending_sizes)
         for batch in batches:
-            for first, texts in _slices(batch.column(1)):
+            for first, texts in text_slices(batch.column(1), SLICE_BYTES):
                 keys = word_keys(texts)
                 sizes = np.array([len(k) for k in keys])
                 joined, owners = np.concatenate([np.empty(0, np.uint64), *keys]), np.repeat(np.arange(len(keys)), sizes)
