@@ -28,7 +28,7 @@ HELD_WORDS = 1 << 18
 #: Network training: words that one replica reads in a round, and rounds.  The number of replicas grows with the corpus.
 REPLICA_WORDS, TRAINING_ROUNDS = 250_000, 3
 #: Bytes of text scored at once.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 #: Token that ends every text.
 END = 0
 
