@@ -7,11 +7,12 @@ own `change_ts` until the next version's, and the last one stays open.
 
 Skew.  A single flight can carry a large share of the feed (a faulty sender
 that resends one flight continuously).  A window partitioned by flight alone
-would put that whole flight into one task.  Versions are therefore numbered
-inside (flight, time chunk) window partitions, and a small per-chunk summary
-(one row per flight and chunk) supplies the previous version and next start
-across chunk borders.  Ordering by (chunk, change_ts, seq) equals ordering by
-(change_ts, seq) because the chunk is a monotone function of change_ts.
+would put that whole flight into one task.  Versions of such busy flights are
+therefore numbered inside (flight, time chunk) window partitions, and a small
+per-chunk summary (one row per busy flight and chunk) supplies the previous
+version and next start across chunk borders.  Ordering by (chunk, change_ts,
+seq) equals ordering by (change_ts, seq) because the chunk is a monotone
+function of change_ts.  All other flights are one chunk each.
 """
 
 from __future__ import annotations
@@ -32,50 +33,67 @@ HISTORY_COLUMNS = (
 LIVE_COLUMNS = ["flight_id"] + SNAPSHOT_COLUMNS + ["last_update_ts"]
 
 DEFAULT_CHUNK_HOURS = 24
+# Rows from which a flight is dealt to several tasks by time chunk.
+BUSY_ROWS = 100_000
 
 
 def _chunk(ts: Column, chunk_hours: int) -> Column:
     return F.floor(epoch_hours(ts) / F.lit(chunk_hours)).cast("long")
 
 
-def flight_versions(changes: DataFrame, chunk_hours: int = DEFAULT_CHUNK_HOURS) -> DataFrame:
-    """Distinct changes with their neighbours in (change_ts, seq) order.
+def _with_neighbours(changes: DataFrame, chunk_hours: int, busy_rows: int, stored: str | None = None) -> DataFrame:
+    """Distinct changes with `_prev` and `_next`, structs of their neighbours in (change_ts, seq) order.
 
-    Adds `_prev` (struct of the previous version's tracked columns, NULL for a
-    flight's first version) and `valid_to` (next version's change_ts, NULL for
-    the open version).  The rows are shuffled once, on (flight_id, chunk),
-    for replay removal, the window and the join that stitches chunks together.
-    The chunk summary (first change time and last tracked values per flight
-    and chunk) is aggregated map-side from the input before its own small
-    shuffle, so it moves about one row per flight, chunk and task; replays do
-    not change a minimum or maximum.
+    `_prev` holds the previous version's tracked columns, `_next` the next one's change_ts.  `stored` names a boolean
+    column that both hold too; of copies that differ in it, the one where it is true stays.
+
+    The rows are shuffled once, on (flight_id, chunk), for replay removal, the window and the join that stitches the
+    chunks of busy flights together.  There are at most as many busy flights as `busy_rows` fits into the feed, so they
+    are broadcast, and only their rows are summarised by chunk.  Replays do not change a minimum or maximum.
     """
-    tracked = F.struct(*[F.col(c) for c in TRACKED_COLUMNS])
-    keyed = changes.filter(F.col("flight_id").isNotNull()).withColumn(
-        "_chunk", F.coalesce(_chunk(F.col("change_ts"), chunk_hours), F.lit(-1).cast("long")))
-    c = keyed.repartition("flight_id", "_chunk").dropDuplicates(["flight_id", "_chunk", "seq"])
+    marks = [stored] if stored else []
+    known = changes.filter(F.col("flight_id").isNotNull())
+    busy = known.groupBy("flight_id").agg(F.count("*").alias("_rows")).filter(F.col("_rows") > busy_rows).select(
+        "flight_id", F.lit(True).alias("_busy"))
+    keyed = known.join(F.broadcast(busy), "flight_id", "left").withColumn(
+        "_chunk", F.when(F.col("_busy"), F.coalesce(_chunk(F.col("change_ts"), chunk_hours), F.lit(-1).cast("long"))))
+    c = keyed.drop("_busy").repartition("flight_id", "_chunk")
+    if stored:
+        copies = Window.partitionBy("flight_id", "_chunk", "seq").orderBy(F.desc(stored))
+        c = c.withColumn("_copy", F.row_number().over(copies)).filter("_copy = 1").drop("_copy")
+    else:
+        c = c.dropDuplicates(["flight_id", "_chunk", "seq"])
     w = Window.partitionBy("flight_id", "_chunk").orderBy("change_ts", "seq")
-    c = c.withColumn("_prev_in", F.lag(tracked).over(w)).withColumn("_next_in", F.lead("change_ts").over(w))
+    c = (c.withColumn("_prev_in", F.lag(F.struct(*TRACKED_COLUMNS, *marks)).over(w))
+         .withColumn("_next_in", F.lead(F.struct("change_ts", *marks)).over(w)))
 
-    summary = keyed.groupBy("flight_id", "_chunk").agg(
-        F.min("change_ts").alias("_first_ts"),
-        F.max(F.struct("change_ts", "seq", *TRACKED_COLUMNS)).alias("_last"),
+    summary = keyed.filter("_busy").groupBy("flight_id", "_chunk").agg(
+        F.min(F.struct("change_ts", "seq", *[(~F.col(m)).alias("_added") for m in marks])).alias("_first"),
+        F.max(F.struct("change_ts", "seq", *marks, *TRACKED_COLUMNS)).alias("_last"),
     )
     ws = Window.partitionBy("flight_id").orderBy("_chunk")
-    last_tracked = F.struct(*[F.col(f"_last.{c}").alias(c) for c in TRACKED_COLUMNS])
-    summary = summary.select(
-        "flight_id", "_chunk",
-        F.lag(last_tracked).over(ws).alias("_prev_chunk"),
-        F.lead("_first_ts").over(ws).alias("_next_chunk"),
-    )
+    last = F.struct(*[F.col(f"_last.{c}").alias(c) for c in [*TRACKED_COLUMNS, *marks]])
+    first = F.struct(F.col("_first.change_ts").alias("change_ts"), *[(~F.col("_first._added")).alias(m) for m in marks])
+    summary = summary.select("flight_id", "_chunk", F.lag(last).over(ws).alias("_prev_chunk"),
+                             F.lead(first).over(ws).alias("_next_chunk"))
     return (
         c.join(summary, ["flight_id", "_chunk"], "left")
         .withColumn("_prev", F.coalesce("_prev_in", "_prev_chunk"))
-        .withColumn("valid_to", F.coalesce("_next_in", "_next_chunk"))
+        .withColumn("_next", F.coalesce("_next_in", "_next_chunk"))
         .drop("_prev_in", "_prev_chunk", "_next_in", "_next_chunk", "_chunk")
     )
 
 
+def flight_versions(changes: DataFrame, chunk_hours: int = DEFAULT_CHUNK_HOURS, busy_rows: int = BUSY_ROWS) -> DataFrame:
+    """Distinct changes with their neighbours in (change_ts, seq) order.
+
+    Adds `_prev` (struct of the previous version's tracked columns, NULL for a
+    flight's first version) and `valid_to` (next version's change_ts, NULL for
+    the open version).
+    """
+    return _with_neighbours(changes, chunk_hours, busy_rows).withColumn("valid_to", F.col("_next.change_ts")).drop("_next")
+
+
 def change_reason(prev: str = "_prev") -> Column:
     """Label of a version against the previous one; first match wins."""
     label = F.when(F.col(prev).isNull(), F.lit("INSERT"))
@@ -84,9 +102,9 @@ def change_reason(prev: str = "_prev") -> Column:
     return label.otherwise(F.lit("OTHER_UPDATE"))
 
 
-def flight_history(changes: DataFrame, chunk_hours: int = DEFAULT_CHUNK_HOURS) -> DataFrame:
+def flight_history(changes: DataFrame, chunk_hours: int = DEFAULT_CHUNK_HOURS, busy_rows: int = BUSY_ROWS) -> DataFrame:
     """Full type-2 history: one row per distinct (flight_id, seq)."""
-    v = flight_versions(changes, chunk_hours)
+    v = flight_versions(changes, chunk_hours, busy_rows)
     return v.select(
         "flight_id", "seq", *SNAPSHOT_COLUMNS,
         F.col("change_ts").alias("valid_from"),
@@ -96,19 +114,35 @@ def flight_history(changes: DataFrame, chunk_hours: int = DEFAULT_CHUNK_HOURS) -
     )
 
 
+def merged_history(history: DataFrame, changes: DataFrame, chunk_hours: int = DEFAULT_CHUNK_HOURS,
+                   busy_rows: int = BUSY_ROWS) -> DataFrame:
+    """`history` with `changes` folded in; changes it already holds add nothing.
+
+    A stored version gets a new label only if a new change now precedes it, and a new end only if one follows it.  So
+    `history` may lack versions, as long as it has the stored neighbours of every new change.
+    """
+    columns = ["flight_id", *SNAPSHOT_COLUMNS, "change_ts", "seq", "changed_by"]
+    rows = history.withColumnRenamed("valid_from", "change_ts").select(
+        *columns, "valid_to", "change_reason", F.lit(True).alias("_stored"))
+    rows = rows.unionByName(changes.select(*columns, F.lit(False).alias("_stored")), allowMissingColumns=True)
+    v = _with_neighbours(rows, chunk_hours, busy_rows, "_stored")
+    same_label = F.col("_stored") & F.coalesce("_prev._stored", F.lit(True))
+    same_end = F.col("_stored") & F.coalesce("_next._stored", F.lit(True))
+    return v.select(
+        "flight_id", "seq", *SNAPSHOT_COLUMNS,
+        F.col("change_ts").alias("valid_from"),
+        F.when(same_end, F.col("valid_to")).otherwise(F.col("_next.change_ts")).alias("valid_to"),
+        F.when(same_label, F.col("change_reason")).otherwise(change_reason()).alias("change_reason"),
+        "changed_by",
+    )
+
+
 def change_labels(changes: DataFrame, chunk_hours: int = DEFAULT_CHUNK_HOURS) -> DataFrame:
     """Why each distinct change was recorded."""
     v = flight_versions(changes, chunk_hours)
     return v.select("flight_id", "seq", "change_ts", change_reason().alias("change_reason"))
 
 
-def history_as_changes(history: DataFrame) -> DataFrame:
-    """Turn stored versions back into change-feed rows."""
-    return history.select(
-        "flight_id", *SNAPSHOT_COLUMNS, F.col("valid_from").alias("change_ts"), "seq", "changed_by"
-    )
-
-
 def live_state(changes: DataFrame) -> DataFrame:
     """Latest version of each flight; a late row never replaces a newer change.
 

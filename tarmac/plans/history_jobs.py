@@ -15,7 +15,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType, Tim
 
 from tarmac.operators import history as H
 from tarmac.sources.schemas import SCHEMAS
-from tarmac.sources.store import Store, data_store
+from tarmac.sources.store import Store, data_store, ensure_checkpoint_dir
 from tarmac.sources.tables import read_table
 
 HISTORY_TABLE = "flight_history"
@@ -181,20 +181,17 @@ def build_history(store: Store, changes: DataFrame, name: str = HISTORY_TABLE) -
 def merge_history(store: Store, batch: DataFrame, name: str = HISTORY_TABLE) -> None:
     """Fold `batch` into stored history, rewriting only what the batch changes.
 
-    Changes already stored (replays) are dropped first, so replaying a batch
-    is a no-op.  For each flight with new changes, only the suffix of its
-    history from the version preceding its earliest new change is rebuilt:
-    that version gets its new `valid_to`, later ones their new neighbours and
-    labels, and earlier versions are untouched (a flight with a long history
-    is not rebuilt whole).  The (op_date, change_month) partitions holding the
-    old or new suffix rows are recomputed, other rows in them copied, and
-    published together: readers see all of the merge or nothing of it.
+    Changes already stored (replays) add nothing, so replaying a batch is a
+    no-op.  Keys and times alone tell which changes are new and which stored
+    versions they may touch: those of a flight from the version preceding its
+    earliest new change.  Only the (op_date, change_month) partitions holding
+    these versions or new changes are read whole, merged and published
+    together: readers see all of the merge or nothing of it.
     """
     if not store.exists(name):
         build_history(store, batch, name)
         return
-    feed_cols = ["flight_id"] + H.SNAPSHOT_COLUMNS + ["change_ts", "seq", "changed_by"]
-    feed = batch.select(*feed_cols).dropDuplicates(["seq"])
+    feed = batch.filter(F.col("flight_id").isNotNull())
     touched = feed.select("flight_id").distinct()
 
     # The op_dates holding any version of a touched flight, looked up in the small flight
@@ -218,26 +215,28 @@ def merge_history(store: Store, batch: DataFrame, name: str = HISTORY_TABLE) ->
     if None in dates:
         in_dates = in_dates | F.col("op_date").isNull()
     history = store.read(name, STORED_HISTORY_SCHEMA).filter(in_dates)
-    stored = history.join(touched, "flight_id", "left_semi")
-    new = feed.join(stored.select("flight_id", "seq"), ["flight_id", "seq"], "left_anti")
-    start = new.groupBy("flight_id").agg(F.min(F.struct("change_ts", "seq")).alias("_t0"))
-    before_start = F.struct("valid_from", "seq") < F.col("_t0")
-    suffix = stored.join(start, "flight_id").filter(
-        ~before_start | F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("_t0.change_ts")))
-    rebuilt = H.flight_history(H.history_as_changes(suffix).unionByName(new))
-    # Versions before the earliest new change keep the label they were stored with.
-    kept_label = suffix.select("flight_id", "seq", "_t0", F.col("change_reason").alias("_stored_reason"))
-    rebuilt = rebuilt.join(kept_label, ["flight_id", "seq"], "left").withColumn(
-        "change_reason",
-        F.when(F.struct("valid_from", "seq") < F.col("_t0"), F.col("_stored_reason")).otherwise(F.col("change_reason")),
-    )
-    affected = (suffix.select(*HISTORY_PARTITIONS)
-                .unionByName(new.select("op_date", _change_month("change_ts"))).distinct())
-    same_partition = [F.col(f"h.{c}").eqNullSafe(F.col(f"a.{c}")) for c in HISTORY_PARTITIONS]
-    kept = (history.alias("h").join(affected.alias("a"), same_partition, "left_semi")
-            .join(suffix.select("flight_id", "seq"), ["flight_id", "seq"], "left_anti"))
-    merged = kept.select(*H.HISTORY_COLUMNS).unionByName(rebuilt.select(*H.HISTORY_COLUMNS))
-    store.replace_partitions(_stored_layout(merged), name, HISTORY_PARTITIONS)
+    feed = feed.withColumn("change_month", _change_month("change_ts"))
+
+    # One row per flight with new changes: the earliest one, and the partitions of all.
+    ensure_checkpoint_dir(store.spark)
+    new = (feed.select("flight_id", "seq", "change_ts", *HISTORY_PARTITIONS)
+           .join(history.select("flight_id", "seq"), ["flight_id", "seq"], "left_anti")
+           .groupBy("flight_id").agg(F.min(F.struct("change_ts", "seq")).alias("_t0"),
+                                     F.collect_set(F.struct(*HISTORY_PARTITIONS)).alias("_places"))).checkpoint()
+    suffix = (history.select("flight_id", "seq", "valid_from", "valid_to", *HISTORY_PARTITIONS)
+              .join(new.select("flight_id", "_t0"), "flight_id")
+              .filter((F.struct("valid_from", "seq") >= F.col("_t0")) | F.col("valid_to").isNull()
+                      | (F.col("valid_to") >= F.col("_t0.change_ts"))))
+    # As many rows as the table has partition folders at most.
+    affected = F.broadcast(suffix.select(*HISTORY_PARTITIONS).union(
+        new.select(F.explode("_places").alias("_place")).select("_place.*")).distinct().checkpoint())
+
+    def in_affected(rows: DataFrame) -> DataFrame:
+        same_partition = [F.col(f"r.{c}").eqNullSafe(F.col(f"a.{c}")) for c in HISTORY_PARTITIONS]
+        return rows.alias("r").join(affected.alias("a"), same_partition, "left_semi")
+
+    store.replace_partitions(_stored_layout(H.merged_history(in_affected(history), in_affected(feed))), name,
+                             HISTORY_PARTITIONS)
 
 
 # -- registered jobs -----------------------------------------------------------

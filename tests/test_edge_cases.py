@@ -78,7 +78,7 @@ def test_chunked_history_equals_single_window(spark):
     rows = [(7, ts(0) + dt.timedelta(minutes=37 * i), i, ts(10) + dt.timedelta(minutes=i % 5), "S", None)
             for i in range(1, 200)]
     df = feed(spark, rows)
-    fine = {r.seq: (r.valid_to, r.change_reason) for r in H.flight_history(df, chunk_hours=1).collect()}
+    fine = {r.seq: (r.valid_to, r.change_reason) for r in H.flight_history(df, chunk_hours=1, busy_rows=0).collect()}
     coarse = {r.seq: (r.valid_to, r.change_reason) for r in H.flight_history(df, chunk_hours=10_000).collect()}
     assert fine == coarse
 

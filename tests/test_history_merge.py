@@ -1,6 +1,7 @@
 """History merges equal a full rebuild, including a store that predates the flight directory."""
 
 import os
+import re
 import tempfile
 
 import pytest
@@ -51,6 +52,38 @@ def test_a_merge_stopped_before_publishing_changes_nothing_and_can_be_repeated(s
     assert sorted(rows_of_spark(HJ.read_history(store, "h")), key=repr) == expected
 
 
+def test_merge_moves_whole_rows_twice(spark, data_root, monkeypatch):
+    """Once to their flights and once to their partitions; keys and times do for the rest."""
+    changes = read_table(spark, os.path.join(data_root, "odd"), "flight_changes")
+    cut = changes.agg(F.percentile_approx("seq", 0.5)).first()[0]
+    store = Store(spark, tempfile.mkdtemp(prefix="tarmac-merge-"))
+    HJ.build_history(store, changes.filter(F.col("seq") < cut), "h")
+    replace, plans = store.replace_partitions, []
+
+    def note_plan(df, name, partition_by):
+        mode = spark.sparkContext._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        plans.append(df._jdf.queryExecution().explainString(mode))
+        replace(df, name, partition_by)
+
+    monkeypatch.setattr(store, "replace_partitions", note_plan)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as on tables too large to broadcast
+    try:
+        HJ.merge_history(store, changes.filter(F.col("seq") >= cut), "h")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\]]*changed_by", plans[-1])) == 2
+
+
+@pytest.mark.parametrize("busy_rows", [0, H.BUSY_ROWS])
+def test_merged_history_equals_full_build_in_chunks_and_whole(spark, data_root, busy_rows):
+    changes = read_table(spark, os.path.join(data_root, "odd"), "flight_changes")
+    early, late = (changes.filter(F.col("seq") % 3 == 0), changes.filter(F.col("seq") % 2 == 0))  # a third overlaps
+    merged = H.merged_history(H.flight_history(early), late, busy_rows=busy_rows)
+    expected = H.flight_history(early.unionByName(late)).select(*H.HISTORY_COLUMNS)
+    assert sorted(rows_of_spark(merged.select(*H.HISTORY_COLUMNS)), key=repr) == sorted(rows_of_spark(expected), key=repr)
+
+
 def test_integrity_check_counts_every_broken_law(spark):
     """Two flights made up for the test: one with two open versions and a gap, one with a repeated, reversed version."""
     rows = spark.sql("""
