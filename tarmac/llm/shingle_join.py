@@ -5,10 +5,12 @@ m - ceil(t m) + 1 tokens, whatever order all tokens are put in.  Orders that put
 everything: a token that no other text has fills a place in the prefix and can't be shared.  The join therefore
 
 1. gives equal sets one representative,
-2. counts in how many documents each shingle occurs, and finds each text's shingles that other texts have,
-3. drops every text whose own shingles alone fill its prefix,
-4. deals the rest into families that hang together by shared prefix tokens, under one order after the other,
-5. compares texts within a family and returns the components of the links.
+2. drops texts that share too few of their first shingles in the order of their hashes, so that most texts send only a
+   quarter of their shingles anywhere,
+3. counts in how many of the other documents each shingle occurs, and finds each text's shingles that other texts have,
+4. drops every text whose own shingles alone fill its prefix,
+5. deals the rest into families that hang together by shared prefix tokens, under one order after the other,
+6. compares texts within a family and returns the components of the links.
 
 Shingle hashes travel packed in arrays, one row per run of documents and hash range, so the work of a task is bounded by
 the size of a run or a range and not by how often a shingle occurs.  What is known of a range is read once, ahead of all
@@ -56,6 +58,25 @@ def _need(n: np.ndarray | int, percent: int) -> np.ndarray | int:
     return -(-percent * n // 100)
 
 
+def _first(n: np.ndarray | int, percent: int) -> np.ndarray | int:
+    """Length of the start of a set of n ordered tokens that holds at least a tenth of those it shares with a linked set."""
+    need = _need(n, percent)
+    return n - need + np.maximum(need // 10, np.minimum(n, 1))
+
+
+def _need_in_first(n: np.ndarray | int, percent: int) -> np.ndarray | int:
+    """Tokens that the start of a set of n must share with the start of any set it links with.
+
+    Both starts hold a tenth of what their own set needs, and a linked set has at least as many tokens as this one needs.
+    """
+    return np.maximum(_need(_need(n, percent), percent) // 10, 1)
+
+
+def _sets(texts: pa.Array, width: int, percent: int, starts: bool) -> list[np.ndarray]:
+    """Sorted shingle hashes of each text, or only the start of each set."""
+    return [s[:_first(len(s), percent)].copy() if starts else s for s in shingle_hashes(texts, width)]
+
+
 def profiles(documents: DataFrame, width: int = WIDTH) -> DataFrame:
     """doc_id, n_shingles and a digest of the shingle set (null for an empty set) of every row."""
     added = StructType([StructField("n_shingles", LongType()), StructField("digest", BinaryType())])
@@ -83,13 +104,13 @@ def _keys(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(32 - bits)).astype(np.uint32)
 
 
-def _shared_keys(documents: DataFrame, bits: int, width: int) -> DataFrame:
+def _shared_keys(documents: DataFrame, bits: int, width: int, percent: int, starts: bool) -> DataFrame:
     """Keys that occur in more than one document, with the number of documents: range, keys, counts (packed)."""
     names = ["range", "keys", "counts"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in (part for batch in batches for part in text_slices(batch.column(0), RUN_BYTES)):
-            hashes = np.concatenate([np.empty(0, np.uint64), *shingle_hashes(texts, width)])
+            hashes = np.concatenate([np.empty(0, np.uint64), *_sets(texts, width, percent, starts)])
             hashes.sort()
             rows = [(top, *np.unique(_keys(hashes[part], bits), return_counts=True)) for top, part in _ranges(hashes, bits)]
             yield pa.RecordBatch.from_arrays(
@@ -110,12 +131,15 @@ def _shared_keys(documents: DataFrame, bits: int, width: int) -> DataFrame:
     return documents.select("text").mapInArrow(count, schema).groupBy("range").applyInArrow(total, schema)
 
 
-def _shared_tokens(documents: DataFrame, bits: int, width: int, percent: int) -> DataFrame:
+def _shared_tokens(documents: DataFrame, bits: int, width: int, percent: int, starts: bool = False) -> DataFrame:
     """Each document's shingles that occur in other documents, if they are enough for a link.
 
     Columns doc_id, n, tokens, counts (packed; in how many documents each occurs).  Runs of documents send their
-    shingles to the hash ranges and gather what the ranges know of them.
+    shingles to the hash ranges and gather what the ranges know of them.  With ``starts`` only the starts of the sets are
+    compared; tokens and counts are then empty.
     """
+    needed = _need_in_first if starts else _need
+
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = TaskContext.get().partitionId()
         runs = ((batch.column(0)[first:first + len(texts)], texts)
@@ -123,10 +147,12 @@ def _shared_tokens(documents: DataFrame, bits: int, width: int, percent: int) ->
         for number, (doc_ids, texts) in enumerate(runs):
             sets = list(shingle_hashes(texts, width))
             sizes = np.array([len(s) for s in sets], dtype=np.int64)
+            if starts:
+                sets = [s[:_first(len(s), percent)] for s in sets]
             hashes = np.concatenate([np.empty(0, np.uint64), *sets])
-            del sets
             order = np.argsort(hashes, kind="stable")
-            owners = np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)[order]
+            owners = np.repeat(np.arange(len(sizes), dtype=np.uint16), [len(s) for s in sets])[order]
+            del sets
             hashes = hashes[order]
             ids = doc_ids.cast(pa.int64()).fill_null(0).to_numpy(zero_copy_only=False)
             valid = np.asarray(doc_ids.is_valid())
@@ -153,7 +179,7 @@ def _shared_tokens(documents: DataFrame, bits: int, width: int, percent: int) ->
                     own = np.frombuffer(tokens, dtype=np.uint32)
                     at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
                     known = keys[at] == own
-                    tokens, found = own[known].tobytes(), counts[at[known]].tobytes()
+                    tokens, found = (b"", b"") if starts else (own[known].tobytes(), counts[at[known]].tobytes())
                     owners = np.frombuffer(owners, dtype=np.uint16)[known].tobytes()
                 for name, value in zip(out, (row["unit"], row["range"], tokens, owners, found), strict=True):
                     out[name].append(value)
@@ -164,16 +190,20 @@ def _shared_tokens(documents: DataFrame, bits: int, width: int, percent: int) ->
         head = next(r for r in rows if r["range"] < 0)
         rows = [r for r in rows if r["range"] >= 0]
         ids, sizes = np.frombuffer(head["tokens"], dtype=np.int64), np.frombuffer(head["owners"], dtype=np.int64)
+        owners = np.frombuffer(b"".join(r["owners"] for r in rows), dtype=np.uint16)
+        enough = (np.bincount(owners, minlength=len(ids)) >= needed(sizes, percent)) & (sizes > 0)
+        docs = np.flatnonzero(enough)
+        if starts:
+            nothing = pa.array([b""] * len(docs), pa.binary())
+            return pa.table({"doc_id": pa.array(ids[docs]), "n": pa.array(sizes[docs]), "tokens": nothing, "counts": nothing})
         parts = {c: np.frombuffer(b"".join(r[c] for r in rows), dtype=kind)
-                 for c, kind in (("tokens", np.uint32), ("owners", np.uint16), ("counts", np.uint32))}
+                 for c, kind in (("tokens", np.uint32), ("counts", np.uint32))}
         ranges = np.repeat(np.array([r["range"] for r in rows], dtype=np.uint64), [len(r["owners"]) // 2 for r in rows])
         parts["tokens"] = parts["tokens"] | ranges << np.uint64(32)
-        enough = (np.bincount(parts["owners"], minlength=len(ids)) >= _need(sizes, percent)) & (sizes > 0)
-        keep = enough[parts["owners"]]
-        owners, tokens, counts = (parts[c][keep] for c in ("owners", "tokens", "counts"))
+        keep = enough[owners]
+        owners, tokens, counts = owners[keep], parts["tokens"][keep], parts["counts"][keep]
         order = np.argsort(owners, kind="stable")
         bounds = np.searchsorted(owners[order], np.arange(len(ids) + 1))
-        docs = np.flatnonzero(enough)
         pack = lambda values: [values[order[bounds[i]:bounds[i + 1]]].tobytes() for i in docs]
         return pa.table({"doc_id": pa.array(ids[docs]), "n": pa.array(sizes[docs]),
                          "tokens": pa.array(pack(tokens), pa.binary()), "counts": pa.array(pack(counts), pa.binary())})
@@ -181,7 +211,7 @@ def _shared_tokens(documents: DataFrame, bits: int, width: int, percent: int) ->
     answered = pa.schema([("unit", pa.string()), ("range", pa.int64()), ("tokens", pa.binary()), ("owners", pa.binary()),
                           ("counts", pa.binary())])
     asked = documents.select("doc_id", "text").mapInArrow(ask, "unit string, range long, own binary, owners binary")
-    known = _shared_keys(documents, bits, width).select(
+    known = _shared_keys(documents, bits, width, percent, starts).select(
         F.lit("").alias("unit"), "range", F.col("keys").alias("own"), F.col("counts").alias("owners"))
     return (
         known.unionByName(asked).repartition("range").sortWithinPartitions("range", "unit")
@@ -190,14 +220,14 @@ def _shared_tokens(documents: DataFrame, bits: int, width: int, percent: int) ->
     )
 
 
-def _candidates(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _candidates(shared: DataFrame, percent: int) -> DataFrame:
     """Representatives that may link: doc_id, n, own (shingles no other set has), tokens and counts of the others."""
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: dict[str, list] = {"doc_id": [], "n": [], "own": [], "tokens": [], "counts": []}
             for row in batch.to_pylist():
                 tokens, counts = (np.frombuffer(row[c], dtype=k) for c, k in (("tokens", np.uint64), ("counts", np.uint32)))
-                others = counts > row["copies"]
+                others = counts > 1
                 if others.sum() >= _need(row["n"], percent):
                     values = (row["doc_id"], row["n"], row["n"] - int(others.sum()), tokens[others].tobytes(),
                               counts[others].tobytes())
@@ -207,8 +237,7 @@ def _candidates(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     arrow = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("own", pa.int64()), ("tokens", pa.binary()),
                        ("counts", pa.binary())])
-    return shared.dropDuplicates(["doc_id"]).join(sets.select("doc_id", "copies"), "doc_id").mapInArrow(
-        strip, "doc_id long, n long, own long, tokens binary, counts binary")
+    return shared.mapInArrow(strip, "doc_id long, n long, own long, tokens binary, counts binary")
 
 
 def _families(candidates: DataFrame, percent: int) -> DataFrame:
@@ -303,10 +332,14 @@ def similar_groups(documents: DataFrame, percent: int = PERCENT, width: int = WI
     ensure_checkpoint_dir(documents.sparkSession)
     members = profiles(documents, width).checkpoint()
     known = members.filter("digest is not null and doc_id is not null")
-    sets = known.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    sets = known.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     total = members.agg(F.sum("n_shingles")).first()[0] or 0
     bits = max(LEAST_BITS, (total // RANGE_SHINGLES).bit_length())
-    candidates = _candidates(_shared_tokens(documents, bits, width, percent), sets, percent).checkpoint()
+    # Copies of a text pass the first comparison together; only one of them goes on.
+    likely = _shared_tokens(documents, bits, width, percent, starts=True).select("doc_id").join(
+        sets.select("doc_id"), "doc_id", "left_semi").checkpoint()
+    texts = documents.select("doc_id", "text").join(likely, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    candidates = _candidates(_shared_tokens(texts, bits, width, percent), percent).checkpoint()
     groups = connected_components(_links(_families(candidates, percent), percent))
     classes = sets.select("digest", F.col("doc_id").alias("first_id")).join(
         groups.withColumnRenamed("node", "first_id"), "first_id", "left")

@@ -56,6 +56,16 @@ def test_similar_groups_equal_brute_force(spark, texts):
             assert r.component_id is None
 
 
+def test_texts_that_share_few_shingles_are_dropped_by_the_starts_of_their_sets(spark):
+    """Invented texts: 20 share a passage that is a tenth of each, two others are near copies."""
+    passage = " ".join(f"p{i}" for i in range(40))
+    rows = [(i, passage + " " + " ".join(f"t{i}x{j}" for j in range(360))) for i in range(20)]
+    rows += [(100, " ".join(f"n{j}" for j in range(400))), (101, " ".join(f"n{j}" for j in range(380)))]
+    found = shingle_join._shared_tokens(spark.createDataFrame(rows, "doc_id long, text string"), 10, 5, 80, starts=True)
+    ids = {r.doc_id for r in found.collect()}
+    assert {100, 101} <= ids and len(ids) < 12
+
+
 def test_similar_groups_of_texts_without_words(spark):
     rows = spark.createDataFrame([(1, None), (2, ""), (3, " ")], "doc_id long, text string")
     assert sorted(tuple(r) for r in shingle_join.similar_groups(rows).collect()) == [(1, 0, 1), (2, 0, 2), (3, 0, 3)]
