@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from tarmac.operators import assignment
 from tarmac.operators.assignment import assign_staff
 from tarmac.plans.staffing_jobs import task_assignment_plan
 from tarmac.sources.schemas import SCHEMAS
@@ -74,3 +75,25 @@ def test_nothing_to_assign(spark):
     requirements = spark.createDataFrame([], SCHEMAS["task_requirements"])
     rosters = spark.createDataFrame([], SCHEMAS["rosters"])
     assert assign_staff(requirements, rosters).count() == 0
+
+
+def test_free_time_is_dealt_once_however_long(spark, monkeypatch):
+    """Made up for the test: 30 people who are free for 40 days, and tasks at both ends of that time."""
+    offers = assignment._offers
+    day = dt.timedelta(days=1)
+    tasks = [(i, i, "A", None, START + i * 39 * day, START + i * 39 * day + day, 20) for i in range(2)]
+    shifts = [(i, i, "n", "A", None, START - day, START + 41 * day) for i in range(30)]
+    rows_in = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        def each():
+            for batch in batches:
+                rows_in.add(batch.num_rows)
+                yield batch
+        return offers(each())
+
+    monkeypatch.setattr(assignment, "_offers", counted)
+    requirements = spark.createDataFrame(tasks, SCHEMAS["task_requirements"])
+    plan = assign_staff(requirements, spark.createDataFrame(shifts, SCHEMAS["rosters"]))
+    assert plan.count() == 40
+    assert rows_in.value == 32
