@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 
 from tarmac.sources.schemas import SCHEMAS, length_limits, required_columns
+from tarmac.sources.store import ensure_checkpoint_dir
+
+# Different rows with copies, up to which their hashes are sent to every task; beyond, all rows are compared whole.
+MOST_REPEATED = 2_000_000
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -50,12 +54,28 @@ def rule_breaks(table: str, schema: StructType) -> Column:
     return F.filter(F.array(*checks), lambda x: x.isNotNull())
 
 
+def _with_copies(raw: DataFrame) -> DataFrame:
+    """Every distinct row once, with `copies` = how often it came.
+
+    Only a hash of each row is shuffled.  A row whose hash occurs once has no copy; the others are compared whole.
+    """
+    ensure_checkpoint_dir(raw.sparkSession)
+    row_hash = F.xxhash64(*raw.columns)
+    repeated = (raw.select(row_hash.alias("_hash")).repartition("_hash").groupBy("_hash").agg(F.count("*").alias("_rows"))
+                .filter("_rows > 1").select("_hash", F.lit(True).alias("_repeated")).checkpoint())
+    if repeated.count() > MOST_REPEATED:
+        return raw.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
+    marked = raw.withColumn("_hash", row_hash).join(F.broadcast(repeated), "_hash", "left")
+    once = marked.filter("_repeated is null").select(*raw.columns, F.lit(1).cast("long").alias("copies"))
+    return once.union(marked.filter("_repeated").groupBy(*raw.columns).agg(F.count("*").alias("copies")))
+
+
 def loadable_rows(table: str, raw: DataFrame) -> DataFrame:
     """Every distinct row once, with its declared types, `copies` = how often it came and `rules` = those it breaks.
 
     A number too large for its declared type becomes NULL; the rule keeps it.
     """
-    counted = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies")).withColumn("rules", rule_breaks(table, raw.schema))
+    counted = _with_copies(raw).withColumn("rules", rule_breaks(table, raw.schema))
     return counted.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in SCHEMAS[table].fields], "copies", "rules")
 
 

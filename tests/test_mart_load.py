@@ -2,10 +2,12 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from tarmac.operators import quality as Q
 from tarmac.plans import quality_jobs as QJ
-from tarmac.sources.schemas import MART_TABLES
+from tarmac.sources.schemas import MART_TABLES, SCHEMAS
 from tarmac.sources.store import data_store, shared_dir
 from tarmac.sources.tables import read_table
 
@@ -30,6 +32,30 @@ def test_rows_that_break_rules_are_quarantined_with_them(spark, data_root):
     assert stored.schema["unit_price"].dataType.simpleString() == "decimal(14,4)"
 
 
+def _parts(ids, **values):
+    return ids.select(*[F.col("id").alias(f.name) if f.name == "part_id" else F.lit(values.get(f.name)).cast(f.dataType).alias(f.name)
+                        for f in SCHEMAS["parts"].fields])
+
+
+def test_rows_without_copies_stay_where_they_are_read(spark):
+    ids = spark.range(0, 100, 1, 4).select(F.pmod(F.col("id") * 7, F.lit(1000)).alias("id"))
+    rows = Q.loadable_rows("parts", _parts(ids, part_number="P"))
+    places = [r.place for r in rows.withColumn("place", F.spark_partition_id()).orderBy("part_id").collect()]
+    assert len(places) == 100 and len(set(places)) == 4
+    assert all(len(set(places[first:first + 25])) == 1 for first in range(0, 100, 25))
+
+
+@pytest.mark.parametrize("most_repeated", [Q.MOST_REPEATED, 3])
+def test_copies_are_counted_whole(spark, monkeypatch, most_repeated):
+    """Parts made up for the test: some sent three times, and pairs that differ only in which column is NULL."""
+    monkeypatch.setattr(Q, "MOST_REPEATED", most_repeated)
+    text = [f.name for f in SCHEMAS["parts"].fields if f.dataType.simpleString() == "string"][:2]
+    raw = _parts(spark.range(10), **{text[0]: "P"}).union(_parts(spark.range(10), **{text[1]: "P"}))
+    raw = raw.union(_parts(spark.range(5), **{text[0]: "P"})).union(_parts(spark.range(5), **{text[0]: "P"}))
+    found = {(r.part_id, r[text[0]], r[text[1]]): r.copies for r in Q.loadable_rows("parts", raw).collect()}
+    assert found == {(i, "P", None): 3 if i < 5 else 1 for i in range(10)} | {(i, None, "P"): 1 for i in range(10)}
+
+
 def test_health_checks_name_missing_and_wrong_rows(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     assert all(r.ok for r in QJ.health_checks(spark, data_dir).collect())
