@@ -28,6 +28,8 @@ CENTROIDS = 3
 REJECT_SHARE = 0.4
 #: Grams from which a text is held to the full cosine.
 FULL_LENGTH = 1000
+#: Vectors weighted at once, as that takes several copies of them (16 KB each).
+VECTORS_AT_ONCE = 128
 #: What a text without letters is said to be written in.
 UNDETERMINED = "und"
 
@@ -81,7 +83,8 @@ class LanguageModel:
         for start in range(0, len(texts), 1024):  # bounds the dense vectors in memory
             part = texts[start:start + 1024]
             counts = gram_counts(part)
-            similar = _normalised(np.log1p(counts) * self.idf) @ self.centroids.T
+            similar = np.concatenate([_normalised(np.log1p(counts[i:i + VECTORS_AT_ONCE]) * self.idf) @ self.centroids.T
+                                      for i in range(0, len(part), VECTORS_AT_ONCE)])
             best = similar.argmax(axis=1)
             score = similar[np.arange(len(best)), best]
             none = np.array([not _has_letter(t) for t in part.to_pylist()], dtype=bool)
@@ -113,9 +116,12 @@ def _clusters(vectors: np.ndarray, k: int) -> np.ndarray:
 
 def _counts(table: pa.Table) -> np.ndarray:
     """Gram counts of the sampled texts of one language, in the order of their ids; texts without letters are left out."""
-    packed = table.sort_by([("doc_id", "ascending"), ("counts", "ascending")])["counts"].to_pylist()
-    counts = np.frombuffer(b"".join(packed), dtype=np.uint32).reshape(-1, DIMENSIONS)
-    return counts[counts.any(axis=1)]
+    packed = table.sort_by([("doc_id", "ascending"), ("counts", "ascending")])["counts"]
+    counts = np.empty((len(packed), DIMENSIONS), dtype=np.uint32)
+    for row, value in enumerate(packed):
+        counts[row] = np.frombuffer(value.as_buffer(), dtype=np.uint32)
+    known = counts.any(axis=1)
+    return counts if known.all() else counts[known]
 
 
 def _frequencies(table: pa.Table) -> pa.Table:
@@ -130,7 +136,11 @@ def _centroids(table: pa.Table, idf: np.ndarray) -> pa.Table:
     counts = _counts(table)
     centres, allowed = np.empty((0, DIMENSIONS), np.float32), []
     if len(counts):
-        vectors = _normalised(np.log1p(counts.astype(np.float32)) * idf)
+        vectors = counts.astype(np.float32)
+        del counts
+        np.log1p(vectors, out=vectors)
+        vectors *= idf
+        vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
         centres = _clusters(vectors, CENTROIDS)
         similar = vectors @ centres.T
         nearest = similar.argmax(axis=1)

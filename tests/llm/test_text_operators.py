@@ -142,3 +142,19 @@ def test_quality_held_out_accuracy_and_odd_rows(spark, sf001, odd_documents):
     assert len(scored) == odd_documents.count() and all(0 <= r.quality_score <= 1 for r in scored)
     nothing = additive_quality.train(additive_quality.measured(odd_documents), labels.limit(0))
     assert {r.quality_score for r in additive_quality.score(odd_documents, nothing).collect()} == {0.5}
+
+
+def test_clustering_a_language_keeps_few_copies_of_its_vectors():
+    """Gram counts made up for the test."""
+    import tracemalloc
+
+    n = 1000
+    counts = np.random.default_rng(0).integers(0, 3, (n, centroid_language.DIMENSIONS)).astype(np.uint32)
+    table = pa.table({"doc_id": range(n), "counts": [row.tobytes() for row in counts], "lang": ["x"] * n})
+    tracemalloc.start()
+    try:
+        found = centroid_language._centroids(table, np.ones(centroid_language.DIMENSIONS, np.float32))
+        assert tracemalloc.get_traced_memory()[1] < 2.5 * counts.nbytes
+    finally:
+        tracemalloc.stop()
+    assert len(found) == centroid_language.CENTROIDS
