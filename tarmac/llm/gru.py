@@ -23,6 +23,9 @@ _SHAPES = {
     "words": (CLASSES, STATE, CLASS_WORDS), "word_bias": (CLASSES, CLASS_WORDS),
 }
 
+#: Turns logits into powers of two, which are quicker to work out.
+_TO_POWERS = np.float32(1 / np.log(2))
+
 
 def initial(word_counts: np.ndarray, ending_counts: np.ndarray) -> dict[str, np.ndarray]:
     """Weights that reproduce the frequencies of the words and endings, whatever came before."""
@@ -41,21 +44,32 @@ def initial(word_counts: np.ndarray, ending_counts: np.ndarray) -> dict[str, np.
     return weights
 
 
-def pack(weights: dict[str, np.ndarray]) -> bytes:
-    return b"".join(weights[name].astype(np.float32).tobytes() for name in _SHAPES)
+def _flat(weights: dict[str, np.ndarray]) -> np.ndarray:
+    """All weights one after the other, as a copy."""
+    return np.concatenate([weights[name].ravel() for name in _SHAPES]).astype(np.float32, copy=False)
 
 
-def unpack(packed: bytes) -> dict[str, np.ndarray]:
-    flat, out, at = np.frombuffer(packed, dtype=np.float32), {}, 0
+def _named(flat: np.ndarray) -> dict[str, np.ndarray]:
+    """The weights by name, as views."""
+    out, at = {}, 0
     for name, shape in _SHAPES.items():
         size = int(np.prod(shape))
-        out[name] = flat[at:at + size].reshape(shape).copy()
+        out[name] = flat[at:at + size].reshape(shape)
         at += size
     return out
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
+def pack(weights: dict[str, np.ndarray]) -> bytes:
+    return _flat(weights).tobytes()
+
+
+def unpack(packed: bytes) -> dict[str, np.ndarray]:
+    return _named(np.frombuffer(packed, dtype=np.float32).copy())
+
+
+def _apart(columns: np.ndarray) -> np.ndarray:
+    """Columns for both gates and the fresh state, each third as an array of its own, which is faster to work on."""
+    return np.ascontiguousarray(columns.reshape(len(columns), 3, STATE).transpose(1, 0, 2))
 
 
 def _class_of(tokens: np.ndarray) -> np.ndarray:
@@ -66,7 +80,7 @@ def _by_class(tokens: np.ndarray):
     """The words among the tokens, class by class: (class, their places)."""
     places = np.flatnonzero(tokens < WORDS)
     classes = tokens[places] // CLASS_WORDS
-    places = places[np.argsort(classes, kind="stable")]
+    places = places[np.argsort(classes.astype(np.uint16), kind="stable")]
     bounds = np.concatenate([[0], np.cumsum(np.bincount(classes, minlength=CLASSES))])
     for c in np.flatnonzero(np.diff(bounds)):
         yield c, places[bounds[c]:bounds[c + 1]]
@@ -82,9 +96,8 @@ class _Output:
     """The output layer in powers of two, with room to work in."""
 
     def __init__(self, weights: dict[str, np.ndarray]) -> None:
-        scale = np.float32(1 / np.log(2))
-        self.classes, self.class_bias = weights["classes"] * scale, weights["class_bias"] * scale
-        self.words, self.word_bias = weights["words"] * scale, weights["word_bias"] * scale
+        self.classes, self.class_bias = weights["classes"] * _TO_POWERS, weights["class_bias"] * _TO_POWERS
+        self.words, self.word_bias = weights["words"] * _TO_POWERS, weights["word_bias"] * _TO_POWERS
         self.room = np.empty((CHUNK, CLASSES + ENDINGS), dtype=np.float32)
 
     def log2(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -137,7 +150,8 @@ def score_texts(weights: dict[str, np.ndarray], texts: list[np.ndarray], end: in
     longest, size = max(map(len, texts)), sum(map(len, texts))
     tokens, owners, sizes = _laid_out(texts, int(np.clip(2 * size // max(longest, 1), 64, 512)))
     half = np.repeat(np.array([0.5, 1.0], dtype=np.float32), [2 * STATE, STATE])  # a logistic is half a tanh of the half
-    given, recurrent = (weights["input"] @ weights["gates"] + weights["gate_bias"]) * half, weights["recurrent"] * half
+    given = _apart((weights["input"] @ weights["gates"] + weights["gate_bias"]) * half)
+    recurrent = _apart(weights["recurrent"] * half)
     output = _Output(weights)
     state = np.zeros((tokens.shape[1], STATE), dtype=np.float32)
     before = np.full(tokens.shape[1], end, dtype=np.int32)
@@ -146,21 +160,23 @@ def score_texts(weights: dict[str, np.ndarray], texts: list[np.ndarray], end: in
         for step in range(start, min(start + SPAN, len(tokens))):
             active = int(np.searchsorted(-sizes, -step))  # lanes are in order of length
             h, previous = state[:active], before[:active]
-            drive, x = h @ recurrent, given[previous]
-            gates = x[:, :2 * STATE] + drive[:, :2 * STATE]
+            drive, x = np.matmul(h, recurrent), given.take(previous, axis=1)
+            gates, fresh = drive[:2], drive[2]
+            gates += x[:2]
             np.tanh(gates, out=gates)
             gates += 1
             gates *= 0.5
-            fresh = gates[:, STATE:] * drive[:, 2 * STATE:]
-            fresh += x[:, 2 * STATE:]
+            fresh *= gates[1]
+            fresh += x[2]
             np.tanh(fresh, out=fresh)
-            h = gates[:, :STATE] * (h - fresh)
+            h = h - fresh
+            h *= gates[0]
             h += fresh
             states.append(h)
             places.append(active)
             now = tokens[step, :active]
-            state = h * (now != end)[:, None]
-            before = now
+            state, before = h.copy(), now
+            state[now == end] = 0
         # A state has read everything before its token, the end of the text before it included.
         seen = np.concatenate([tokens[start + i, :n] for i, n in enumerate(places)])
         owner = np.concatenate([owners[start + i, :n] for i, n in enumerate(places)])
@@ -177,27 +193,37 @@ def _run(weights: dict[str, np.ndarray], tokens: np.ndarray, before: np.ndarray,
     """
     steps, lanes = tokens.shape
     carried, fresh, states, inner = (np.empty((steps, lanes, STATE), dtype=np.float32) for _ in range(4))
-    gates = np.empty((steps, lanes, 2 * STATE), dtype=np.float32)
-    given = weights["input"] @ weights["gates"] + weights["gate_bias"]
-    x = given[np.vstack([before, tokens[:-1]])]
-    goes_on = (tokens != end)[:, :, None]
+    gates = np.empty((2, steps, lanes, STATE), dtype=np.float32)
+    recurrent, bias = _apart(weights["recurrent"]), weights["gate_bias"].reshape(3, 1, STATE)
+    x = np.matmul(weights["input"].take(np.vstack([before, tokens[:-1]]).ravel(), axis=0), _apart(weights["gates"]))
+    x += bias
+    x = x.reshape(3, steps, lanes, STATE)
+    goes_on = (tokens != end)[:, :, None].astype(np.float32)
     for step in range(steps):
         carried[step] = state
-        drive = state @ weights["recurrent"]
-        inner[step] = drive[:, 2 * STATE:]
-        drive += x[step]
-        gates[step] = _sigmoid(drive[:, :2 * STATE])
-        fresh[step] = np.tanh(x[step, :, 2 * STATE:] + gates[step, :, STATE:] * inner[step])
-        states[step] = fresh[step] + gates[step, :, :STATE] * (state - fresh[step])
-        state = states[step] * goes_on[step]
+        drive, both, new, out = np.matmul(state, recurrent), gates[:, step], fresh[step], states[step]
+        inner[step] = drive[2]
+        np.add(drive[:2], x[:2, step], out=both)
+        both *= 0.5  # a logistic is half a tanh of the half
+        np.tanh(both, out=both)
+        both *= 0.5
+        both += 0.5
+        np.multiply(both[1], drive[2], out=new)
+        new += x[2, step]
+        np.tanh(new, out=new)
+        np.subtract(state, new, out=out)
+        out *= both[0]
+        out += new
+        state = out * goes_on[step]
     return carried, gates, inner, fresh, states, state
 
 
 def _errors(logits: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, float]:
-    """Gradient of the loss by each row's logits, and the loss; overwrites the logits, which stay far from overflow."""
+    """Gradient of the loss by each row's logits, given in powers of two, and the loss; overwrites the logits, which stay
+    far from overflow."""
     rows = np.arange(len(logits))
-    np.exp(logits, out=logits)
-    logits /= (logits @ np.ones(logits.shape[1], dtype=np.float32))[:, None]
+    np.exp2(logits, out=logits)
+    logits *= (1 / (logits @ np.ones(logits.shape[1], dtype=np.float32)))[:, None]
     loss = -np.log(logits[rows, targets] + 1e-30).sum()
     logits[rows, targets] -= 1
     return logits, float(loss)
@@ -215,7 +241,9 @@ def _gradients(weights: dict[str, np.ndarray], tokens: np.ndarray, before: np.nd
     carried, gates, inner, fresh, states, state = _run(w, tokens, before, state, end)
     flat, states = tokens.ravel(), states.reshape(n, STATE)
 
-    error, loss = _errors(states @ w["classes"] + w["class_bias"], _class_of(flat))
+    logits = states @ (w["classes"] * _TO_POWERS)
+    logits += w["class_bias"] * _TO_POWERS
+    error, loss = _errors(logits, _class_of(flat))
     grads["classes"], grads["class_bias"] = states.T @ error, _column_sums(error)
     back = error @ w["classes"].T
     found = list(_by_class(flat))
@@ -223,9 +251,10 @@ def _gradients(weights: dict[str, np.ndarray], tokens: np.ndarray, before: np.nd
         places = np.concatenate([at for _, at in found])
         ends = np.cumsum([len(at) for _, at in found])
         stretches = [(c, slice(end - len(at), end)) for (c, at), end in zip(found, ends.tolist(), strict=True)]
-        own, logits = states[places], w["word_bias"][flat[places] // CLASS_WORDS]
+        own, logits = states[places], (w["word_bias"] * _TO_POWERS).take(flat[places] // CLASS_WORDS, axis=0)
+        scaled = w["words"] * _TO_POWERS
         for c, rows in stretches:
-            logits[rows] += own[rows] @ w["words"][c]
+            logits[rows] += own[rows] @ scaled[c]
         error, more = _errors(logits, flat[places] % CLASS_WORDS)
         loss += more
         of_words = np.empty_like(own)
@@ -237,10 +266,19 @@ def _gradients(weights: dict[str, np.ndarray], tokens: np.ndarray, before: np.nd
     back = back.reshape(*tokens.shape, STATE)
 
     # What an error of the state means for the inputs of both gates and of the fresh state, and for the recurrent part.
-    keep, reset = gates[:, :, :STATE], gates[:, :, STATE:]
-    to_fresh = (1 - keep) * (1 - fresh * fresh)
-    to_drive = np.stack([(carried - fresh) * keep * (1 - keep), to_fresh * inner * reset * (1 - reset), to_fresh * reset], axis=2)
-    goes_on, later = (tokens != end)[:, :, None], np.zeros_like(state)
+    keep, reset = gates
+    through_keep, to_drive = 1 - keep, np.empty((*tokens.shape, 3, STATE), dtype=np.float32)
+    to_fresh = fresh * fresh
+    np.subtract(1, to_fresh, out=to_fresh)
+    to_fresh *= through_keep
+    of_gate = carried - fresh
+    of_gate *= keep
+    np.multiply(of_gate, through_keep, out=to_drive[:, :, 0])
+    np.multiply(to_fresh, inner, out=of_gate)
+    of_gate *= reset
+    np.multiply(of_gate, 1 - reset, out=to_drive[:, :, 1])
+    np.multiply(to_fresh, reset, out=to_drive[:, :, 2])
+    goes_on, later = (tokens != end)[:, :, None].astype(np.float32), np.zeros_like(state)
     through, across = np.empty_like(to_drive), np.ascontiguousarray(w["recurrent"].T)
     for step in range(len(tokens) - 1, -1, -1):
         d = back[step]
@@ -253,7 +291,7 @@ def _gradients(weights: dict[str, np.ndarray], tokens: np.ndarray, before: np.nd
     errors = through.reshape(n, -1)
     previous = np.vstack([before, tokens[:-1]]).ravel()
     grads["gates"], grads["gate_bias"] = w["input"][previous].T @ errors, _column_sums(errors)
-    order = np.argsort(previous, kind="stable")
+    order = np.argsort(previous.astype(np.uint16), kind="stable")
     firsts = np.flatnonzero(np.diff(previous[order], prepend=-1))
     grads["input"][previous[order[firsts]]] = np.add.reduceat((errors @ w["gates"].T)[order], firsts)
     return {name: g / n for name, g in grads.items()}, state, loss / n
@@ -281,13 +319,13 @@ def train(weights: dict[str, np.ndarray], texts: list[np.ndarray], end: int, tok
 
     Returns new weights and the mean loss of a token.
     """
-    weights = {name: value.copy() for name, value in weights.items()}
+    flat = _flat(weights)
+    weights = _named(flat)
     if not texts:
         return weights, 0.0
     lead, laid = in_stretches(texts, end)
     parts = np.array_split(laid, -(-len(laid) // STEPS))
-    mean = {name: np.zeros_like(v) for name, v in weights.items()}
-    square = {name: np.zeros_like(v) for name, v in weights.items()}
+    mean, square, room = np.zeros_like(flat), np.zeros_like(flat), np.empty_like(flat)
     updates, losses = len(parts) * max(1, round(tokens / (STEPS * LANES * len(parts)))), []
     for update in range(1, updates + 1):
         part = parts[(update - 1) % len(parts)]
@@ -298,8 +336,18 @@ def train(weights: dict[str, np.ndarray], texts: list[np.ndarray], end: int, tok
         losses.append(loss)
         before = part[-1]
         pace = rate * min(1.0, 2 * (1 - update / (updates + 1)))
-        for name, g in grads.items():
-            mean[name] += 0.1 * (g - mean[name])
-            square[name] += 0.01 * (g * g - square[name])
-            weights[name] -= (pace / (1 - 0.9**update)) * mean[name] / (np.sqrt(square[name] / (1 - 0.99**update)) + 1e-6)
+        g = _flat(grads)
+        np.subtract(g, mean, out=room)
+        room *= 0.1
+        mean += room
+        g *= g
+        g -= square
+        g *= 0.01
+        square += g
+        np.divide(square, 1 - 0.99**update, out=room)
+        np.sqrt(room, out=room)
+        room += 1e-6
+        np.multiply(mean, pace / (1 - 0.9**update), out=g)
+        g /= room
+        flat -= g
     return weights, float(np.mean(losses[len(losses) // 2:]))

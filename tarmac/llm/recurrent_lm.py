@@ -27,8 +27,11 @@ from tarmac.sources.store import ensure_checkpoint_dir
 HELD_WORDS = 1 << 18
 #: Network training: words that one replica reads in a round, and rounds.  The number of replicas grows with the corpus.
 REPLICA_WORDS, TRAINING_ROUNDS = 250_000, 3
-#: Bytes of text scored at once.
-SLICE_BYTES = 4 << 20
+#: Bytes of text whose words are looked up at once, and whose tokens the network reads side by side: as it takes as many
+#: steps as the longest text has tokens, the more texts go along the better.
+SLICE_BYTES, SCORED_BYTES = 4 << 20, 16 << 20
+#: The first bits of a key tell where to look for it among the held words.
+PLACE_BITS = 19
 #: Token that ends every text.
 END = 0
 
@@ -82,6 +85,7 @@ class Vocabulary:
     """What every task knows of the word counts."""
 
     keys: np.ndarray  # of the most frequent words, sorted
+    places: np.ndarray  # by a key's first PLACE_BITS, the first of these keys that has them or larger ones
     counts: np.ndarray
     tokens: np.ndarray  # the network's token for each; its ending's where it has none of its own
     texts: int  # training texts, each with one end
@@ -95,7 +99,11 @@ class Vocabulary:
         endings = gru.WORDS + (keys & _ENDING).astype(np.int32)
         if not len(self.keys):
             return np.zeros(len(keys), bool), np.zeros(len(keys)), endings
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        at, last = self.places[keys >> np.uint64(64 - PLACE_BITS)], len(self.keys) - 1
+        before = np.flatnonzero(self.keys[at] < keys)
+        while len(before := before[at[before] < last]):  # few keys start alike
+            at[before] += 1
+            before = before[self.keys[at[before]] < keys[before]]
         held = self.keys[at] == keys
         return held, np.where(held, self.counts[at], 0), np.where(held, self.tokens[at], endings).astype(np.int32)
 
@@ -113,10 +121,18 @@ def vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
         total, distinct = total + row["n"], distinct + row["words"]
     np.subtract.at(sizes, (keys[:own] & _ENDING).astype(np.int64), held[:own] + 1)
     order = np.argsort(keys)
-    return Vocabulary(keys[order], held[order], tokens[order], texts, total, distinct, sizes,
+    starts = np.arange(1 << PLACE_BITS, dtype=np.uint64) << np.uint64(64 - PLACE_BITS)
+    places = np.minimum(np.searchsorted(keys[order], starts), max(len(keys) - 1, 0)).astype(np.int32)
+    return Vocabulary(keys[order], places, held[order], tokens[order], texts, total, distinct, sizes,
                       np.concatenate([[texts], held[:own]]).astype(float))
 
 
+def _ended(words: Vocabulary, keys: list[np.ndarray]) -> list[np.ndarray]:
+    """The network's tokens of each text, with an end."""
+    tokens = words.look_up(np.concatenate([np.empty(0, np.uint64), *keys]))[2]
+    return [np.append(t, np.int32(END)) for t in np.split(tokens, np.cumsum([len(k) for k in keys])[:-1])]
+
+
 def deal_texts(texts: DataFrame, words: Vocabulary) -> DataFrame:
     """Deal every text (doc_id, text) to one round of one replica: round, replica, tokens."""
     replicas = max(1, round(words.total / (REPLICA_WORDS * TRAINING_ROUNDS)))
@@ -124,7 +140,8 @@ def deal_texts(texts: DataFrame, words: Vocabulary) -> DataFrame:
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [np.append(words.look_up(keys)[2], END).astype(np.int32).tobytes() for keys in word_keys(batch.column(2))]
+            texts = [tokens.tobytes() for _, part in text_slices(batch.column(2), SLICE_BYTES)
+                     for tokens in _ended(words, word_keys(part))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.binary())], names=["round", "replica", "tokens"])
 
     return texts.select((draw % TRAINING_ROUNDS).cast("int").alias("round"),
@@ -171,31 +188,41 @@ def score_documents(documents: DataFrame, learn_from: DataFrame) -> DataFrame:
     words = vocabulary(counts, learn_from.count())
     weights = train_network(learn_from, words)
     names = ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "others", "times"]
+    spread, in_ending = np.log10(words.total + words.distinct + 1), np.log10(words.ending_sizes)
+
+    def look_up(texts: pa.Array) -> tuple[list[np.ndarray], pa.RecordBatch]:
+        """The network's tokens of each text, and all columns behind doc_id, with what word counts add to the score."""
+        keys = word_keys(texts)
+        sizes = np.array([len(k) for k in keys])
+        joined, owners = np.concatenate([np.empty(0, np.uint64), *keys]), np.repeat(np.arange(len(keys)), sizes)
+        held, found, tokens = words.look_up(joined)
+        logs = np.log10(found + 1)
+        per_text = lambda values: np.bincount(owners, values, minlength=len(keys))
+        base = per_text(logs) + np.log10(words.texts + 1) - (sizes + 1) * spread
+        rare = tokens >= gru.WORDS
+        within = per_text(np.where(rare, logs - in_ending[np.where(rare, tokens - gru.WORDS, 0)], 0))
+        ends = np.cumsum(sizes)[:-1]
+        others = [np.unique(k[~h], return_counts=True) for k, h in zip(keys, np.split(held, ends), strict=True)]
+        return [np.append(t, END) for t in np.split(tokens, ends)], pa.RecordBatch.from_arrays(
+            [pa.array(sizes + 1), pa.array(per_text(held).astype(np.int64) + int(words.texts > 0)), pa.array(base),
+             pa.array(within), pa.array([o[0].view(np.int64) for o in others], pa.list_(pa.int64())),
+             pa.array([o[1] for o in others], pa.list_(pa.int64()))], names=names[2:])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
-        spread = np.log10(words.total + words.distinct + 1)
-        in_ending = np.log10(words.ending_sizes)
         for batch in batches:
-            for first, texts in text_slices(batch.column(1), SLICE_BYTES):
-                keys = word_keys(texts)
-                sizes = np.array([len(k) for k in keys])
-                joined, owners = np.concatenate([np.empty(0, np.uint64), *keys]), np.repeat(np.arange(len(keys)), sizes)
-                held, found, tokens = words.look_up(joined)
-                logs = np.log10(found + 1)
-                per_text = lambda values: np.bincount(owners, values, minlength=len(keys))
-                base = per_text(logs) + np.log10(words.texts + 1) - (sizes + 1) * spread
-                ends = np.cumsum(sizes)[:-1]
-                score = gru.score_texts(weights, [np.append(t, END) for t in np.split(tokens, ends)], END) / np.log(10)
-                rare = tokens >= gru.WORDS
-                score += per_text(np.where(rare, logs - in_ending[np.where(rare, tokens - gru.WORDS, 0)], 0))
-                others = [np.unique(k[~h], return_counts=True) for k, h in zip(keys, np.split(held, ends), strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(row, row + len(keys))), batch.column(0)[first:first + len(keys)].cast(pa.int64()),
-                     pa.array(sizes + 1), pa.array(per_text(held).astype(np.int64) + int(words.texts > 0)), pa.array(base),
-                     pa.array(score), pa.array([o[0].view(np.int64) for o in others], pa.list_(pa.int64())),
-                     pa.array([o[1] for o in others], pa.list_(pa.int64()))], names=names)
-                row += len(keys)
+            for first, texts in text_slices(batch.column(1), SCORED_BYTES):
+                parts = [look_up(part) for _, part in text_slices(texts, SLICE_BYTES)]
+                scores = gru.score_texts(weights, [t for tokens, _ in parts for t in tokens], END) / np.log(10)
+                place = 0
+                for tokens, columns in parts:
+                    part = slice(place, place := place + len(tokens))
+                    n_tokens, n_known, base, within, *others = columns.columns
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.arange(row, row + len(tokens))),
+                         batch.column(0)[first + part.start:first + part.stop].cast(pa.int64()), n_tokens, n_known, base,
+                         pa.array(scores[part] + np.asarray(within)), *others], names=names)
+                    row += len(tokens)
 
     scored = documents.select("doc_id", "text").mapInArrow(
         run, "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, others array<long>, "

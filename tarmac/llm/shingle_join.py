@@ -220,24 +220,10 @@ def _shared_tokens(documents: DataFrame, bits: int, width: int, percent: int, st
     )
 
 
-def _candidates(shared: DataFrame, percent: int) -> DataFrame:
+def _candidates(shared: DataFrame) -> DataFrame:
     """Representatives that may link: doc_id, n, own (shingles no other set has), tokens and counts of the others."""
-    def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out: dict[str, list] = {"doc_id": [], "n": [], "own": [], "tokens": [], "counts": []}
-            for row in batch.to_pylist():
-                tokens, counts = (np.frombuffer(row[c], dtype=k) for c, k in (("tokens", np.uint64), ("counts", np.uint32)))
-                others = counts > 1
-                if others.sum() >= _need(row["n"], percent):
-                    values = (row["doc_id"], row["n"], row["n"] - int(others.sum()), tokens[others].tobytes(),
-                              counts[others].tobytes())
-                    for name, value in zip(out, values, strict=True):
-                        out[name].append(value)
-            yield pa.RecordBatch.from_pydict(out, schema=arrow)
-
-    arrow = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("own", pa.int64()), ("tokens", pa.binary()),
-                       ("counts", pa.binary())])
-    return shared.mapInArrow(strip, "doc_id long, n long, own long, tokens binary, counts binary")
+    own = F.col("n") - F.expr("octet_length(tokens) div 8")  # tokens take eight bytes each
+    return shared.select("doc_id", "n", own.alias("own"), "tokens", "counts")
 
 
 def _families(candidates: DataFrame, percent: int) -> DataFrame:
@@ -339,7 +325,7 @@ def similar_groups(documents: DataFrame, percent: int = PERCENT, width: int = WI
     likely = _shared_tokens(documents, bits, width, percent, starts=True).select("doc_id").join(
         sets.select("doc_id"), "doc_id", "left_semi").checkpoint()
     texts = documents.select("doc_id", "text").join(likely, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    candidates = _candidates(_shared_tokens(texts, bits, width, percent), percent).checkpoint()
+    candidates = _candidates(_shared_tokens(texts, bits, width, percent)).checkpoint()
     groups = connected_components(_links(_families(candidates, percent), percent))
     classes = sets.select("digest", F.col("doc_id").alias("first_id")).join(
         groups.withColumnRenamed("node", "first_id"), "first_id", "left")

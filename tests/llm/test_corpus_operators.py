@@ -66,6 +66,13 @@ def test_texts_that_share_few_shingles_are_dropped_by_the_starts_of_their_sets(s
     assert {100, 101} <= ids and len(ids) < 12
 
 
+def test_candidates_need_no_second_python_worker_in_a_task(spark):
+    shared = spark.createDataFrame([(1, 3, bytearray(16), bytearray(8))], "doc_id long, n long, tokens binary, counts binary")
+    found = shingle_join._candidates(shared.repartition(1))
+    assert "InArrow" not in found._jdf.queryExecution().toString()
+    assert [(r.doc_id, r.n, r.own) for r in found.collect()] == [(1, 3, 1)]
+
+
 def test_similar_groups_of_texts_without_words(spark):
     rows = spark.createDataFrame([(1, None), (2, ""), (3, " ")], "doc_id long, text string")
     assert sorted(tuple(r) for r in shingle_join.similar_groups(rows).collect()) == [(1, 0, 1), (2, 0, 2), (3, 0, 3)]
