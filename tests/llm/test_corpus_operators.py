@@ -263,3 +263,25 @@ def test_network_learns_from_the_end_of_a_long_text():
     lead, laid = gru.in_stretches([long, *short], 0)
     assert (np.bincount(laid.ravel()) >= np.bincount(np.concatenate([long, *short]))).all() and laid.size < len(long) + 200 * 41 + gru.LANES
     assert (lead[:, 0] == 0).all()
+
+
+def test_words_are_found_among_keys_that_start_alike(spark):
+    # Invented keys: four share their first 32 bits, and some words that are asked for lie between them or behind them all.
+    keys = np.array([5, 7 << 32, (7 << 32) + 64, (7 << 32) + 96, (7 << 32) + 128, 9 << 58], dtype=np.uint64)
+    counts = spark.createDataFrame([(int(k), i + 1) for i, k in enumerate(keys.view(np.int64))], "key long, count long")
+    asked = np.concatenate([keys, keys + np.uint64(32), np.array([0, 2**64 - 1], dtype=np.uint64)])
+    held, found, _ = recurrent_lm.vocabulary(counts, 3).look_up(asked)
+    known = dict(zip(keys.tolist(), range(1, 7), strict=True))
+    assert found.tolist() == [known.get(k, 0) for k in asked.tolist()] and held.tolist() == [k in known for k in asked.tolist()]
+
+
+def test_texts_are_scored_side_by_side(spark, texts, monkeypatch):
+    """The network runs once over texts whose words are looked up in several parts, and their scores stay in place."""
+    documents = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    whole = {r.doc_id: r for r in recurrent_lm.score_documents(documents, documents).collect()}
+    monkeypatch.setattr(recurrent_lm, "SLICE_BYTES", 2000)
+    parts = {r.doc_id: r for r in recurrent_lm.score_documents(documents, documents).collect()}
+    assert set(parts) == set(whole) == {doc_id for doc_id, _ in texts}
+    for doc_id, r in parts.items():
+        assert (r.n_tokens, r.n_known) == (whole[doc_id].n_tokens, whole[doc_id].n_known)
+        assert (r.base_score, r.score) == pytest.approx((whole[doc_id].base_score, whole[doc_id].score), rel=1e-5)
