@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import additive_quality, bin_completion, centroid_language, pareto_mix, shingle_join
+from tarmac.llm.id_joins import without_ids
 from tarmac.sources.store import ensure_checkpoint_dir, shared_dir
 from tarmac.sources.tables import read_table
 
@@ -37,7 +38,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Keep the document with the smallest id of every group linked by similar word shingles."""
     ensure_checkpoint_dir(spark)
     copies = shingle_join.similar_groups(docs.select("doc_id", "text")).filter("component_id <> doc_id")
-    return docs.select(COLUMNS).join(copies.select("doc_id").distinct(), "doc_id", "left_anti")
+    return without_ids(docs.select(COLUMNS), copies.select("doc_id").distinct().checkpoint())
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -31,6 +31,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from tarmac.llm.batches import add_columns, text_slices
 from tarmac.llm.components import connected_components
+from tarmac.llm.id_joins import with_ids
 from tarmac.llm.shingles import shingle_hashes
 from tarmac.sources.store import ensure_checkpoint_dir
 
@@ -324,7 +325,7 @@ def similar_groups(documents: DataFrame, percent: int = PERCENT, width: int = WI
     # Copies of a text pass the first comparison together; only one of them goes on.
     likely = _shared_tokens(documents, bits, width, percent, starts=True).select("doc_id").join(
         sets.select("doc_id"), "doc_id", "left_semi").checkpoint()
-    texts = documents.select("doc_id", "text").join(likely, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    texts = with_ids(documents.select("doc_id", "text"), likely).dropDuplicates(["doc_id"])
     candidates = _candidates(_shared_tokens(texts, bits, width, percent)).checkpoint()
     groups = connected_components(_links(_families(candidates, percent), percent))
     classes = sets.select("digest", F.col("doc_id").alias("first_id")).join(
