@@ -5,7 +5,7 @@ The character offsets that A reports and the spans that B reports are the coarse
 put in place by the bytes they stand for.  A text whose tokens of either kind don't give back its bytes has no alignment.
 
 No token of either kind reaches past a single space into the next word, so both end before it.  A text's alignment is that of
-its words in a row, and a word that many texts share is tokenised once for all of them.
+its words in a row, and a word that many texts share is tokenised once for all of them, as far as a task remembers it.
 """
 
 from __future__ import annotations
@@ -14,9 +14,10 @@ import hashlib
 import json
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +33,10 @@ BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 PACKET_CHARACTERS = 8 << 20
 #: Different words tokenised as one text.
 WORDS_AT_ONCE = 1 << 14
+#: Different words after which a task forgets those it knows, and the characters in them.
+KNOWN_WORDS, KNOWN_CHARACTERS = 1 << 19, 8 << 20
+#: Documents whose links are sorted together.
+DOCUMENTS_AT_ONCE = 32
 #: Places before a single space, and words that are followed and preceded by such places wherever they stand.
 WORD_START = re.compile(r"(?<=\S)(?= \S)")
 PLAIN_WORD = re.compile(r" (?!\s)[^▁]*(?<!\s)")
@@ -65,6 +70,13 @@ class Words(NamedTuple):
     links: np.ndarray
     link_ends: np.ndarray
 
+    def followed_by(self, more: Words) -> Words:
+        return Words(np.concatenate([self.sizes, more.sizes]), self.listed + more.listed, np.concatenate([self.links, more.links]),
+                     np.concatenate([self.link_ends, more.link_ends + len(self.links)]))
+
+
+_NO_WORDS = Words(np.empty((0, 3), dtype=np.int64), [], *[np.empty(0, dtype=np.int64)] * 2)
+
 
 class Aligner:
     def __init__(self, folder: str):
@@ -133,6 +145,8 @@ class Aligner:
 
     def align_words(self, words: list[str]) -> Words:
         """Align different words, most of them as one text; sizes are zero where a word has no alignment."""
+        if not words:
+            return _NO_WORDS
         tables, order = [], []
         plain = [i for i, word in enumerate(words) if PLAIN_WORD.fullmatch(word)]
         for first in range(0, len(plain), WORDS_AT_ONCE):
@@ -160,12 +174,13 @@ class Aligner:
         a, b, groups = (np.searchsorted(side, ends, side="right") for side in (found.a_ends, found.b_ends, found.cuts))
         tokens, bounds = self._marked(found), (a + b).tolist()
         listed = ["".join(tokens[first:last])[:-1] for first, last in zip([0, *bounds], bounds)]
-        link_ends = np.searchsorted(np.union1d(found.a_ends, found.b_ends), ends, side="right")
-        return Words(np.diff(np.stack([a, b, groups], axis=1), axis=0, prepend=0), listed, self.links(found), link_ends)
+        # A link ends where a token of either kind does, and only one where both do.
+        return Words(np.diff(np.stack([a, b, groups], axis=1), axis=0, prepend=0), listed, self.links(found), a + b - groups)
 
     def links(self, found: Alignment) -> np.ndarray:
         """Every pair of an A and a B token that share bytes, as one number: A id times the size of B's vocabulary plus B id."""
-        ends = np.union1d(found.a_ends, found.b_ends)
+        ends = np.sort(np.concatenate([found.a_ends, found.b_ends]), kind="stable")
+        ends = ends[np.diff(ends, prepend=-1) > 0]
         a, b = found.a[np.searchsorted(found.a_ends, ends)], found.b[np.searchsorted(found.b_ends, ends)]
         return a * len(self.b_bytes) + b
 
@@ -219,42 +234,64 @@ def _packets(folder: str):
     kinds = [pa.int64(), *[integers] * 5, texts, integers, integers, pa.binary(), pa.binary(), integers]
 
     def packed(number: int, doc_ids: list[int], documents: list[np.ndarray], words: Words) -> pa.RecordBatch:
-        pairs, place = np.unique(words.links, return_inverse=True)
+        every_pair, place = np.unique(words.links, return_inverse=True)
         lengths = np.diff(words.link_ends, prepend=0)
-        sizes, digests, doc_pairs, times = [], [], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for document in documents:
-            own = words.sizes[document]
-            if not own[:, 0].all():  # one word without an alignment leaves the text without one
-                document, own = document[:0], own[:0]
-            used, uses = np.unique(document, return_counts=True)
-            some = lengths[used]
-            links = place[np.repeat(words.link_ends[used] - np.cumsum(some), some) + np.arange(some.sum())]
-            links, again = np.unique(links, return_inverse=True)
-            doc_pairs.append(links)
-            times.append(np.bincount(again, np.repeat(uses, some), len(links)).astype(np.int64))
-            sizes.append((*own.sum(axis=0), int(times[-1].sum())))
-            groups = ";".join(map(words.listed.__getitem__, document.tolist()))
-            digests.append(hashlib.sha256(groups.encode()).hexdigest() if groups else "")
+        sizes, digests, doc_pairs, times, pair_counts = [], [], [], [], []
+        for first in range(0, len(documents), DOCUMENTS_AT_ONCE):
+            some = documents[first:first + DOCUMENTS_AT_ONCE]
+            for i, document in enumerate(some):
+                own = words.sizes[document]
+                if not own[:, 0].all():  # one word without an alignment leaves the text without one
+                    some[i], own = document[:0], own[:0]
+                sizes.append((*own.sum(axis=0), lengths[some[i]].sum()))
+                groups = ";".join(map(words.listed.__getitem__, some[i].tolist()))
+                digests.append(hashlib.sha256(groups.encode()).hexdigest() if groups else "")
+            said = np.concatenate(some)
+            counts = lengths[said]
+            links = place[np.repeat(words.link_ends[said] - np.cumsum(counts), counts) + np.arange(counts.sum())]
+            owners = np.repeat(np.repeat(np.arange(len(some)), [len(document) for document in some]), counts)
+            links = np.sort(owners * len(every_pair) + links)
+            starts = np.flatnonzero(np.diff(links, prepend=-1))
+            owners, links = np.divmod(links[starts], max(len(every_pair), 1))
+            doc_pairs.append(links.astype(np.int32))
+            times.append(np.diff(starts, append=counts.sum()).astype(np.int32))
+            pair_counts.append(np.bincount(owners, minlength=len(some)))
         every = np.concatenate(doc_pairs)
-        values = [number, doc_ids, *np.array(sizes).T, digests, pairs, np.bincount(every, minlength=len(pairs)),
-                  every.astype(np.int32).tobytes(), np.concatenate(times).astype(np.int32).tobytes(), np.cumsum([len(own) for own in doc_pairs[1:]])]
+        holders = np.bincount(every, minlength=len(every_pair))
+        met = holders > 0  # known words may not occur in these documents
+        every = (np.cumsum(met, dtype=np.int32) - 1)[every] if len(every) else every
+        values = [number, doc_ids, *np.array(sizes).T, digests, every_pair[met], holders[met],
+                  every.astype(np.int32).tobytes(), np.concatenate(times).tobytes(), np.cumsum(np.concatenate(pair_counts))]
         return pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(values, kinds, strict=True)], names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align, number = aligner(folder), TaskContext.get().partitionId() << 32
-        doc_ids, documents, numbers, size = [], [], {}, 0
+        doc_ids, documents, size = [], [], 0
+        numbers, known, known_size = defaultdict(), _NO_WORDS, 0
+        numbers.default_factory = numbers.__len__  # a new word takes the next number
+
+        def packet() -> pa.RecordBatch:
+            nonlocal known, known_size
+            new = list(islice(numbers, len(known.listed), None))
+            known, known_size = known.followed_by(align.align_words(new)), known_size + sum(map(len, new))
+            result = packed(number, doc_ids, documents, known)
+            if len(numbers) > KNOWN_WORDS or known_size > KNOWN_CHARACTERS:
+                numbers.clear()
+                known, known_size = _NO_WORDS, 0
+            return result
+
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 text = text.as_py()
                 doc_ids.append(doc_id)
                 words = align.parts(text)
-                documents.append(np.fromiter((numbers.setdefault(word, len(numbers)) for word in words), np.int32, len(words)))
+                documents.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
                 size += len(text or "")
                 if size > PACKET_CHARACTERS:
-                    yield packed(number, doc_ids, documents, align.align_words(list(numbers)))
-                    number, doc_ids, documents, numbers, size = number + 1, [], [], {}, 0
+                    yield packet()
+                    number, doc_ids, documents, size = number + 1, [], [], 0
         if doc_ids:
-            yield packed(number, doc_ids, documents, align.align_words(list(numbers)))
+            yield packet()
 
     return run
 

@@ -4,8 +4,10 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tarmac.llm import bin_completion, centroid_language, line_blocks, line_dedup, periodic_runs, token_alignment
@@ -156,6 +158,20 @@ def test_alignments_equal_brute_force(spark):
     assert [spans[i] for i in range(len(TEXTS))] == [groups for _, _, groups, _ in expected]
 
 
+def test_words_of_earlier_texts_are_not_tokenised_again(monkeypatch):
+    tokenised, align_words = [], token_alignment.Aligner.align_words
+    monkeypatch.setattr(token_alignment.Aligner, "align_words", lambda self, words: tokenised.extend(words) or align_words(self, words))
+    monkeypatch.setattr(token_alignment, "PACKET_CHARACTERS", 5)
+    monkeypatch.setattr(token_alignment, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(TEXTS))), "text": TEXTS})
+    pack = token_alignment._packets(os.environ["TOKENIZER_DIR"])
+    packets = list(pack(iter([batch])))
+    assert len(packets) > 5
+    assert len(tokenised) == len(set(tokenised))
+    monkeypatch.setattr(token_alignment, "KNOWN_WORDS", 0)
+    assert list(pack(iter([batch]))) == packets
+
+
 # -- languages --------------------------------------------------------------------------
 
 def test_hundreds_of_languages_are_all_learned(spark):
